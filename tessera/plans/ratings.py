@@ -257,3 +257,21 @@ def popularity_ranking_precision(spark: SparkSession, data_dir: str) -> DataFram
     top = F.broadcast(popular_movies(train, 100))
     hits = truth.join(top, "movie_id").select("user_id", "rank", "movie_id")
     return list_precision(hits, truth)
+
+
+# --- approximate dashboards ------------------------------------------------------------------
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per movie over all non-null rating rows."""
+    rows = load(spark, data_dir, "ratings").where(F.col("rating").isNotNull())
+    return rows.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+
+
+def approx_movie_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of current ratings (rank error <= n/accuracy)."""
+    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
+    return (
+        current(spark, data_dir).groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        .select("movie_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+    )

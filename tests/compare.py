@@ -65,13 +65,30 @@ def spark_rows(df, columns):
     return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
 
 
-def assert_same(df, con, sql: str, digits: int = 6) -> int:
-    """Assert a DataFrame equals the DuckDB result (columns by name, rows as a multiset)."""
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same(df, con, sql: str, digits: int = 4) -> int:
+    """Assert a DataFrame equals the DuckDB result (columns by name, rows as a multiset).
+
+    Rows are sorted on values rounded to ``digits`` places and then compared
+    with a small relative tolerance, so float noise never flips an order.
+    """
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    expected = normalised(rel.fetchall(), digits)
-    got = normalised(spark_rows(df, cols), digits)
+    exp_raw = [tuple(_norm(v, 12) for v in r) for r in rel.fetchall()]
+    got_raw = [tuple(_norm(v, 12) for v in r) for r in spark_rows(df, cols)]
+    key = lambda r: tuple((x is None, repr(_norm(x, digits) if isinstance(x, float) else x)) for x in r)
+    expected = sorted(exp_raw, key=key)
+    got = sorted(got_raw, key=key)
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     for i, (g, e) in enumerate(zip(got, expected)):
-        assert g == e, f"row {i}: spark {g} != duckdb {e}"
+        assert _close(g, e), f"row {i}: spark {g} != duckdb {e}"
     return len(got)
