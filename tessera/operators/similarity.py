@@ -179,3 +179,48 @@ def item_grain_predictions(rows: DataFrame) -> DataFrame:
         F.try_divide(F.sum("num"), F.sum("den")).alias("prediction"),
         F.count(F.lit(1)).alias("n_test"),
     )
+
+
+def approximate_top_k(current: DataFrame, k: int = 5, per_user: int = 50) -> DataFrame:
+    """Approximate top-k cosine neighbours without forming every co-rated pair.
+
+    Candidates: each user proposes pairs only among the ``per_user`` movies
+    where their rating weighs most relative to the movie's norm
+    (r_ui / |r_i|, the user's share of that movie's cosine mass), so a user
+    with a huge history contributes at most per_user^2 / 2 pairs.  Every
+    candidate is then scored exactly over all shared users, with the pair
+    oriented so the less-rated movie drives the join, and the best k are kept.
+    Listed similarities are exact; only recall is approximate.
+    """
+    norms = item_norms(current)
+    degree = current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("deg"))
+    weighted = current.join(norms, "movie_id").withColumn("w", F.col("rating") / F.col("norm"))
+    w = Window.partitionBy("user_id").orderBy(F.desc("w"), F.asc("movie_id"))
+    top = weighted.withColumn("r", F.row_number().over(w)).where(F.col("r") <= per_user)
+    a = top.select("user_id", F.col("movie_id").alias("x"))
+    b = top.select("user_id", F.col("movie_id").alias("y"))
+    cand = a.join(b, "user_id").where(F.col("x") < F.col("y")).select("x", "y").distinct()
+    dx = degree.select(F.col("movie_id").alias("x"), F.col("deg").alias("dx"))
+    dy = degree.select(F.col("movie_id").alias("y"), F.col("deg").alias("dy"))
+    small_first = F.col("dx") < F.col("dy")
+    oriented = cand.join(dx, "x").join(dy, "y").select(
+        F.when(small_first, F.col("x")).otherwise(F.col("y")).alias("movie_a"),
+        F.when(small_first, F.col("y")).otherwise(F.col("x")).alias("movie_b"),
+    )
+    ra = current.select(F.col("movie_id").alias("movie_a"), "user_id", F.col("rating").alias("r_a"))
+    rb = current.select(F.col("movie_id").alias("movie_b"), "user_id", F.col("rating").alias("r_b"))
+    dots = (
+        oriented.join(ra, "movie_a").join(rb, ["movie_b", "user_id"])
+        .groupBy("movie_a", "movie_b").agg(F.sum(F.col("r_a") * F.col("r_b")).alias("dot"))
+    )
+    na = norms.select(F.col("movie_id").alias("movie_a"), F.col("norm").alias("norm_a"))
+    nb = norms.select(F.col("movie_id").alias("movie_b"), F.col("norm").alias("norm_b"))
+    sims = dots.join(na, "movie_a").join(nb, "movie_b").withColumn(
+        "similarity", F.try_divide(F.col("dot"), F.col("norm_a") * F.col("norm_b"))
+    )
+    both = F.explode(F.array(
+        F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbor_id")),
+        F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbor_id")),
+    ))
+    pairs = sims.select(both.alias("p"), "similarity").select("p.movie_id", "p.neighbor_id", "similarity")
+    return top_k_neighbors(pairs, k)

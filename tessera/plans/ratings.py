@@ -275,3 +275,7 @@ def approx_movie_rating_quantiles(spark: SparkSession, data_dir: str, accuracy:
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("movie_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def approx_item_neighbors(spark: SparkSession, data_dir: str, per_user: int = 50) -> DataFrame:
+    return S.approximate_top_k(current(spark, data_dir), NEIGHBORS, per_user)
