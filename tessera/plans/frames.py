@@ -184,3 +184,36 @@ def approx_inference_time_quantiles(spark: SparkSession, data_dir: str, accuracy
         .select("model_version", "day", "n",
                 F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
     )
+
+
+# --- preprocessing and scoring ----------------------------------------------------------------
+
+MODEL_HEIGHT = 320
+MODEL_WIDTH = 320
+
+
+def accepted_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames, _ = FR.validate_frames(load(spark, data_dir, "camera_frames"))
+    return frames
+
+
+def preprocess_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted JPEG frames decoded, resized to the model input and scaled to 0..1."""
+    from tessera.operators.images import preprocess
+
+    out = out_dir_for(spark, "preprocess_frames", out_dir)
+    pre = preprocess(spark, accepted_frames(spark, data_dir), os.path.join(out, "landed"), MODEL_HEIGHT, MODEL_WIDTH)
+    return write_table(pre, os.path.join(out, "preprocessed"))
+
+
+def score_frames_model(spark: SparkSession, data_dir: str, make_predict_fn=None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Raw detector tensors for every preprocessed frame (null where decoding failed).
+
+    Without a caller model the deterministic strip-brightness stand-in is used.
+    """
+    from tessera.operators.images import score, strip_brightness_detector
+
+    pre = preprocess_frames(spark, data_dir, out_dir)
+    fn = make_predict_fn or strip_brightness_detector(MODEL_HEIGHT, MODEL_WIDTH)
+    return score(pre, fn, MODEL_HEIGHT * MODEL_WIDTH * 3, model_version="strip-brightness")
