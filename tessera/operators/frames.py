@@ -10,6 +10,8 @@ summary.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -108,39 +110,44 @@ def lower_median(values: DataFrame, group: str, value: str) -> DataFrame:
 
 # --- greedy throttle --------------------------------------------------------------------
 
-def _chain(ts: np.ndarray, start: int, gap: int) -> list[int]:
-    """Indices kept greedily from ``start`` in a sorted array: next kept is first ts >= last + gap."""
+def _sorted_group(pdf: pd.DataFrame) -> tuple[list[int], np.ndarray]:
+    """Capture times (as a list, for bisect) and frame ids of one group in (ts, frame_id) order."""
+    ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+    fid = pdf["frame_id"].to_numpy(dtype=np.int64)
+    order = np.lexsort((fid, ts))
+    return ts[order].tolist(), fid[order]
+
+
+def _chain(ts: list[int], start: int, gap: int) -> list[int]:
+    """Indices kept greedily from ``start``: the next kept is the first ts >= last kept + gap."""
     kept = []
-    i = start
-    n = len(ts)
+    i, n = start, len(ts)
     while i < n:
         kept.append(i)
-        i = int(np.searchsorted(ts, ts[i] + gap, side="left"))
+        i = bisect_left(ts, ts[i] + gap, i + 1)
     return kept
 
 
 def _bucket_candidates(gap_us: int, bucket_us: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts_us", "frame_id"], kind="mergesort")
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+        ts, _ = _sorted_group(pdf)
         client = int(pdf["client_id"].iloc[0])
         bucket = int(pdf["bucket"].iloc[0])
-        head = int(np.searchsorted(ts, bucket * bucket_us + gap_us, side="left"))
+        head = bisect_left(ts, bucket * bucket_us + gap_us)
         first = _chain(ts, 0, gap_us)
-        on_first = np.zeros(len(ts), dtype=bool)
-        on_first[first] = True
-        last_first = int(ts[first[-1]])
-        rows = [(client, bucket, 0, int(ts[0]), last_first)]
+        on_first = set(first)
+        last_first = ts[first[-1]]
+        rows = [(client, bucket, 0, ts[0], last_first)]
         for c in range(1, min(head, len(ts) - 1) + 1):
             # Walk until the chain meets the first one; from there on they coincide.
             i, last = c, None
             while i < len(ts):
-                if on_first[i]:
+                if i in on_first:
                     last = last_first
                     break
-                last = int(ts[i])
-                i = int(np.searchsorted(ts, ts[i] + gap_us, side="left"))
-            rows.append((client, bucket, c, int(ts[c]), last))
+                last = ts[i]
+                i = bisect_left(ts, ts[i] + gap_us, i + 1)
+            rows.append((client, bucket, c, ts[c], last))
         return pd.DataFrame(rows, columns=["client_id", "bucket", "cand", "cand_us", "last_us"])
 
     return run
@@ -148,17 +155,26 @@ def _bucket_candidates(gap_us: int, bucket_us: int):
 
 def _resolve(gap_us: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["bucket", "cand"], kind="mergesort")
+        order = np.lexsort((pdf["cand"].to_numpy(), pdf["bucket"].to_numpy()))
+        buckets = pdf["bucket"].to_numpy()[order].tolist()
+        cands = pdf["cand"].to_numpy()[order].tolist()
+        cand_us = pdf["cand_us"].to_numpy()[order].tolist()
+        last_us = pdf["last_us"].to_numpy()[order].tolist()
+        client = int(pdf["client_id"].iloc[0])
         state = None
         rows = []
-        for bucket, grp in pdf.groupby("bucket", sort=True):
+        i, n = 0, len(buckets)
+        while i < n:
+            b = buckets[i]
             chosen = -1
-            for cand, cand_us, last_us in zip(grp["cand"], grp["cand_us"], grp["last_us"]):
-                if state is None or cand_us >= state + gap_us:
-                    chosen = int(cand)
-                    state = int(last_us)
-                    break
-            rows.append((int(grp["client_id"].iloc[0]), int(bucket), chosen))
+            while i < n and buckets[i] == b:
+                if chosen < 0 and (state is None or cand_us[i] >= state + gap_us):
+                    chosen = cands[i]
+                    new_state = last_us[i]
+                i += 1
+            if chosen >= 0:
+                state = new_state
+            rows.append((client, b, chosen))
         return pd.DataFrame(rows, columns=["client_id", "bucket", "chosen"])
 
     return run
@@ -169,10 +185,8 @@ def _emit(gap_us: int):
         chosen = int(pdf["chosen"].iloc[0])
         if chosen < 0:
             return pd.DataFrame({"frame_id": pd.Series([], dtype="int64")})
-        pdf = pdf.sort_values(["ts_us", "frame_id"], kind="mergesort")
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-        kept = _chain(ts, chosen, gap_us)
-        return pd.DataFrame({"frame_id": pdf["frame_id"].to_numpy(dtype=np.int64)[kept]})
+        ts, fid = _sorted_group(pdf)
+        return pd.DataFrame({"frame_id": fid[_chain(ts, chosen, gap_us)]})
 
     return run
 

@@ -32,7 +32,7 @@ def with_fold(df: DataFrame, seed: int, folds: int, *keys: str, name: str = "fol
 
 
 def grid_search(spark: SparkSession, estimator, grid: dict, evaluator: Evaluator, data: DataFrame,
-                folds: int, fold_col: str = "fold", parallelism: int = 2) -> tuple[DataFrame, list[dict]]:
+                folds: int, fold_col: str = "fold", parallelism: int = 4) -> tuple[DataFrame, list[dict]]:
     """K-fold grid search with caller-assigned folds.
 
     Returns a table with one row per setting (the grid's parameter names plus
