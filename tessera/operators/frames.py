@@ -155,13 +155,14 @@ def _bucket_candidates(gap_us: int, bucket_us: int):
 
 def _resolve(gap_us: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        init = pdf["init_us"].iloc[0]
         order = np.lexsort((pdf["cand"].to_numpy(), pdf["bucket"].to_numpy()))
         buckets = pdf["bucket"].to_numpy()[order].tolist()
         cands = pdf["cand"].to_numpy()[order].tolist()
         cand_us = pdf["cand_us"].to_numpy()[order].tolist()
         last_us = pdf["last_us"].to_numpy()[order].tolist()
         client = int(pdf["client_id"].iloc[0])
-        state = None
+        state = None if pd.isna(init) else int(init)
         rows = []
         i, n = 0, len(buckets)
         while i < n:
@@ -191,7 +192,13 @@ def _emit(gap_us: int):
     return run
 
 
-def throttle(frames: DataFrame, gap_ms: float = GAP_MS, bucket_us: int = BUCKET_US) -> DataFrame:
+def bucket_of(ts: str = "ts", bucket_us: int = BUCKET_US) -> Column:
+    """The throttle bucket (capture-time slice) of a timestamp column."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us)).cast("long")
+
+
+def throttle(frames: DataFrame, gap_ms: float = GAP_MS, bucket_us: int = BUCKET_US,
+             initial: DataFrame | None = None) -> DataFrame:
     """Per client, keep a frame when its ts is at least ``gap_ms`` after the last kept frame.
 
     Exact greedy semantics in (ts, frame_id) order, computed in three passes:
@@ -204,6 +211,9 @@ def throttle(frames: DataFrame, gap_ms: float = GAP_MS, bucket_us: int = BUCKET_
     3. per (client, bucket): emit the kept frames from the chosen start.
 
     Input: distinct frames with frame_id, client_id, ts.  Output: the kept rows.
+    ``initial`` (client_id, state_us) optionally gives, per client, the capture
+    time in microseconds of the last frame kept before these frames, so a
+    client's later days can be throttled without its earlier history.
     """
     gap_us = int(round(gap_ms * 1000))
     base = frames.select("frame_id", "client_id", "ts")
@@ -214,7 +224,11 @@ def throttle(frames: DataFrame, gap_ms: float = GAP_MS, bucket_us: int = BUCKET_
         _bucket_candidates(gap_us, bucket_us),
         "client_id long, bucket long, cand int, cand_us long, last_us long",
     )
-    chosen = candidates.groupBy("client_id").applyInPandas(
+    if initial is None:
+        seeded = candidates.withColumn("init_us", F.lit(None).cast("long"))
+    else:
+        seeded = candidates.join(initial.select("client_id", F.col("state_us").alias("init_us")), "client_id", "left")
+    chosen = seeded.groupBy("client_id").applyInPandas(
         _resolve(gap_us), "client_id long, bucket long, chosen int"
     )
     kept_ids = (

@@ -106,12 +106,13 @@ def detection_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def detection_records(frames: DataFrame, outputs: DataFrame, classes: DataFrame,
-                      gap_ms: float = FR.GAP_MS) -> DataFrame:
-    """One record per throttled, accepted frame: detection, none, failed or unscored."""
-    distinct = FR.unique_frames(frames, ["frame_id", "client_id", "ts", "content"])
-    kept = FR.throttle(distinct.select("frame_id", "client_id", "ts"), gap_ms)
-    accepted = distinct.where(FR.is_jpeg()).join(kept, "frame_id", "left_semi").select("frame_id", "client_id", "ts")
+def accepted_records(frames: DataFrame, kept: DataFrame, outputs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Records for kept frames with JPEG payloads: detection, none, failed or unscored.
+
+    ``frames`` are distinct frames with content; ``kept`` holds the frame ids
+    that passed the throttle.
+    """
+    accepted = frames.where(FR.is_jpeg()).join(kept, "frame_id", "left_semi").select("frame_id", "client_id", "ts")
     det = D.first_detections(outputs).drop("model_version")
     status = (
         F.when(F.col("usable").isNull(), F.lit("unscored"))
@@ -128,6 +129,14 @@ def detection_records(frames: DataFrame, outputs: DataFrame, classes: DataFrame,
     )
 
 
+def detection_records(frames: DataFrame, outputs: DataFrame, classes: DataFrame,
+                      gap_ms: float = FR.GAP_MS) -> DataFrame:
+    """One record per throttled, accepted frame: detection, none, failed or unscored."""
+    distinct = FR.unique_frames(frames, ["frame_id", "client_id", "ts", "content"])
+    kept = FR.throttle(distinct.select("frame_id", "client_id", "ts"), gap_ms)
+    return accepted_records(distinct, kept.select("frame_id"), outputs, classes)
+
+
 def detection_stream_job_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the detection stream: the records the stream must end up with."""
     return detection_records(

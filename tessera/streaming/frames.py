@@ -1,18 +1,21 @@
 """Frame streams: throttled frames, detection records and hourly class counts.
 
 The per-client throttle depends on every earlier frame of the client, and a
-frame may land hours after it was captured, so a result can only be final
-once the client's frames are all in.  Each micro-batch therefore
+frame may land hours after it was captured, so results are kept per
+(client, day bucket) and each micro-batch
 
 1. lands its frames under its batch id (a replay overwrites the same folder),
-2. recomputes the result for the clients the batch touched, from all frames
-   landed up to and including that batch, and stores it under the batch id
-   together with the list of touched clients.
-
-The table a reader sees holds, for each client, the rows of the latest batch
-that touched it: late frames are never lost, results never depend on how
-frames were cut into batches, and a restart from the checkpoint neither
-repeats nor loses rows.
+2. finds, per touched client, the earliest day bucket it touched,
+3. re-throttles that client's landed frames from that bucket on, seeded with
+   the last kept capture time before it (taken from the kept-frame table as
+   of the previous batch), and
+4. stores the kept frames, the derived result rows and the list of
+   recomputed (client, bucket) pairs under its batch id.
+
+Readers see, for each (client, bucket), the rows of the latest batch that
+recomputed it.  Late frames are never lost, results do not depend on how
+frames were cut into batches, a batch costs only the days it touched, and a
+restart from the checkpoint neither repeats nor loses rows.
 """
 
 from __future__ import annotations
@@ -24,74 +27,103 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.frames import throttle, unique_frames
+from tessera.operators.frames import BUCKET_US, GAP_MS, bucket_of, throttle, unique_frames
 from tessera.plans.common import load, out_dir_for
-from tessera.plans.frames import detection_records, hourly_class_counts
+from tessera.plans.frames import accepted_records, hourly_class_counts
 from tessera.sources.tables import CAMERA_FRAMES
 from tessera.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
 
-CLIENTS = T.StructType([T.StructField("client_id", T.LongType())])
+BUCKETS = T.StructType([T.StructField("client_id", T.LongType()), T.StructField("bucket", T.LongType())])
+
+THROTTLED = T.StructType([
+    T.StructField("frame_id", T.LongType()), T.StructField("client_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
+RECORDS = T.StructType([
+    T.StructField("frame_id", T.LongType()), T.StructField("client_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("status", T.StringType()),
+    T.StructField("ymin", T.DoubleType()), T.StructField("xmin", T.DoubleType()),
+    T.StructField("ymax", T.DoubleType()), T.StructField("xmax", T.DoubleType()),
+    T.StructField("confidence", T.DoubleType()), T.StructField("class_id", T.IntegerType()),
+    T.StructField("class_name", T.StringType()), T.StructField("link", T.StringType()),
+])
+
+
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.LongType())])
 
 
 class FrameStreamJob:
-    """Lands a frame stream and keeps a per-client result up to date."""
+    """Lands a frame stream and keeps throttled frames and a derived result per (client, bucket)."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, compute: Callable[[DataFrame], DataFrame],
-                 result_schema: T.StructType):
+    def __init__(self, spark: SparkSession, out_dir: str,
+                 finish: Callable[[DataFrame, DataFrame], DataFrame], result_schema: T.StructType,
+                 gap_ms: float = GAP_MS, bucket_us: int = BUCKET_US):
         self.spark = spark
         self.land = os.path.join(out_dir, "landed")
+        self.kept = os.path.join(out_dir, "kept")
         self.results = os.path.join(out_dir, "results")
         self.touched = os.path.join(out_dir, "touched")
         self.checkpoint = os.path.join(out_dir, "_checkpoint")
-        self.compute = compute
+        self.finish = finish
         self.schema = result_schema
+        self.gap_ms = gap_ms
+        self.bucket_us = bucket_us
+
+    def _latest(self, root: str, schema: T.StructType, upto: int | None) -> DataFrame:
+        touched = read_batches(self.spark, self.touched, BUCKETS)
+        rows = read_batches(self.spark, root, _with_bucket(schema))
+        if upto is not None:
+            touched = touched.where(F.col("batch_id") <= upto)
+            rows = rows.where(F.col("batch_id") <= upto)
+        latest = touched.groupBy("client_id", "bucket").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, ["client_id", "bucket", "batch_id"], "left_semi")
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         frames = unique_frames(batch)
         write_batch(frames, self.land, batch_id)
-        touched = frames.select("client_id").distinct()
-        write_batch(touched, self.touched, batch_id)
+        start = frames.groupBy("client_id").agg(F.min(bucket_of("ts", self.bucket_us)).alias("from_bucket"))
         landed = read_batches(self.spark, self.land, CAMERA_FRAMES).where(F.col("batch_id") <= batch_id)
-        history = unique_frames(landed.drop("batch_id").join(touched, "client_id", "left_semi"))
-        write_batch(self.compute(history), self.results, batch_id)
+        history = unique_frames(
+            landed.drop("batch_id").withColumn("bucket", bucket_of("ts", self.bucket_us))
+            .join(start, "client_id").where(F.col("bucket") >= F.col("from_bucket")).drop("from_bucket")
+        )
+        before = self._latest(self.kept, THROTTLED, batch_id - 1).join(start, "client_id").where(
+            F.col("bucket") < F.col("from_bucket")
+        )
+        initial = before.groupBy("client_id").agg(F.max(F.unix_micros("ts")).alias("state_us"))
+        kept = throttle(history.select("frame_id", "client_id", "ts"), self.gap_ms, self.bucket_us, initial)
+        kept = kept.withColumn("bucket", bucket_of("ts", self.bucket_us))
+        write_batch(kept, self.kept, batch_id)
+        result = self.finish(history, kept.select("frame_id")).withColumn("bucket", bucket_of("ts", self.bucket_us))
+        write_batch(result, self.results, batch_id)
+        write_batch(history.select("client_id", "bucket").distinct(), self.touched, batch_id)
 
     def run(self, stream: DataFrame) -> DataFrame:
         run_until_caught_up(stream, self.sink, self.checkpoint)
         return self.table()
 
     def table(self) -> DataFrame:
-        latest = read_batches(self.spark, self.touched, CLIENTS).groupBy("client_id").agg(
-            F.max("batch_id").alias("batch_id")
-        )
-        rows = read_batches(self.spark, self.results, self.schema)
-        kept = rows.join(latest, ["client_id", "batch_id"], "left_semi")
-        return kept.select(*[f.name for f in self.schema.fields])
-
-
-THROTTLED = T.StructType([
-    T.StructField("frame_id", T.LongType()), T.StructField("client_id", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-])
-
-RECORDS = T.StructType([
-    T.StructField("frame_id", T.LongType()), T.StructField("client_id", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("status", T.StringType()),
-    T.StructField("ymin", T.DoubleType()), T.StructField("xmin", T.DoubleType()),
-    T.StructField("ymax", T.DoubleType()), T.StructField("xmax", T.DoubleType()),
-    T.StructField("confidence", T.DoubleType()), T.StructField("class_id", T.IntegerType()),
-    T.StructField("class_name", T.StringType()), T.StructField("link", T.StringType()),
-])
+        rows = self._latest(self.results, self.schema, None)
+        return rows.select(*[f.name for f in self.schema.fields])
 
 
 def throttle_job(spark: SparkSession, out_dir: str) -> FrameStreamJob:
-    return FrameStreamJob(spark, out_dir, lambda frames: throttle(frames.select("frame_id", "client_id", "ts")),
-                          THROTTLED)
+    def finish(history: DataFrame, kept: DataFrame) -> DataFrame:
+        return history.join(kept, "frame_id", "left_semi").select("frame_id", "client_id", "ts")
+
+    return FrameStreamJob(spark, out_dir, finish, THROTTLED)
 
 
 def detection_job(spark: SparkSession, data_dir: str, out_dir: str) -> FrameStreamJob:
     outputs = load(spark, data_dir, "detector_outputs")
     classes = load(spark, data_dir, "detection_classes")
-    return FrameStreamJob(spark, out_dir, lambda frames: detection_records(frames, outputs, classes), RECORDS)
+
+    def finish(history: DataFrame, kept: DataFrame) -> DataFrame:
+        return accepted_records(history, kept, outputs, classes)
+
+    return FrameStreamJob(spark, out_dir, finish, RECORDS)
 
 
 def throttle_frames_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
