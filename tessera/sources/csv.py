@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# ISO timestamps with up to microsecond fractions; Spark's default pattern stops at milliseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a header CSV; with a schema no inference pass is made."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -29,7 +32,8 @@ def csv_scan_multiline(
 ) -> DataFrame:
     """Read quoted CSV whose fields may hold commas, doubled quotes and newlines."""
     df = (
-        spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST")
+        spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST",
+                           timestampFormat=TIMESTAMP_FORMAT)
         .schema(schema)
         .csv(path)
     )

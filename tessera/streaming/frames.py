@@ -141,3 +141,18 @@ def class_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir_for(spark, "class_counts_stream", out_dir)
     records = detection_job(spark, data_dir, out).run(stream_table(spark, data_dir, "camera_frames"))
     return hourly_class_counts(records)
+
+
+def write_detections_json(records: DataFrame, path: str, checkpoint: str | None = None):
+    """Emit detection records as JSON lines, one per accepted frame.
+
+    A batch DataFrame is written once; a streaming one is appended per
+    micro-batch with its checkpoint, so each record is written exactly once.
+    """
+    if records.isStreaming:
+        return (
+            records.writeStream.format("json").option("path", path)
+            .option("checkpointLocation", checkpoint).outputMode("append").start()
+        )
+    records.write.mode("overwrite").json(path)
+    return None
