@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import key_bucket
@@ -14,16 +12,61 @@ from tessera.functions.keys import key_bucket
 INT_MAX = 2**31 - 1
 
 
-def check_int_ids(df: DataFrame, *cols: str) -> None:
-    """ALS keeps ids as 32-bit integers; fail clearly rather than overflow."""
+def ids_fit_int(df: DataFrame, *cols: str) -> bool:
+    """Whether every id in ``cols`` fits ALS's non-negative 32-bit id space."""
     aggs = []
     for c in cols:
         aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
     row = df.agg(*aggs).first()
-    for c in cols:
-        lo, hi = row[f"min_{c}"], row[f"max_{c}"]
-        if lo is not None and (lo < 0 or hi > INT_MAX):
-            raise ValueError(f"{c} spans {lo}..{hi}; map ids to dense 32-bit integers before factorising")
+    return all(row[f"min_{c}"] is None or (row[f"min_{c}"] >= 0 and row[f"max_{c}"] <= INT_MAX) for c in cols)
+
+
+def dense_index(df: DataFrame, col: str) -> DataFrame:
+    """(col, idx): distinct values of ``col`` numbered 0..n-1 without a global sort.
+
+    Each partition's rows get consecutive generated ids; the ids are pinned by
+    a checkpoint, then shifted by the running row count of earlier partitions
+    (a table with one row per partition, so broadcasting it is bounded).
+    """
+    ids = df.select(col).distinct().withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_mid"), 33)
+    row = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = ids.groupBy(part.alias("_p")).agg((F.max(row) + 1).alias("_n"))
+    w = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_p", "_off")
+    return ids.withColumn("_p", part).join(F.broadcast(offsets), "_p").select(
+        col, (F.col("_off") + row).cast("int").alias("idx")
+    )
+
+
+class IdMap:
+    """Maps wide user and movie ids to dense integers for ALS and back; identity when they fit."""
+
+    def __init__(self, ratings: DataFrame, user: str = "user_id", item: str = "movie_id"):
+        self.user, self.item = user, item
+        self.users = self.items = None
+        if not ids_fit_int(ratings, user, item):
+            self.users = dense_index(ratings, user)
+            self.items = dense_index(ratings, item)
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Replace ids by their dense numbers (rows with unknown ids drop)."""
+        if self.users is None:
+            return df
+        out = df
+        for col, table in [(self.user, self.users), (self.item, self.items)]:
+            if col in out.columns:
+                out = out.join(table, col).drop(col).withColumnRenamed("idx", col)
+        return out
+
+    def decode(self, df: DataFrame, col: str, kind: str) -> DataFrame:
+        """Turn dense numbers in ``col`` back into the original ``kind`` ('user' or 'item') ids."""
+        if self.users is None:
+            return df
+        table = self.users if kind == "user" else self.items
+        original = self.user if kind == "user" else self.item
+        mapping = table.select(F.col("idx").alias(col), F.col(original).alias("_orig"))
+        return df.join(mapping, col).drop(col).withColumnRenamed("_orig", col)
 
 
 def with_fold(df: DataFrame, seed: int, folds: int, *keys: str, name: str = "fold") -> DataFrame:
@@ -69,8 +112,3 @@ def nominal(col: str, n_values: int) -> Column:
     """A label column carrying nominal metadata so classifiers size their output to ``n_values``."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": int(n_values), "name": col}}
     return F.col(col).cast("double").alias(col, metadata=meta)
-
-
-def grid_rows(grid: dict) -> list[dict]:
-    keys = list(grid)
-    return [dict(zip(keys, combo)) for combo in itertools.product(*(grid[k] for k in keys))]

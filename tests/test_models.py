@@ -54,3 +54,21 @@ def test_vocabulary_ties_and_idf(spark):
     assert v["a"].idf == pytest.approx(0.693147, abs=1e-6)
     assert v["b"].idf == pytest.approx(0.0)
     assert v["c"].idf == pytest.approx(0.287682, abs=1e-6)
+
+
+def test_wide_ids_are_mapped_and_restored(spark, sf0001):
+    from tessera.operators.models import IdMap
+    from tessera.plans.ratings import current
+
+    cur = current(spark, sf0001).select("user_id", "movie_id", "rating")
+    wide = cur.withColumn("user_id", F.col("user_id") + F.lit(10**12)).withColumn("movie_id", F.col("movie_id") * 10**10)
+    ids = IdMap(wide)
+    idx = ids.users.agg(F.min("idx"), F.max("idx"), F.count_distinct("idx"), F.count(F.lit(1))).first()
+    assert idx[0] == 0 and idx[1] == idx[3] - 1 and idx[2] == idx[3]
+    model = rm.als(max_iter=2).fit(ids.encode(wide))
+    recs = rm.rank_lists(rm._long_recs(model.recommendForAllUsers(3), ids))
+    users = {r.user_id for r in wide.select("user_id").distinct().collect()}
+    movies = {r.movie_id for r in wide.select("movie_id").distinct().collect()}
+    rows = recs.collect()
+    assert rows and all(r.user_id in users and r.movie_id in movies for r in rows)
+    assert IdMap(cur).users is None
