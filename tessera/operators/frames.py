@@ -95,17 +95,31 @@ def previous_ts(frames: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
     )
 
 
-def lower_median(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Lower median of ``value`` per ``group``: the smallest v with at least half the values <= v.
-
-    Counts per (group, value) first, then a running total over each group's
-    distinct values, so repeated values never travel or sort twice.
+def lower_median(values: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact lower median of ``value`` per ``group``: the smallest v with at least half the values <= v.
+
+    Two approximate percentiles just below and above one half bracket the
+    exact median (their rank error is at most n / accuracy).  Values below
+    the bracket are only counted; values inside it, about 4n / accuracy per
+    group, are counted per distinct value and walked in order.  So no group,
+    however large, sorts more than a thin band of its values.
     """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("k"))
-    totals = counts.groupBy(group).agg(F.sum("k").alias("n"))
+    eps = 2.0 / accuracy
+    stats = values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("bounds"),
+    ).select(group, "n", F.col("bounds")[0].alias("lo"), F.col("bounds")[1].alias("hi"))
+    tagged = values.join(stats, group)
+    below = tagged.groupBy(group).agg(F.count(F.when(F.col(value) < F.col("lo"), 1)).alias("below"))
+    band = (
+        tagged.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
+        .groupBy(group, value).agg(F.count(F.lit(1)).alias("k"))
+    )
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = counts.withColumn("cum", F.sum("k").over(w)).join(totals, group)
-    return running.where(F.col("cum") * 2 >= F.col("n")).groupBy(group).agg(F.min(value).alias("median"))
+    running = band.withColumn("cum", F.sum("k").over(w)).join(below, group).join(stats.select(group, "n"), group)
+    return running.where((F.col("below") + F.col("cum")) * 2 >= F.col("n")).groupBy(group).agg(
+        F.min(value).alias("median")
+    )
 
 
 # --- greedy throttle --------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 Each table is one Parquet file (or folder) named ``<table>.parquet`` inside a
 data folder.  Declaring the schema up front keeps a scan from touching file
-footers for inference and makes column types a contract: a file with a
+footers for inference and makes column types a fixed promise: a file with a
 different type fails fast instead of silently changing downstream results.
 """
 

@@ -267,3 +267,13 @@ def test_validation_keeps_counts(spark):
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp")
     valid, bad = R.validate_ratings(df)
     assert valid.count() == 2 and bad.count() == 4
+
+
+def test_lower_median_banded_path(spark):
+    rnd = random.Random(3)
+    rows = [(g, float(rnd.randint(0, 5000))) for g in (1, 2) for _ in range(25_000 if g == 1 else 7)]
+    df = spark.createDataFrame(rows, "g long, v double")
+    got = {r.g: r.median for r in FR.lower_median(df, "g", "v", accuracy=100).collect()}
+    for g in (1, 2):
+        vals = sorted(v for gg, v in rows if gg == g)
+        assert got[g] == vals[(len(vals) + 1) // 2 - 1]
