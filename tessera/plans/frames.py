@@ -113,7 +113,9 @@ def accepted_records(frames: DataFrame, kept: DataFrame, outputs: DataFrame, cla
     that passed the throttle.
     """
     accepted = frames.where(FR.is_jpeg()).join(kept, "frame_id", "left_semi").select("frame_id", "client_id", "ts")
-    det = D.first_detections(outputs).drop("model_version")
+    # The reply is picked per frame, so only outputs of these frames are decoded.
+    relevant = outputs.join(accepted.select("frame_id"), "frame_id", "left_semi")
+    det = D.first_detections(relevant).drop("model_version")
     status = (
         F.when(F.col("usable").isNull(), F.lit("unscored"))
         .when(~F.col("usable"), F.lit("failed"))
