@@ -44,11 +44,15 @@ def late_frame_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_frame_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load(spark, data_dir, "camera_frames")
     rows = raw.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    frames = FR.unique_frames(raw)
+    # Copies of a frame are identical, so the payload is reduced to its JPEG flag
+    # before deduplication and never travels through the shuffle.
+    frames = FR.unique_frames(
+        raw.select("frame_id", "client_id", "device", "ts", "received_at", FR.is_jpeg().alias("jpeg"))
+    )
     per_client = frames.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_frames"),
         F.count(F.when(FR.millis_between("received_at", "ts") > LATE_MS, 1)).alias("n_late"),
-        F.count(F.when(~FR.is_jpeg(), 1)).alias("n_not_jpeg"),
+        F.count(F.when(~F.col("jpeg"), 1)).alias("n_not_jpeg"),
     )
     gaps = FR.previous_ts(frames).where(F.col("prev_us").isNotNull()).select(
         "client_id", ((F.col("ts_us") - F.col("prev_us")) / F.lit(1000.0)).alias("gap_ms")
@@ -109,10 +113,10 @@ def detection_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_records(frames: DataFrame, kept: DataFrame, outputs: DataFrame, classes: DataFrame) -> DataFrame:
     """Records for kept frames with JPEG payloads: detection, none, failed or unscored.
 
-    ``frames`` are distinct frames with content; ``kept`` holds the frame ids
-    that passed the throttle.
+    ``frames`` are distinct frames with a boolean ``jpeg`` payload flag;
+    ``kept`` holds the frame ids that passed the throttle.
     """
-    accepted = frames.where(FR.is_jpeg()).join(kept, "frame_id", "left_semi").select("frame_id", "client_id", "ts")
+    accepted = frames.where(F.col("jpeg")).join(kept, "frame_id", "left_semi").select("frame_id", "client_id", "ts")
     # The reply is picked per frame, so only outputs of these frames are decoded.
     relevant = outputs.join(accepted.select("frame_id"), "frame_id", "left_semi")
     det = D.first_detections(relevant).drop("model_version")
@@ -134,7 +138,7 @@ def accepted_records(frames: DataFrame, kept: DataFrame, outputs: DataFrame, cla
 def detection_records(frames: DataFrame, outputs: DataFrame, classes: DataFrame,
                       gap_ms: float = FR.GAP_MS) -> DataFrame:
     """One record per throttled, accepted frame: detection, none, failed or unscored."""
-    distinct = FR.unique_frames(frames, ["frame_id", "client_id", "ts", "content"])
+    distinct = FR.unique_frames(frames.select("frame_id", "client_id", "ts", FR.is_jpeg().alias("jpeg")))
     kept = FR.throttle(distinct.select("frame_id", "client_id", "ts"), gap_ms)
     return accepted_records(distinct, kept.select("frame_id"), outputs, classes)
 

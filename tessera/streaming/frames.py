@@ -4,7 +4,8 @@ The per-client throttle depends on every earlier frame of the client, and a
 frame may land hours after it was captured, so results are kept per
 (client, day bucket) and each micro-batch
 
-1. lands its frames under its batch id (a replay overwrites the same folder),
+1. lands its frames (ids, capture time, JPEG flag) under its batch id; a
+   replay overwrites the same folder,
 2. finds, per touched client, the earliest day bucket it touched,
 3. re-throttles that client's landed frames from that bucket on, seeded with
    the last kept capture time before it (taken from the kept-frame table as
@@ -27,12 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.frames import BUCKET_US, GAP_MS, bucket_of, throttle, unique_frames
+from tessera.operators.frames import BUCKET_US, GAP_MS, bucket_of, is_jpeg, throttle, unique_frames
 from tessera.plans.common import load, out_dir_for
 from tessera.plans.frames import accepted_records, hourly_class_counts
-from tessera.sources.tables import CAMERA_FRAMES
 from tessera.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
 
+# What a landed frame keeps: ids, capture time and the payload's JPEG flag (not the bytes).
+LANDED = T.StructType([
+    T.StructField("frame_id", T.LongType()), T.StructField("client_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("jpeg", T.BooleanType()),
+])
+
 BUCKETS = T.StructType([T.StructField("client_id", T.LongType()), T.StructField("bucket", T.LongType())])
 
 THROTTLED = T.StructType([
@@ -81,10 +87,10 @@ class FrameStreamJob:
         return rows.join(latest, ["client_id", "bucket", "batch_id"], "left_semi")
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
-        frames = unique_frames(batch)
+        frames = unique_frames(batch.select("frame_id", "client_id", "ts", is_jpeg().alias("jpeg")))
         write_batch(frames, self.land, batch_id)
         start = frames.groupBy("client_id").agg(F.min(bucket_of("ts", self.bucket_us)).alias("from_bucket"))
-        landed = read_batches(self.spark, self.land, CAMERA_FRAMES).where(F.col("batch_id") <= batch_id)
+        landed = read_batches(self.spark, self.land, LANDED).where(F.col("batch_id") <= batch_id)
         history = unique_frames(
             landed.drop("batch_id").withColumn("bucket", bucket_of("ts", self.bucket_us))
             .join(start, "client_id").where(F.col("bucket") >= F.col("from_bucket")).drop("from_bucket")
