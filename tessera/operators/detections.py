@@ -63,37 +63,41 @@ def unique_outputs(outputs: DataFrame) -> DataFrame:
 
 
 def decode_detections(outputs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per passing anchor of each (frame_id, model_version) output."""
-    rows = unique_outputs(outputs).select(
-        "frame_id", "model_version", "shape", "tensor",
-        F.explode(passing_anchors(threshold)).alias("anchor"),
-    )
-    return rows.select("frame_id", "model_version", "anchor", *anchor_fields(F.col("anchor")))
+    """One row per passing anchor of each (frame_id, model_version) output.
 
+    Tensors are decoded where they are read; only the (usually few) passing
+    anchors take part in the deduplication shuffle, never the raw tensor.
+    """
+    def fields(a: Column) -> Column:
+        return F.struct(a.alias("anchor"), *anchor_fields(a))
 
-def latest_outputs(outputs: DataFrame) -> DataFrame:
-    """Each frame's output row: latest infer_start, ties to the higher model_version."""
-    latest = outputs.groupBy("frame_id").agg(
-        F.max(F.struct("infer_start", "model_version")).alias("k")
-    ).select("frame_id", F.col("k.infer_start").alias("infer_start"), F.col("k.model_version").alias("model_version"))
-    return unique_outputs(outputs).join(latest, ["frame_id", "infer_start", "model_version"], "left_semi")
+    decoded = outputs.select(
+        "frame_id", "model_version", F.transform(passing_anchors(threshold), fields).alias("dets")
+    )
+    rows = unique_outputs(decoded).select("frame_id", "model_version", F.explode("dets").alias("d"))
+    return rows.select("frame_id", "model_version", "d.*")
 
 
 def first_detections(outputs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per frame: its reply detection (lowest passing anchor) or has_detection false.
 
+    The frame's output is the row with the latest infer_start, ties to the
+    higher model_version.  Each row is decoded to its first detection before
+    the per-frame pick, so the shuffle carries a handful of numbers per row.
     Also carries ``usable`` so callers can tell a failed tensor from an empty one.
     """
-    picked = latest_outputs(outputs).select(
-        "frame_id", "model_version", "shape", "tensor",
-        usable_tensor().alias("usable"),
-        F.try_element_at(passing_anchors(threshold), F.lit(1)).alias("anchor"),
-    )
+    first = F.try_element_at(passing_anchors(threshold), F.lit(1))
+    decoded = outputs.select(
+        "frame_id", "model_version", "infer_start", "shape", "tensor",
+        usable_tensor().alias("usable"), first.alias("anchor"),
+    ).select("frame_id", "model_version", "infer_start", "usable", "anchor", *anchor_fields(F.col("anchor")))
+    picked = decoded.groupBy("frame_id").agg(F.max(F.struct(
+        "infer_start", "model_version", "usable", "anchor", *BOX, "confidence", "class_id"
+    )).alias("r"))
     return picked.select(
-        "frame_id", "model_version", "usable",
-        F.col("anchor").isNotNull().alias("has_detection"),
-        "anchor",
-        *anchor_fields(F.col("anchor")),
+        "frame_id", "r.model_version", "r.usable",
+        F.col("r.anchor").isNotNull().alias("has_detection"),
+        "r.anchor", *[F.col(f"r.{c}").alias(c) for c in BOX], "r.confidence", "r.class_id",
     )
 
 
