@@ -96,28 +96,27 @@ def training_rows(questions: DataFrame, question_tags: DataFrame, min_count: int
     ``min_share``, when given, sets the threshold to that share of the
     well-scored tagged questions instead of ``min_count``.
     """
-    q = unique_questions(questions, ["id", "score", "title", "body"])
+    q = unique_questions(questions, ["id", "score"])
     tags = normalised_tags(question_tags, q)
     if min_share is not None:
         min_count = share_threshold(tags, q, min_share, above)
     counts = tag_counts(tags, q, above)
     frequent = frequent_tags(counts, min_count)
-    good = well_scored(q, above)
+    # Copies of a question are identical, so the score filter and the cleaning run
+    # before deduplication: only well-scored questions' tokens are shuffled.
+    good = unique_questions(question_tokens(well_scored(questions, above)))
     kept = tags.join(frequent.select("tag", "label"), "tag")
     lists = kept.groupBy("id").agg(
         F.sort_array(F.collect_list("tag")).alias("tags"),
         F.min(F.struct("tag", "label")).alias("first"),
     )
-    rows = (
-        good.join(lists, "id")
-        .select(
-            F.col("id").alias("question_id"),
-            remove_words(clean_tokens("title"), ENGLISH_STOP_WORDS).alias("title_tokens"),
-            remove_words(clean_tokens("body", html=True), ENGLISH_STOP_WORDS).alias("body_tokens"),
-            "tags",
-            F.col("first.tag").alias("label_tag"),
-            F.col("first.label").alias("label"),
-        )
+    rows = good.join(lists, "id").select(
+        F.col("id").alias("question_id"),
+        "title_tokens",
+        "body_tokens",
+        "tags",
+        F.col("first.tag").alias("label_tag"),
+        F.col("first.label").alias("label"),
     )
     return rows, frequent
 

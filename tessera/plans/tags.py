@@ -126,7 +126,8 @@ def tag_count_histogram(spark: SparkSession, data_dir: str, bins: int = BINS) ->
 
 
 def question_clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.question_tokens(_questions(spark, data_dir, ["id", "title", "body"]))
+    """Cleaned tokens per question; cleaning runs before deduplication so bodies are never shuffled."""
+    return Q.unique_questions(Q.question_tokens(load(spark, data_dir, "questions")))
 
 
 def run_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None,
