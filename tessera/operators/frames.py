@@ -206,6 +206,17 @@ def _emit(gap_us: int):
     return run
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into the configured number of shuffle partitions.
+
+    Python group functions are CPU-bound; an explicit partition count keeps
+    adaptive execution from packing a small shuffle into a single Python
+    worker, and the partitioning already satisfies the following grouping.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def bucket_of(ts: str = "ts", bucket_us: int = BUCKET_US) -> Column:
     """The throttle bucket (capture-time slice) of a timestamp column."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us)).cast("long")
@@ -234,7 +245,7 @@ def throttle(frames: DataFrame, gap_ms: float = GAP_MS, bucket_us: int = BUCKET_
     f = base.select("frame_id", "client_id", F.unix_micros("ts").alias("ts_us")).withColumn(
         "bucket", F.floor(F.col("ts_us") / F.lit(bucket_us)).cast("long")
     )
-    candidates = f.groupBy("client_id", "bucket").applyInPandas(
+    candidates = spread(f, "client_id", "bucket").groupBy("client_id", "bucket").applyInPandas(
         _bucket_candidates(gap_us, bucket_us),
         "client_id long, bucket long, cand int, cand_us long, last_us long",
     )
@@ -242,11 +253,11 @@ def throttle(frames: DataFrame, gap_ms: float = GAP_MS, bucket_us: int = BUCKET_
         seeded = candidates.withColumn("init_us", F.lit(None).cast("long"))
     else:
         seeded = candidates.join(initial.select("client_id", F.col("state_us").alias("init_us")), "client_id", "left")
-    chosen = seeded.groupBy("client_id").applyInPandas(
+    chosen = spread(seeded, "client_id").groupBy("client_id").applyInPandas(
         _resolve(gap_us), "client_id long, bucket long, chosen int"
     )
     kept_ids = (
-        f.join(chosen, ["client_id", "bucket"])
+        spread(f.join(chosen, ["client_id", "bucket"]), "client_id", "bucket")
         .groupBy("client_id", "bucket")
         .applyInPandas(_emit(gap_us), "frame_id long")
     )

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from tessera.operators.frames import BUCKET_US, GAP_MS, bucket_of, is_jpeg, throttle, unique_frames
 from tessera.plans.common import load, out_dir_for
 from tessera.plans.frames import accepted_records, hourly_class_counts
-from tessera.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
+from tessera.streaming.common import batch_path, read_batches, run_until_caught_up, stream_table, write_batch
 
 # What a landed frame keeps: ids, capture time and the payload's JPEG flag (not the bytes).
 LANDED = T.StructType([
@@ -102,6 +102,8 @@ class FrameStreamJob:
         kept = throttle(history.select("frame_id", "client_id", "ts"), self.gap_ms, self.bucket_us, initial)
         kept = kept.withColumn("bucket", bucket_of("ts", self.bucket_us))
         write_batch(kept, self.kept, batch_id)
+        # Read the kept frames back so the throttle is not computed a second time.
+        kept = self.spark.read.schema(_with_bucket(THROTTLED)).parquet(batch_path(self.kept, batch_id))
         result = self.finish(history, kept.select("frame_id")).withColumn("bucket", bucket_of("ts", self.bucket_us))
         write_batch(result, self.results, batch_id)
         write_batch(history.select("client_id", "bucket").distinct(), self.touched, batch_id)
