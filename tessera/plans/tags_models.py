@@ -198,9 +198,11 @@ def commonest_label(train: DataFrame) -> int:
 
 
 def tag_majority_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = prepare(spark, data_dir, topics=False)
-    top = commonest_label(p.train)
-    scored = p.test.select("label", "label_tag", F.lit(float(top)).alias("prediction"))
+    """Metrics of always predicting the commonest train label; needs labels only, no features."""
+    rows, _ = training_set(spark, data_dir)
+    train, test = split(rows.select("question_id", "label_tag", "label"))
+    top = commonest_label(train)
+    scored = test.select("label", "label_tag", F.lit(top).alias("prediction"))
     return metric_rows(scored, "label", "prediction", class_name="label_tag")
 
 

@@ -124,3 +124,52 @@ y AS (SELECT year, count(DISTINCT id) AS n_year FROM j GROUP BY year)
 SELECT j.tag, j.year, count(*) AS n_questions, count(*) / y.n_year AS share
 FROM j JOIN y USING (year) GROUP BY j.tag, j.year, y.n_year
 """
+
+TAG_MAJORITY_BASELINE_METRICS = f"""
+WITH {BASE},
+kept AS (SELECT t.id, t.tag, f.label FROM tags t JOIN frequent f USING (tag)),
+lists AS (SELECT id, arg_min(tag, tag) AS label_tag, arg_min(label, tag) AS label FROM kept GROUP BY id),
+rows AS (SELECT g.id AS question_id, l.label_tag, l.label FROM good g JOIN lists l USING (id)),
+s AS (SELECT *, (('0x' || substr(md5('42:' || CAST(question_id AS VARCHAR)), 1, 8))::BIGINT % 100) < 80 AS is_train
+      FROM rows),
+top AS (SELECT label FROM s WHERE is_train GROUP BY label ORDER BY count(*) DESC, label LIMIT 1),
+t AS (SELECT label, label_tag, (SELECT label FROM top) AS prediction FROM s WHERE NOT is_train),
+cls AS (SELECT label AS c FROM t UNION SELECT prediction FROM t),
+per AS (SELECT c,
+               (SELECT count(*) FROM t WHERE label = c) AS support,
+               (SELECT count(*) FROM t WHERE prediction = c) AS n_pred,
+               (SELECT count(*) FROM t WHERE label = c AND prediction = c) AS tp
+        FROM cls),
+pr AS (SELECT *, CASE WHEN n_pred > 0 THEN tp / n_pred ELSE 0.0 END AS p,
+              CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS r FROM per),
+f AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END AS f1 FROM pr),
+n AS (SELECT sum(support) AS n FROM f)
+SELECT 'accuracy' AS metric, sum(tp) / (SELECT n FROM n) AS value FROM f
+UNION ALL SELECT 'weighted_precision', sum(p * support) / (SELECT n FROM n) FROM f
+UNION ALL SELECT 'weighted_recall', sum(r * support) / (SELECT n FROM n) FROM f
+UNION ALL SELECT 'weighted_f1', sum(f1 * support) / (SELECT n FROM n) FROM f
+UNION ALL SELECT 'recall:' || (SELECT any_value(label_tag) FROM t WHERE t.label = f.c), r FROM f WHERE support > 0
+"""
+
+_TRAINING_ROWS = TAG_TRAINING_SET_JOB.replace("WITH ", "", 1)
+
+_VOCAB = f"""
+    tr AS (WITH {_TRAINING_ROWS}),
+    terms AS (SELECT question_id, 'title' AS field, unnest(title_tokens) AS term FROM tr
+              UNION ALL SELECT question_id, 'body', unnest(body_tokens) FROM tr),
+    st AS (SELECT field, term, count(DISTINCT question_id) AS df, count(*) AS total FROM terms
+           GROUP BY field, term HAVING count(DISTINCT question_id) >= 3),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY field ORDER BY total DESC, term) - 1 AS idx FROM st),
+    vocab AS (SELECT field, term, CAST(idx AS INTEGER) AS idx, df, total,
+                     ln(((SELECT count(*) FROM tr) + 1.0) / (df + 1)) AS idf
+              FROM ranked WHERE idx < 5000)
+"""
+
+QUESTION_VOCABULARY = f"WITH {_VOCAB} SELECT field, term, idx, df, total, idf FROM vocab"
+
+QUESTION_TFIDF = f"""
+WITH {_VOCAB},
+tf AS (SELECT question_id, field, term, count(*) AS tf FROM terms GROUP BY ALL)
+SELECT tf.question_id, tf.field, v.idx, tf.tf, tf.tf * v.idf AS weight
+FROM tf JOIN vocab v USING (field, term)
+"""

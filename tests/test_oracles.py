@@ -9,6 +9,7 @@ from tessera.plans import frames_sql
 from tessera.plans import ratings as rj
 from tessera.plans import ratings_sql
 from tessera.plans import tags as tj
+from tessera.plans import tags_models as tm
 from tessera.plans import tags_sql
 from tests.compare import assert_same, duck
 
@@ -46,6 +47,9 @@ CASES = [
     (tj.tag_cooccurrence, tags_sql.TAG_COOCCURRENCE),
     (tj.tag_score_stats, tags_sql.TAG_SCORE_STATS),
     (tj.tag_yearly_trend, tags_sql.TAG_YEARLY_TREND),
+    (tm.tag_majority_baseline_metrics, tags_sql.TAG_MAJORITY_BASELINE_METRICS),
+    (tm.question_vocabulary, tags_sql.QUESTION_VOCABULARY),
+    (tm.question_tfidf, tags_sql.QUESTION_TFIDF),
     (fj.frame_ingest_validated, frames_sql.FRAME_INGEST_VALIDATED),
     (fj.late_frame_report, frames_sql.LATE_FRAME_REPORT),
     (fj.client_frame_stats, frames_sql.CLIENT_FRAME_STATS),
