@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import key_bucket
+from tessera.session import checkpoint
 
 INT_MAX = 2**31 - 1
 
@@ -28,7 +29,7 @@ def dense_index(df: DataFrame, col: str) -> DataFrame:
     a checkpoint, then shifted by the running row count of earlier partitions
     (a table with one row per partition, so broadcasting it is bounded).
     """
-    ids = df.select(col).distinct().withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    ids = checkpoint(df.select(col).distinct().withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     row = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = ids.groupBy(part.alias("_p")).agg((F.max(row) + 1).alias("_n"))

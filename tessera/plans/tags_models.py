@@ -26,6 +26,7 @@ from tessera.operators.metrics import metric_rows
 from tessera.operators.models import grid_search, nominal, pick_best, with_fold
 from tessera.plans.common import JobResult, out_dir_for, write_report, write_table
 from tessera.plans.tags import question_tag_lists, training_set
+from tessera.session import checkpoint
 
 SPLIT_SEED = 42
 FOLD_SEED = 7
@@ -57,7 +58,7 @@ def prepare(spark: SparkSession, data_dir: str, topics: bool = True) -> Prepared
     labels = [r["tag"] for r in frequent.orderBy("label").select("tag").collect()]
     rows = rows.select("question_id", "title_tokens", "body_tokens", "label_tag", nominal("label", len(labels)))
     train, test = split(rows)
-    train = train.checkpoint()
+    train = checkpoint(train)
     vocab = FE.vocabulary(train, "question_id", FIELDS)
     lists = FE.vocab_lists(vocab)
     tfidf = FE.tfidf_pipeline(lists, FIELDS, output="tfidf")
@@ -76,7 +77,7 @@ def prepare(spark: SparkSession, data_dir: str, topics: bool = True) -> Prepared
     assemble = VectorAssembler(inputCols=inputs, outputCol="features")
     keep = ["question_id", "label_tag", "label", "features"]
     return Prepared(
-        assemble.transform(train_v).select(*keep).checkpoint(),
+        checkpoint(assemble.transform(train_v).select(*keep)),
         assemble.transform(test_v).select(*keep),
         labels,
         names,
@@ -91,7 +92,7 @@ def tag_of(labels: list[str], col: str) -> F.Column:
 # --- forest -------------------------------------------------------------------------------------
 
 def forest_grid(spark: SparkSession, p: Prepared) -> tuple[DataFrame, dict]:
-    data = with_fold(p.train, FOLD_SEED, 3, "question_id").checkpoint()
+    data = checkpoint(with_fold(p.train, FOLD_SEED, 3, "question_id"))
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=SEED)
     evaluator = MulticlassClassificationEvaluator(metricName="f1", labelCol="label", predictionCol="prediction")
     _, settings = grid_search(spark, rf, FOREST_GRID, evaluator, data, folds=3)
@@ -263,7 +264,7 @@ def question_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_topics_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-topic mixture per question; topics fitted on the training split's TF-IDF weights."""
-    rows = _all_rows(spark, data_dir).checkpoint()
+    rows = checkpoint(_all_rows(spark, data_dir))
     lists = FE.vocab_lists(FE.vocabulary(rows, "question_id", FIELDS))
     weighted = FE.tfidf_pipeline(lists, FIELDS, output="tfidf").transform(rows)
     train, _ = split(weighted)
@@ -278,9 +279,8 @@ def _tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = question_tag_lists(spark, data_dir).select(F.col("id").alias("question_id"), "tags")
     cv = CountVectorizer(inputCol="tags", outputCol="tag_tf").fit(lists)
     counted = cv.transform(lists)
-    return IDF(inputCol="tag_tf", outputCol="features").fit(counted).transform(counted).select(
-        "question_id", "features"
-    ).checkpoint()
+    weighted = IDF(inputCol="tag_tf", outputCol="features").fit(counted).transform(counted)
+    return checkpoint(weighted.select("question_id", "features"))
 
 
 def tag_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
@@ -25,6 +25,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesse
     )
 
 
+def _adopt_configured_dir(spark: SparkSession) -> None:
+    """Give the SparkContext the folder configured as ``spark.checkpoint.dir`` if it has none."""
+    sc = spark.sparkContext
+    try:
+        if sc.getCheckpointDir():
+            return
+    except Exception:
+        pass
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the shared checkpoint folder (cuts lineage; survives executor loss)."""
+    _adopt_configured_dir(df.sparkSession)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
