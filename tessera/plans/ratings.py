@@ -11,7 +11,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.keys import key_bucket
 from tessera.functions.ranking import hit_contribution
 from tessera.operators import ratings as R
 from tessera.operators import similarity as S
