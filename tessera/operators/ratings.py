@@ -37,8 +37,18 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def merge_latest(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert ``changes`` into ``current``; re-applying the same rows changes nothing."""
-    return latest_per_key(current.select(*COLUMNS).unionByName(changes.select(*COLUMNS)))
+    """Upsert ``changes`` into ``current`` (one row per key); re-applying the same rows changes nothing.
+
+    Only keys present in the changes are re-aggregated.  The rest of the
+    current table passes through an anti-join on the changed keys, which the
+    optimiser broadcasts when a change batch is small, so a small upsert
+    never reshuffles the whole table.
+    """
+    delta = latest_per_key(changes.select(*COLUMNS))
+    keys = delta.select(*KEY)
+    untouched = current.select(*COLUMNS).join(keys, KEY, "left_anti")
+    touched = current.select(*COLUMNS).join(keys, KEY, "left_semi").unionByName(delta)
+    return untouched.unionByName(latest_per_key(touched))
 
 
 def rating_problem() -> F.Column:

@@ -277,3 +277,15 @@ def test_lower_median_banded_path(spark):
     for g in (1, 2):
         vals = sorted(v for gg, v in rows if gg == g)
         assert got[g] == vals[(len(vals) + 1) // 2 - 1]
+
+
+def test_sequential_merges_equal_one_shot(spark, sf0001):
+    from tessera.functions.keys import key_bucket
+    from tessera.sources.tables import read_table
+
+    raw = read_table(spark, sf0001, "ratings")
+    parts = [raw.where(key_bucket(5, "user_id", "movie_id", "rated_at", buckets=3) == i) for i in (2, 1, 0)]
+    table = R.merge_latest(raw.limit(0), parts[0])
+    for p in parts[1:]:
+        table = R.merge_latest(table, p)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, R.current_ratings(raw).collect()))
