@@ -48,6 +48,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids that have a folder under ``root``, from a file-system listing."""
+    if not is_dir(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batch folders under ``root`` as one DataFrame with a ``batch_id`` column."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])

@@ -58,6 +58,17 @@ def test_ratings_stream_restart(spark, sf001, scratch):
     )
 
 
+def test_ratings_stream_snapshots(spark, sf001, scratch):
+    land = os.path.join(scratch, "land")
+    _write(_land_chunks(sf001, "ratings", land, 5))
+    out = os.path.join(scratch, "out")
+    final = sr.run_ratings_upsert(spark, stream_folder(spark, land, "ratings", max_files=1), out, compact_every=2)
+    assert os.path.isdir(os.path.join(out, "snapshots", "batch_id=3"))
+    assert _rows(final.select("user_id", "movie_id", "rating", "rated_at")) == _rows(
+        rj.ratings_upsert_latest(spark, sf001).select("user_id", "movie_id", "rating", "rated_at")
+    )
+
+
 def test_tag_stream_any_arrival_order(spark, sf001, scratch):
     qland, tland = os.path.join(scratch, "q"), os.path.join(scratch, "t")
     q_chunks = _land_chunks(sf001, "questions", qland, 2)
