@@ -19,9 +19,17 @@ from pyspark.sql import types as T
 from tessera.functions.text import normalise_tag
 from tessera.operators.questions import MIN_SCORE
 from tessera.plans.common import out_dir_for
-from tessera.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
+from tessera.streaming.common import (
+    batch_ids,
+    batch_path,
+    read_batches,
+    run_until_caught_up,
+    stream_table,
+    write_batch,
+)
 
 DELTA_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("n", T.LongType())])
+COMPACT_EVERY = 10
 
 
 def well_scored_pairs(questions: DataFrame, tags: DataFrame, above: int = MIN_SCORE) -> DataFrame:
@@ -34,22 +42,43 @@ def well_scored_pairs(questions: DataFrame, tags: DataFrame, above: int = MIN_SC
     return q.join(t, "id")
 
 
-def delta_sink(root: str):
+def running_counts(spark: SparkSession, root: str, snapshots: str | None = None,
+                   upto: int | None = None) -> DataFrame:
+    """Per-tag counts as of batch ``upto``: latest snapshot plus later increments."""
+    base_id = -1
+    parts = []
+    if snapshots:
+        ids = [i for i in batch_ids(spark, snapshots) if upto is None or i <= upto]
+        if ids:
+            base_id = ids[-1]
+            parts.append(spark.read.schema(DELTA_SCHEMA).parquet(batch_path(snapshots, base_id)))
+    deltas = read_batches(spark, root, DELTA_SCHEMA).where(F.col("batch_id") > base_id)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    parts.append(deltas.select("tag", "n"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("tag").agg(F.sum("n").cast("bigint").alias("n_questions"))
+
+
+def delta_sink(spark: SparkSession, root: str, snapshots: str, compact_every: int = COMPACT_EVERY):
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy("tag").agg(F.count(F.lit(1)).alias("n")), root, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            snap = running_counts(spark, root, snapshots, upto=batch_id).select("tag", F.col("n_questions").alias("n"))
+            write_batch(snap, snapshots, batch_id)
 
     return sink
 
 
-def running_counts(spark: SparkSession, root: str) -> DataFrame:
-    deltas = read_batches(spark, root, DELTA_SCHEMA)
-    return deltas.groupBy("tag").agg(F.sum("n").cast("bigint").alias("n_questions"))
-
-
-def run_tag_counts(spark: SparkSession, questions: DataFrame, tags: DataFrame, out_dir: str) -> DataFrame:
+def run_tag_counts(spark: SparkSession, questions: DataFrame, tags: DataFrame, out_dir: str,
+                   compact_every: int = COMPACT_EVERY) -> DataFrame:
     root = os.path.join(out_dir, "deltas")
-    run_until_caught_up(well_scored_pairs(questions, tags), delta_sink(root), os.path.join(out_dir, "_checkpoint"))
-    return running_counts(spark, root)
+    snapshots = os.path.join(out_dir, "snapshots")
+    run_until_caught_up(well_scored_pairs(questions, tags), delta_sink(spark, root, snapshots, compact_every),
+                        os.path.join(out_dir, "_checkpoint"))
+    return running_counts(spark, root, snapshots)
 
 
 def tag_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

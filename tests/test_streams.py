@@ -78,7 +78,7 @@ def test_tag_stream_any_arrival_order(spark, sf001, scratch):
     st.run_tag_counts(spark, stream_folder(spark, qland, "questions"), stream_folder(spark, tland, "question_tags"), out)
     _write(q_chunks)
     final = st.run_tag_counts(spark, stream_folder(spark, qland, "questions", max_files=1),
-                              stream_folder(spark, tland, "question_tags"), out)
+                              stream_folder(spark, tland, "question_tags"), out, compact_every=1)
     assert _rows(final.select("tag", "n_questions")) == _rows(tj.tag_counts(spark, sf001).select("tag", "n_questions"))
 
 
