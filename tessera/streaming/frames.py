@@ -14,7 +14,9 @@ frame may land hours after it was captured, so results are kept per
    recomputed (client, bucket) pairs under its batch id.
 
 Readers see, for each (client, bucket), the rows of the latest batch that
-recomputed it.  Late frames are never lost, results do not depend on how
+recomputed it.  Every ``compact_every`` batches the kept-frame and result
+tables are snapshotted under the batch id, so readers combine one snapshot
+with the batches after it.  Late frames are never lost, results do not depend on how
 frames were cut into batches, a batch costs only the days it touched, and a
 restart from the checkpoint neither repeats nor loses rows.
 """
@@ -31,7 +33,14 @@ from pyspark.sql import types as T
 from tessera.operators.frames import BUCKET_US, GAP_MS, bucket_of, is_jpeg, throttle, unique_frames
 from tessera.plans.common import load, out_dir_for
 from tessera.plans.frames import accepted_records, hourly_class_counts
-from tessera.streaming.common import batch_path, read_batches, run_until_caught_up, stream_table, write_batch
+from tessera.streaming.common import (
+    batch_ids,
+    batch_path,
+    read_batches,
+    run_until_caught_up,
+    stream_table,
+    write_batch,
+)
 
 # What a landed frame keeps: ids, capture time and the payload's JPEG flag (not the bytes).
 LANDED = T.StructType([
@@ -39,6 +48,8 @@ LANDED = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("jpeg", T.BooleanType()),
 ])
 
+COMPACT_EVERY = 10
+
 BUCKETS = T.StructType([T.StructField("client_id", T.LongType()), T.StructField("bucket", T.LongType())])
 
 THROTTLED = T.StructType([
@@ -65,7 +76,7 @@ class FrameStreamJob:
 
     def __init__(self, spark: SparkSession, out_dir: str,
                  finish: Callable[[DataFrame, DataFrame], DataFrame], result_schema: T.StructType,
-                 gap_ms: float = GAP_MS, bucket_us: int = BUCKET_US):
+                 gap_ms: float = GAP_MS, bucket_us: int = BUCKET_US, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.land = os.path.join(out_dir, "landed")
         self.kept = os.path.join(out_dir, "kept")
@@ -76,15 +87,26 @@ class FrameStreamJob:
         self.schema = result_schema
         self.gap_ms = gap_ms
         self.bucket_us = bucket_us
+        self.compact_every = compact_every
 
     def _latest(self, root: str, schema: T.StructType, upto: int | None) -> DataFrame:
-        touched = read_batches(self.spark, self.touched, BUCKETS)
-        rows = read_batches(self.spark, root, _with_bucket(schema))
+        """Rows of ``root`` from the latest batch that recomputed each (client, bucket), as of ``upto``."""
+        full = _with_bucket(schema)
+        snaps = root + "_snapshots"
+        ids = [i for i in batch_ids(self.spark, snaps) if upto is None or i <= upto]
+        base_id = ids[-1] if ids else -1
+        touched = read_batches(self.spark, self.touched, BUCKETS).where(F.col("batch_id") > base_id)
+        rows = read_batches(self.spark, root, full).where(F.col("batch_id") > base_id)
         if upto is not None:
             touched = touched.where(F.col("batch_id") <= upto)
             rows = rows.where(F.col("batch_id") <= upto)
         latest = touched.groupBy("client_id", "bucket").agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(latest, ["client_id", "bucket", "batch_id"], "left_semi")
+        recent = rows.join(latest, ["client_id", "bucket", "batch_id"], "left_semi").drop("batch_id")
+        if base_id < 0:
+            return recent
+        base = self.spark.read.schema(full).parquet(batch_path(snaps, base_id))
+        kept_base = base.join(latest.select("client_id", "bucket"), ["client_id", "bucket"], "left_anti")
+        return kept_base.unionByName(recent)
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         frames = unique_frames(batch.select("frame_id", "client_id", "ts", is_jpeg().alias("jpeg")))
@@ -107,6 +129,9 @@ class FrameStreamJob:
         result = self.finish(history, kept.select("frame_id")).withColumn("bucket", bucket_of("ts", self.bucket_us))
         write_batch(result, self.results, batch_id)
         write_batch(history.select("client_id", "bucket").distinct(), self.touched, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            for root, schema in [(self.kept, THROTTLED), (self.results, self.schema)]:
+                write_batch(self._latest(root, schema, batch_id), root + "_snapshots", batch_id)
 
     def run(self, stream: DataFrame) -> DataFrame:
         run_until_caught_up(stream, self.sink, self.checkpoint)
@@ -117,21 +142,22 @@ class FrameStreamJob:
         return rows.select(*[f.name for f in self.schema.fields])
 
 
-def throttle_job(spark: SparkSession, out_dir: str) -> FrameStreamJob:
+def throttle_job(spark: SparkSession, out_dir: str, compact_every: int = COMPACT_EVERY) -> FrameStreamJob:
     def finish(history: DataFrame, kept: DataFrame) -> DataFrame:
         return history.join(kept, "frame_id", "left_semi").select("frame_id", "client_id", "ts")
 
-    return FrameStreamJob(spark, out_dir, finish, THROTTLED)
+    return FrameStreamJob(spark, out_dir, finish, THROTTLED, compact_every=compact_every)
 
 
-def detection_job(spark: SparkSession, data_dir: str, out_dir: str) -> FrameStreamJob:
+def detection_job(spark: SparkSession, data_dir: str, out_dir: str,
+                  compact_every: int = COMPACT_EVERY) -> FrameStreamJob:
     outputs = load(spark, data_dir, "detector_outputs")
     classes = load(spark, data_dir, "detection_classes")
 
     def finish(history: DataFrame, kept: DataFrame) -> DataFrame:
         return accepted_records(history, kept, outputs, classes)
 
-    return FrameStreamJob(spark, out_dir, finish, RECORDS)
+    return FrameStreamJob(spark, out_dir, finish, RECORDS, compact_every=compact_every)
 
 
 def throttle_frames_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -90,7 +90,8 @@ def test_frame_streams_with_late_frames(spark, sf001, scratch):
     sf.throttle_job(spark, out_t).run(stream_folder(spark, land, "camera_frames", max_files=1))
     sf.detection_job(spark, sf001, out_d).run(stream_folder(spark, land, "camera_frames", max_files=1))
     _write(chunks[1:])
-    thr = sf.throttle_job(spark, out_t).run(stream_folder(spark, land, "camera_frames", max_files=1))
+    thr = sf.throttle_job(spark, out_t, compact_every=2).run(stream_folder(spark, land, "camera_frames", max_files=1))
+    assert os.path.isdir(os.path.join(out_t, "kept_snapshots", "batch_id=1"))
     det = sf.detection_job(spark, sf001, out_d).run(stream_folder(spark, land, "camera_frames", max_files=1))
     cols = ["frame_id", "client_id", "ts"]
     assert _rows(thr.select(*cols)) == _rows(fj.throttle_frames(spark, sf001).select(*cols))
