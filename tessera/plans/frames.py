@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_date, utc_hour
 from tessera.operators import detections as D
 from tessera.operators import frames as FR
 from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
@@ -155,7 +156,7 @@ def detection_stream_job_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_class_counts(records: DataFrame) -> DataFrame:
     return (
         records.where(F.col("status") == "detection")
-        .groupBy("client_id", F.date_trunc("hour", "ts").alias("hour"), "class_id")
+        .groupBy("client_id", utc_hour("ts").alias("hour"), "class_id")
         .agg(F.count(F.lit(1)).alias("n_detections"), F.avg("confidence").alias("avg_confidence"))
     )
 
@@ -194,7 +195,7 @@ def approx_inference_time_quantiles(spark: SparkSession, data_dir: str, accuracy
     q = F.percentile_approx("infer_ms", [0.5, 0.95, 0.99], accuracy)
     return (
         rows.where(F.col("infer_ms").isNotNull())
-        .groupBy("model_version", F.to_date("infer_start").alias("day"))
+        .groupBy("model_version", utc_date("infer_start").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("model_version", "day", "n",
                 F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))

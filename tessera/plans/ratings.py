@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_month
 from tessera.functions.ranking import hit_contribution
 from tessera.operators import ratings as R
 from tessera.operators import similarity as S
@@ -142,7 +143,7 @@ def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load(spark, data_dir, "ratings").where(F.col("rating").isNotNull()).distinct()
     return (
-        events.groupBy(F.trunc(F.to_date("rated_at"), "month").alias("month"))
+        events.groupBy(utc_month("rated_at").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("n_events"),
             F.count_distinct("user_id").alias("n_users"),

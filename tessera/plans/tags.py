@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_year
 from tessera.operators import questions as Q
 from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
 
@@ -216,7 +217,7 @@ def tag_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    q = _questions(spark, data_dir, ["id", "creation_date"]).withColumn("year", F.year("creation_date"))
+    q = _questions(spark, data_dir, ["id", "creation_date"]).withColumn("year", utc_year("creation_date"))
     tags = _tags(spark, data_dir, q)
     joined = tags.join(q.select("id", "year"), "id")
     per_tag = joined.groupBy("tag", "year").agg(F.count(F.lit(1)).alias("n_questions"))
