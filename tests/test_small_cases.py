@@ -289,3 +289,18 @@ def test_sequential_merges_equal_one_shot(spark, sf0001):
     for p in parts[1:]:
         table = R.merge_latest(table, p)
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, R.current_ratings(raw).collect()))
+
+
+def test_utc_fields_ignore_session_zone(spark):
+    from tessera.functions.time import utc_date, utc_hour, utc_month
+
+    df = spark.createDataFrame([(1_772_409_600_000_000 - 1,)], "us long").select(F.timestamp_micros("us").alias("ts"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+        r = df.select(utc_date("ts").alias("d"), utc_month("ts").alias("m"),
+                      F.unix_micros(utc_hour("ts")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.d == dt.date(2026, 3, 1) and r.m == dt.date(2026, 3, 1)
+    assert r.h == 1_772_409_600_000_000 - 3_600_000_000
