@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 
 import duckdb
 
@@ -14,10 +13,6 @@ TABLES = [
 ]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -52,15 +47,6 @@ def _norm(v, digits: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def normalised(rows, digits: int = 6):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
-
-
 def spark_rows(df, columns):
     return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
 
