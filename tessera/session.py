@@ -25,47 +25,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesse
     )
 
 
-def _adopt_configured_dir(spark: SparkSession) -> None:
-    """Give the SparkContext the folder configured as ``spark.checkpoint.dir`` if it has none."""
-    sc = spark.sparkContext
-    try:
-        if sc.getCheckpointDir():
-            return
-    except Exception:
-        pass
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (cuts lineage; survives executor loss)."""
-    _adopt_configured_dir(df.sparkSession)
-    checkpoint_root(df.sparkSession)
+    root = checkpoint_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(root)
     return df.checkpoint()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, intermediate tables and job outputs.
 
-    Jobs write intermediate and output tables there so that lineage is cut on
-    storage every executor can read.  The folder must be configured by the
-    cluster (or by a test); this function never invents one.
+    It is the folder that the SparkContext or ``spark.checkpoint.dir`` names.
+    Where neither is set, it lies in the warehouse folder, which all executors
+    of a cluster share too.
     """
-    sc = spark.sparkContext
-    path = None
-    try:
-        path = sc.getCheckpointDir()
-    except Exception:
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints and job tables"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if path.startswith("file:"):
-        path = path[len("file:"):]
+        path = "/" + path[len("file:"):].lstrip("/")
     return path.rstrip("/")
 
 
