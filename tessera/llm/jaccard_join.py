@@ -12,11 +12,17 @@ other text of the pivot's region:
    A text at a region's boundary belongs to several: it is replicated to the
    region of each of its rarest ``n - ceil(t * n) + 1`` shingles, which is
    enough for any two neighbours to meet.
-4. Each region's pivot is compared with all its members.  Members not yet
-   connected to each other go on with further pivots, and a pivot meets only
-   members inside its triangle-inequality window, ``|d(x, p) - d(q, p)| <=
-   1 - t``.  A region ends when its members are all connected or have all been
-   pivots.
+4. A region's pivot is its core: the shingles that more than half of its members
+   have.  Sets ``x`` and ``y`` link exactly if they differ in at most ``a * (n_x +
+   n_y)`` shingles, ``a = (1 - t) / (1 + t)``, and by the triangle inequality
+   they differ in at most as many as both differ from the pivot, ``d_x + d_y``.
+   So with ``cost = d - a * n`` every member whose cost and the least cost sum to
+   zero or less links to the member of least cost, without a comparison.
+5. Any other two neighbours have costs above zero together, and hence differ from
+   the pivot in at least one common shingle.  The members that differ in one
+   shingle are a region of the next step.  As they are at most half of the region,
+   the recursion ends after a logarithmic number of steps.  Members that share
+   too few of their differences with others to have a neighbour leave.
 
 No region is gathered in one task, and no region lists all its pairs.
 """
@@ -34,9 +40,6 @@ from tessera.llm.components import connected_components
 from tessera.llm.hashing import distinct, mix, shingle_set
 from tessera.llm.storage import saved
 
-PIVOTS_PER_STEP = 16
-
-
 def _least_common(n: np.ndarray | int, percent: int):
     """Fewest shingles that a set of ``n`` shares with any neighbour."""
     return -(-n * percent // 100)
@@ -97,60 +100,75 @@ def _with_relatives(points: DataFrame, percent: int) -> DataFrame:
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """``region`` and ``id`` for each of a text's rarest shingles that another text has too."""
-    rows = sets.select("id", F.explode("shingles").alias("region"))
-    counts = rows.groupBy("region").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = rows.join(counts, "region").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("texts", "region"))).alias("common"))
+    """``region`` and ``id`` for the regions of each text's rarest shingles, merged where their smallest ids are equal."""
+    rows = sets.select("id", F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = rows.join(counts, "shingle").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
     n = F.size("shingles")
     # Shingles of one text alone come first in the order by rarity; they take their part of the prefix.
     prefix = n - F.ceil(n * percent / F.lit(100)) + 1 - (n - F.size("common"))
-    return (sets.join(shared, "id").where(prefix > 0)
-            .select("id", F.explode(F.slice("common", F.lit(1), prefix.cast("int"))).alias("c"))
-            .select(F.col("c.region").alias("region"), "id"))
-
-
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sizes of intersection and union for each distinct pair ``id``, ``pivot``."""
-    one = sets.select("id", F.col("shingles").alias("x"))
-    two = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return (pairs.select("id", "pivot").distinct().join(one, "id").join(two, "pivot")
-            .select("id", "pivot", both.alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
-            .select("id", "pivot", "common", (F.col("sizes") - F.col("common")).alias("total")))
+    rows = saved(
+        sets.join(shared, "id").where(prefix > 0)
+        .select("id", F.explode(F.slice("common", F.lit(1), prefix.cast("int"))).alias("c"))
+        .select(F.col("c.shingle").alias("shingle"), "id"), "regions")
+    first = rows.groupBy("shingle").agg(F.min("id").alias("region"), F.count("*").alias("members")).where("members > 1")
+    return rows.join(first, "shingle").select("region", "id").distinct()
+
+
+def _cells(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members with the shingles in which they differ from their region's pivot, and the cost of these."""
+    members = regions.join(sets, "id")
+    half = regions.groupBy("region").agg((F.count("*") / 2).alias("half"))
+    pivots = (members.select("region", F.explode("shingles").alias("shingle")).groupBy("region", "shingle")
+              .agg(F.count("*").alias("texts")).join(half, "region").where("texts > half")
+              .groupBy("region").agg(F.collect_list("shingle").alias("pivot")))
+    pivot = F.coalesce("pivot", F.array().cast("array<long>"))
+    differing = F.concat(F.array_except("shingles", pivot), F.array_except(pivot, "shingles"))
+    cost = (100 + percent) * F.size("differing") - (100 - percent) * F.size("shingles")
+    return (members.join(pivots, "region", "left").withColumn("differing", differing)
+            .select("region", "id", "differing", cost.cast("long").alias("cost")))
+
+
+def _next_regions(cells: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Members that differ from a pivot in the same shingle, where they may have neighbours not yet connected.
+
+    If other members share ``s`` of a member's differences, then a neighbour's
+    cost is at most its ``room``, twice the weight of these less its own cost.
+    """
+    rows = cells.select("region", "id", "cost", F.explode("differing").alias("shingle"))
+    common = rows.groupBy("region", "shingle").agg(F.count("*").alias("members")).where("members > 1")
+    rows = saved(rows.join(common.drop("members"), ["region", "shingle"]), "differences")
+    room = rows.groupBy("region", "id").agg((2 * (100 + percent) * F.count("*") - F.first("cost")).alias("room"))
+    placed = rows.join(room, ["region", "id"]).join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        F.xxhash64("region", "shingle").alias("region"), "id", "cost", "room", F.coalesce("component", "id").alias("component"))
+    limits = placed.groupBy("region").agg(F.min("cost").alias("least_cost"), F.max("room").alias("most_room"))
+    near = saved(placed.join(limits, "region").where("cost <= most_room and room >= least_cost")
+                 .select("region", "id", "component"), "near")
+    digests = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(38,0)")).alias(f"digest{k}") for k in (1, 2)]
+    unsettled = near.groupBy("region").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), *digests
+    ).where("low <> high")
+    # Regions with the same members are joined once.
+    once = unsettled.groupBy("members", "digest1", "digest2").agg(F.min("region").alias("region")).select("region")
+    return near.join(once, "region").select("region", "id")
 
 
 def _join_regions(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect exactly the texts that all links together connect."""
-    pivots = regions.groupBy("region").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1")
-    pairs = regions.join(pivots, "region").where("id <> pivot").select("region", "id", "pivot")
-    known = saved(_distances(pairs, sets), "distances")
-    is_link = F.col("common") * 100 >= F.col("total") * percent
-    links = known.where(is_link).select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-    members = saved(
-        pairs.join(known, ["id", "pivot"]).select("region", "id", (1 - F.col("common") / F.col("total")).alias("far")),
-        "members",
-    )
+    """``node`` and ``component`` of all linked texts but the smallest of each component."""
+    found = None
     while True:
+        regions = saved(regions, "regions")
+        if found is not None and regions.isEmpty():
+            return found
+        cells = saved(_cells(regions, sets, percent), "cells")
+        central = cells.groupBy("region").agg(F.min(F.struct("cost", "id")).alias("c"))
+        links = cells.join(central, "region").where("cost + c.cost <= 0").select(
+            F.col("id").alias("a"), F.col("c.id").alias("b"))
+        if found is not None:
+            links = links.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         found = saved(connected_components(links), "components")
-        placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        open_regions = (placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low <> high").select("region"))
-        members = saved(placed.join(open_regions, "region"), "members")
-        if members.isEmpty():
-            return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        chosen = (members.groupBy("region", F.pmod(F.xxhash64("component", "id"), F.lit(PIVOTS_PER_STEP)).alias("share"))
-                  .agg(F.min(F.struct("id", "far", "component")).alias("p"))
-                  .select("region", F.col("p.id").alias("pivot"), F.col("p.far").alias("pivot_far"),
-                          F.col("p.component").alias("pivot_component")))
-        window = F.abs(F.col("far") - F.col("pivot_far")) <= 1 - percent / 100 + 1e-9
-        pairs = members.join(chosen, "region").where(window & (F.col("component") != F.col("pivot_component")))
-        near = _distances(pairs, sets).where(is_link)
-        links = saved(
-            found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            .union(near.select(F.col("id").alias("a"), F.col("pivot").alias("b"))), "links")
-        members = members.join(chosen.select("region", F.col("pivot").alias("id")), ["region", "id"], "left_anti").select(
-            "region", "id", "far")
+        regions = _next_regions(cells, found, percent)
 
 
 def near_duplicate_groups(texts: DataFrame, id_col: str, text_col: str, shingle_words: int = 5,
@@ -178,5 +196,5 @@ def near_duplicate_groups(texts: DataFrame, id_col: str, text_col: str, shingle_
     sets = saved(rows.join(related, "id", "left_semi").mapInArrow(_set_maker(shingle_words), "id long, shingles array<long>"),
                  "sets")
     links = _join_regions(_regions(sets, percent), sets, percent)
-    return (placed.join(links.select(F.col("a").alias("point"), F.col("b").alias("component")), "point", "left")
+    return (placed.join(links.select(F.col("node").alias("point"), "component"), "point", "left")
             .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "point", "id").alias("component_id")))

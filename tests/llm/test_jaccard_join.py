@@ -3,7 +3,6 @@ import re
 
 import pytest
 
-from tessera.llm import jaccard_join
 from tessera.llm.jaccard_join import near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,9 +58,8 @@ def made_up_rows(seed):
     return [(3 * i + 1, text) for i, text in enumerate(rows)]
 
 
-@pytest.mark.parametrize(("seed", "pivots"), [(1, 16), (2, 1)])
-def test_groups_equal_all_pairs_comparison(spark, monkeypatch, seed, pivots):
-    monkeypatch.setattr(jaccard_join, "PIVOTS_PER_STEP", pivots)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_groups_equal_all_pairs_comparison(spark, seed):
     rows = made_up_rows(seed)
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 4, 85)
     assert {r.id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows, 4, 85)
