@@ -2,17 +2,70 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.fertility import apply_quality_rules
 from tessera.llm.jaccard_join import near_duplicate_groups
+from tessera.llm.language import fit_languages, identify_languages
+from tessera.llm.packing import pack_texts
+from tessera.llm.quality_svm import fit_quality, score_quality
+from tessera.llm.storage import saved
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """Path of a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingle sets overlap by 85% or more."""
     groups = near_duplicate_groups(_table(spark, data_dir, "documents"), "doc_id", "text", 4, 85)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out).select("doc_id", F.col("text").cast("binary").alias("text"), F.col(
+        "lang").alias("label")).withColumnRenamed("doc_id", "id"))
+    found = identify_languages(docs, "doc_id", "text", model)
+    return found.select(
+        F.col("id").alias("doc_id"), (F.crc32(F.col("id").cast("string")) % 4 == 2).alias("held_out"),
+        F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("string").alias("label"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labelled = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(labels.where(~held_out), "doc_id")
+    model = fit_quality(saved(labelled.withColumnRenamed("doc_id", "id"), "labelled"))
+    found = score_quality(docs, "doc_id", "text", model)
+    return found.select(
+        F.col("id").alias("doc_id"), (F.crc32(F.col("id").cast("string")) % 5 == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, line and tokeniser measures of every document, and whether it is kept."""
+    found = apply_quality_rules(_table(spark, data_dir, "documents"), "doc_id", "text", _tokenizer("piece_bpe_32k.model"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "chars_per_token", "byte_share", "token_entropy", "script")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents packed into training sequences of 1,024 tokens."""
+    pieces = pack_texts(_table(spark, data_dir, "documents"), "doc_id", "text", _tokenizer("byte_bpe_50k.json"))
+    return pieces.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+        F.col("text_tokens").alias("doc_tokens"), "sequence_id", "offset")
