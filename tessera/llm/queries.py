@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.fertility import apply_quality_rules
 from tessera.llm.jaccard_join import near_duplicate_groups
 from tessera.llm.language import fit_languages, identify_languages
+from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.packing import pack_texts
+from tessera.llm.personal_data import KINDS, PATTERNS, find_personal_data
 from tessera.llm.quality_svm import fit_quality, score_quality
 from tessera.llm.storage import saved
 
@@ -69,3 +71,28 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"),
         F.col("text_tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that recur in unrelated documents."""
+    found = drop_recurring_lines(_table(spark, data_dir, "documents"), "doc_id", "text")
+    return found.select("doc_id", "text", "dropped_lines")
+
+
+def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and places of the personal data in every document."""
+    found = find_personal_data(_table(spark, data_dir, "documents"), "doc_id", "text")
+    names = F.array(*map(F.lit, KINDS))
+    base = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *(number(i).alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)),
+        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
