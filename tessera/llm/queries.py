@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from tessera.llm.fertility import apply_quality_rules
 from tessera.llm.jaccard_join import near_duplicate_groups
 from tessera.llm.language import fit_languages, identify_languages
+from tessera.llm.licences import find_licences
 from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.packing import pack_texts
 from tessera.llm.personal_data import KINDS, PATTERNS, find_personal_data
+from tessera.llm.pieces import decode_texts, encode_texts
 from tessera.llm.quality_svm import fit_quality, score_quality
 from tessera.llm.storage import saved
+from tessera.llm.vector_search import largest_products
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +99,24 @@ def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         *(number(i).alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)),
         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def embeddings_largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one, over 1/256 steps."""
+    rows = _table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    found = largest_products(rows.where(finite).select("vec_id", steps.alias("steps")), "vec_id", "steps", lambda i: i % 50 == 0, 5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence of every document whose text is one, and the licence notices in its lines."""
+    return find_licences(_table(spark, data_dir, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and the text decoded from them."""
+    path = _tokenizer("piece_bpe_32k.model")
+    coded = encode_texts(_table(spark, data_dir, "documents"), "doc_id", "text", path)
+    return decode_texts(coded, path).withColumnRenamed("id", "doc_id")
