@@ -44,11 +44,15 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 ]
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces, without copyright lines, in one spelling."""
-    lower = F.lower(text)
-    lower = F.when(lower.rlike("copyright|©"), F.regexp_replace(
-        lower, r"(?m)^[ \t]*(?:copyright|©|\(c\))[^\n]*(?:[0-9]{4}|©|\(c\))[^\n]*$", " ")).otherwise(lower)
+def _without_copyright(text: Column) -> Column:
+    """Lower-case text without its copyright lines."""
+    named = F.contains(text, F.lit("opyright")) | F.contains(text, F.lit("OPYRIGHT")) | F.contains(text, F.lit("©"))
+    return F.when(named, F.regexp_replace(
+        F.lower(text), r"(?m)^[ \t]*(?:copyright|©|\(c\))[^\n]*(?:[0-9]{4}|©|\(c\))[^\n]*$", " ")).otherwise(F.lower(text))
+
+
+def canonical(lower: Column) -> Column:
+    """Words with single spaces and in one spelling."""
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other} "), F.lit(f" {usual} "))
@@ -65,14 +69,14 @@ def find_licences(texts: DataFrame, id_col: str, text_col: str, known: DataFrame
     if known is None:
         known = texts.sparkSession.createDataFrame(KNOWN, "licence string, text string")
 
-    def digest(text: Column) -> Column:
-        words = canonical(text)
-        return F.when(words != "", F.sha2(words, 256))
+    def digested(units: DataFrame) -> DataFrame:
+        """``text`` replaced by the digest of its words, which are computed once."""
+        words = units.withColumn("lower", _without_copyright(F.col("text"))).withColumn("words", canonical(F.col("lower")))
+        return words.withColumn("digest", F.when(F.col("words") != "", F.sha2("words", 256))).drop("text", "lower", "words")
 
-    digests = known.select(digest(F.col("text")).alias("digest"), "licence").where("digest is not null").groupBy("digest").agg(
-        F.min("licence").alias("licence"))
+    digests = digested(known).where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence"))
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = rows.select("id", F.explode(F.split("text", "\n")).alias("line")).select("id", digest(F.col("line")).alias("digest"))
+    lines = digested(rows.select("id", F.explode(F.split("text", "\n")).alias("text")))
     notices = lines.join(digests, "digest").groupBy("id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
-    return (rows.select("id", digest(F.col("text")).alias("digest")).join(digests, "digest", "left").join(notices, "id", "left")
+    return (digested(rows).join(digests, "digest", "left").join(notices, "id", "left")
             .select("id", "digest", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
