@@ -14,7 +14,7 @@ good part of its documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import saved
@@ -25,20 +25,18 @@ HALF_TOKENS = 8
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
-def _templates(line: Column, min_tokens: int) -> Column:
+def _with_templates(lines: DataFrame, min_tokens: int) -> DataFrame:
     """Hashes of the templates that a line may follow: the whole of it, and each half of a long line."""
-    def keys(tokens: Column) -> Column:
-        count = F.size(tokens)
-        half = (count / 2).cast("int")
-        leaf = [count, F.slice(tokens, 1, LEADING_TOKENS)]
-        whole = F.xxhash64(*leaf, tokens)
-        first = F.xxhash64(*leaf, F.lit(1), F.slice(tokens, F.lit(1), half))
-        second = F.xxhash64(*leaf, F.lit(2), F.slice(tokens, half + 1, count))
-        return (F.when(count < min_tokens, F.array().cast("array<long>"))
-                .when(half >= HALF_TOKENS, F.array(whole, first, second)).otherwise(F.array(whole)))
-
-    tokens = F.split(F.trim(F.regexp_replace(line, VARIABLE, "<*>")), r"\s+")
-    return F.element_at(F.transform(F.array(tokens), keys), 1)
+    line = F.col("line")
+    tokens = F.split(F.when(line.rlike("[0-9]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line), " ")
+    count = F.size("tokens")
+    half = (count / 2).cast("int")
+    leaf = F.xxhash64(count, F.slice("tokens", 1, LEADING_TOKENS))
+    return (lines.withColumn("tokens", tokens).where(count >= min_tokens)
+            .withColumn("first", F.xxhash64(leaf, F.lit(1), F.slice("tokens", F.lit(1), half)))
+            .withColumn("second", F.xxhash64(leaf, F.lit(2), F.slice("tokens", half + 1, count)))
+            .withColumn("whole", F.xxhash64("first", "second"))
+            .withColumn("templates", F.when(half >= HALF_TOKENS, F.array("whole", "first", "second")).otherwise(F.array("whole"))))
 
 
 def drop_recurring_lines(texts: DataFrame, id_col: str, text_col: str, min_families: int = 3, min_share: float = 0.3,
@@ -52,11 +50,9 @@ def drop_recurring_lines(texts: DataFrame, id_col: str, text_col: str, min_famil
     through, except that a column named ``dropped_lines`` is replaced.
     """
     text = F.col(text_col)
-    lines = saved(
-        texts.where(text.isNotNull()).select(
-            F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-        .select("id", "digest", "place", _templates(F.col("line"), min_tokens).alias("templates"))
-        .where(F.size("templates") > 0), "lines")
+    lines = texts.where(text.isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    lines = saved(_with_templates(lines, min_tokens).select("id", "digest", "place", "templates"), "lines")
     documents = lines.groupBy("id", "digest").agg(F.min(F.col("templates")[0]).alias("family"))
     rows = lines.select("id", "digest", F.explode("templates").alias("template")).distinct()
     recurring = saved(
