@@ -130,6 +130,14 @@ def _cells(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("region", "id", "differing", cost.cast("long").alias("cost")))
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Members that may have a neighbour in their region, if such members are not all connected yet."""
+    limits = members.groupBy("region").agg(F.min("cost").alias("least_cost"), F.max("room").alias("most_room"))
+    near = members.join(limits, "region").where("cost <= most_room and room >= least_cost").drop("least_cost", "most_room")
+    parts = near.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return near.join(parts.where("low <> high").select("region"), "region")
+
+
 def _next_regions(cells: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Members that differ from a pivot in the same shingle, where they may have neighbours not yet connected.
 
@@ -139,18 +147,15 @@ def _next_regions(cells: DataFrame, found: DataFrame, percent: int) -> DataFrame
     rows = cells.select("region", "id", "cost", F.explode("differing").alias("shingle"))
     common = rows.groupBy("region", "shingle").agg(F.count("*").alias("members")).where("members > 1")
     rows = saved(rows.join(common.drop("members"), ["region", "shingle"]), "differences")
-    room = rows.groupBy("region", "id").agg((2 * (100 + percent) * F.count("*") - F.first("cost")).alias("room"))
-    placed = rows.join(room, ["region", "id"]).join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        F.xxhash64("region", "shingle").alias("region"), "id", "cost", "room", F.coalesce("component", "id").alias("component"))
-    limits = placed.groupBy("region").agg(F.min("cost").alias("least_cost"), F.max("room").alias("most_room"))
-    near = saved(placed.join(limits, "region").where("cost <= most_room and room >= least_cost")
-                 .select("region", "id", "component"), "near")
+    room = rows.groupBy("region", "id", "cost").agg((2 * (100 + percent) * F.count("*") - F.col("cost")).alias("room"))
+    placed = saved(room.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "region", "id", "cost", "room", F.coalesce("component", "id").alias("component")), "placed")
+    placed = _unsettled(placed)
+    near = saved(_unsettled(rows.select("region", "id", "shingle").join(placed, ["region", "id"]).withColumn(
+        "region", F.xxhash64("region", "shingle")).drop("shingle")), "near")
     digests = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(38,0)")).alias(f"digest{k}") for k in (1, 2)]
-    unsettled = near.groupBy("region").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), *digests
-    ).where("low <> high")
     # Regions with the same members are joined once.
-    once = unsettled.groupBy("members", "digest1", "digest2").agg(F.min("region").alias("region")).select("region")
+    once = near.groupBy("region").agg(F.count("*").alias("members"), *digests).groupBy("members", "digest1", "digest2").agg(F.min("region").alias("region")).select("region")
     return near.join(once, "region").select("region", "id")
 
 

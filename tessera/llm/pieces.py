@@ -8,6 +8,7 @@ before it, and only the rest is computed.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-TEXTS_AT_ONCE = 1000
 
 
 class Vocabulary:
@@ -29,7 +29,8 @@ class Vocabulary:
         ids = range(model.get_piece_size())
         usual = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in usual}
-        self.longest = max(map(len, self.pieces))
+        #: Score and id of each piece, and nothing for strings that only begin one.
+        self.beginnings = {piece[:n]: () for piece in self.pieces for n in range(1, len(piece))} | self.pieces
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_score = min(score for score, _ in self.pieces.values()) - 10
         self.spelled = [b""] * len(ids)
@@ -40,21 +41,26 @@ class Vocabulary:
 
     def encode_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
         """Ids of the pieces with the highest total score for each word; words must be sorted."""
-        pieces, longest = self.pieces, self.longest
+        beginnings, byte_score = self.beginnings, self.byte_score
         # Best score of each prefix, where its last piece starts, and that piece's id (-1: bytes).
-        best, start, last = [0.0], [0], [0]
+        # Open: starts from which the prefix's rest begins a piece.
+        best, start, last, opened = [0.0], [0], [0], [[]]
         before = ""
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del best[shared + 1 :], start[shared + 1 :], last[shared + 1 :]
+            del best[shared + 1 :], start[shared + 1 :], last[shared + 1 :], opened[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                top, at, piece = best[end - 1] + self.byte_score, end - 1, -1
-                for i in range(max(0, end - longest), end):
-                    found = pieces.get(word[i:end])
-                    if found and best[i] + found[0] > top:
-                        top, at, piece = best[i] + found[0], i, found[1]
+                top, at, piece = best[end - 1] + byte_score, end - 1, -1
+                still = []
+                for i in (*opened[end - 1], end - 1):
+                    found = beginnings.get(word[i:end])
+                    if found is not None:
+                        still.append(i)
+                        if found and best[i] + found[0] > top:
+                            top, at, piece = best[i] + found[0], i, found[1]
+                opened.append(still)
                 best.append(top)
                 start.append(at)
                 last.append(piece)
@@ -86,18 +92,16 @@ def encode_texts(texts: DataFrame, id_col: str, text_col: str, path: str) -> Dat
     Other columns are ignored.  ``path`` is the model's place on every executor.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                split = [text.split(" ") if text else [] for text in batch.column(1).to_pylist()]
-                distinct = sorted({word for words in split for word in words})
-                ids = vocabulary(path).encode_sorted(MARK + word for word in distinct)
-                coded = {word: np.array(i, dtype="<i4").tobytes() for word, i in zip(distinct, ids, strict=True)}
-                found = [b"".join([coded[word] for word in words]) for words in split]
-                offsets = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(found), dtype="<i4"))
-                lists = pa.ListArray.from_arrays(pa.array(offsets), values, mask=batch.column(1).is_null())
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "token_ids"])
+        for batch in batches:
+            split = [text.split(" ") if text else [] for text in batch.column(1).to_pylist()]
+            distinct = sorted(set().union(*split))
+            ids = vocabulary(path).encode_sorted(MARK + word for word in distinct)
+            coded = {word: array("i", i).tobytes() for word, i in zip(distinct, ids, strict=True)}
+            found = [b"".join([coded[word] for word in words]) for words in split]
+            offsets = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(found), dtype=np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(offsets), values, mask=batch.column(1).is_null())
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "token_ids"])
 
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>")
