@@ -52,8 +52,8 @@ def clean_tokens(c: Column | str, html: bool = False) -> Column:
 
 def remove_words(tokens: Column | str, words: list[str]) -> Column:
     """Drop tokens found in ``words`` (case-insensitive), keeping order and repeats."""
-    stop = F.array(*[F.lit(w.lower()) for w in sorted(set(words))])
-    return F.filter(_c(tokens), lambda t: ~F.array_contains(stop, F.lower(t)))
+    stop = sorted({w.lower() for w in words})
+    return F.filter(_c(tokens), lambda t: ~F.lower(t).isin(stop))
 
 
 def normalise_tag(c: Column | str) -> Column:

@@ -11,7 +11,6 @@ Conventions shared by every question job:
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,13 +50,6 @@ def tag_counts(tags: DataFrame, questions: DataFrame, above: int = MIN_SCORE) ->
     return tags.join(ids, "id", "left_semi").groupBy("tag").agg(F.count(F.lit(1)).alias("n_questions"))
 
 
-def share_threshold(tags: DataFrame, questions: DataFrame, share: float, above: int = MIN_SCORE) -> int:
-    """A count threshold equal to ``share`` of the well-scored tagged questions (at least 2)."""
-    ids = well_scored(questions.select("id", "score"), above).select("id")
-    n = tags.join(ids, "id", "left_semi").select("id").distinct().count()
-    return max(2, int(math.ceil(share * n)))
-
-
 def frequent_tags(counts: DataFrame, min_count: int = MIN_TAG_COUNT) -> DataFrame:
     """Tags with at least ``min_count`` questions: rank by count and alphabetical label.
 
@@ -87,19 +79,15 @@ def tag_lists(tags: DataFrame) -> DataFrame:
     return tags.groupBy("id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
 
 
-def training_rows(questions: DataFrame, question_tags: DataFrame, min_count: int | None = MIN_TAG_COUNT,
-                  min_share: float | None = None, above: int = MIN_SCORE) -> tuple[DataFrame, DataFrame]:
+def training_rows(questions: DataFrame, question_tags: DataFrame, min_count: int = MIN_TAG_COUNT,
+                  above: int = MIN_SCORE) -> tuple[DataFrame, DataFrame]:
     """(training set, frequent tags) of the tag predictor.
 
     Training set: question_id, title_tokens, body_tokens, tags (frequent ones,
     sorted), label_tag (the first) and label (its place among frequent tags).
-    ``min_share``, when given, sets the threshold to that share of the
-    well-scored tagged questions instead of ``min_count``.
     """
     q = unique_questions(questions, ["id", "score"])
     tags = normalised_tags(question_tags, q)
-    if min_share is not None:
-        min_count = share_threshold(tags, q, min_share, above)
     counts = tag_counts(tags, q, above)
     frequent = frequent_tags(counts, min_count)
     # Copies of a question are identical, so the score filter and the cleaning run

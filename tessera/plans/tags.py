@@ -11,11 +11,10 @@ from tessera.functions.time import utc_year
 from tessera.operators import questions as Q
 from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
 
-# Frequent-tag rule used by the registered jobs: a tag is frequent when at least
-# this share of the well-scored tagged questions carries it.  On the full-size
-# export this is about the predictor's fixed threshold of 800 questions, and
-# unlike a fixed count it still selects tags on smaller extracts.
-FREQUENT_SHARE = 0.07
+# Questions that a frequent tag needs in the jobs below.  It is the same number for
+# every table, so that more questions never make a tag infrequent; pass another
+# ``min_count`` for a stricter selection (operators default to 800).
+MIN_COUNT = 10
 TOP_N = 1000
 BINS = 50
 
@@ -34,11 +33,6 @@ def _counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return Q.tag_counts(tags, q), tags, q
 
 
-def frequent_threshold(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> int:
-    _, tags, q = _counts(spark, data_dir)
-    return Q.share_threshold(tags, q, share)
-
-
 # --- loading ------------------------------------------------------------------------------
 
 def run_questions_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
@@ -82,11 +76,8 @@ def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, data_dir)[0]
 
 
-def frequent_tags(spark: SparkSession, data_dir: str, min_count: int | None = None) -> DataFrame:
-    counts, tags, q = _counts(spark, data_dir)
-    if min_count is None:
-        min_count = Q.share_threshold(tags, q, FREQUENT_SHARE)
-    return Q.frequent_tags(counts, min_count)
+def frequent_tags(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    return Q.frequent_tags(tag_counts(spark, data_dir), min_count)
 
 
 def top_n_tags(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
@@ -109,11 +100,8 @@ def tag_count_histogram(spark: SparkSession, data_dir: str, bins: int = BINS) ->
     if lo is None:
         return axis.select("bin", F.lit(None).cast("double").alias("lower"),
                            F.lit(None).cast("double").alias("upper"), F.lit(0).cast("bigint").alias("n_tags"))
-    w = (hi - lo) / bins
-    bin_of = (
-        F.when(F.lit(w) == 0, F.lit(1))
-        .otherwise(F.least(F.floor((F.col("n_questions") - F.lit(lo)) / F.lit(w if w else 1.0)) + 1, F.lit(bins)))
-    ).cast("int")
+    # Whole numbers only, so that counts at a bin's bound fall on the right side of it.
+    bin_of = F.expr(f"CAST(least((n_questions - {lo}) * {bins} div {max(hi - lo, 1)} + 1, {bins}) AS INT)")
     filled = counts.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n_tags"))
     return (
         axis.join(filled, "bin", "left")
@@ -132,29 +120,23 @@ def question_clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     min_count: int | None = None) -> JobResult:
-    """Report repeated ids, then write one cleaned, labelled row per question."""
+                     min_count: int = MIN_COUNT) -> JobResult:
+    """Write a table of repeated ids, then write one cleaned, labelled row per question."""
     out = out_dir_for(spark, "tag_training_set_job", out_dir)
-    duplicates = duplicate_question_ids(spark, data_dir)
-    dup_rows = duplicates.orderBy("id").limit(1000).collect()
+    duplicates = write_table(duplicate_question_ids(spark, data_dir), os.path.join(out, "repeated_ids"))
     rows, frequent = training_set(spark, data_dir, min_count)
     table = write_table(rows, os.path.join(out, "training"))
     report = {
         "repeated_ids": duplicates.count(),
-        "repeated_id_sample": [r["id"] for r in dup_rows],
         "rows": table.count(),
         "labels": frequent.count(),
     }
     write_report(spark, out, report)
-    return JobResult(table, report, {"frequent": frequent})
+    return JobResult(table, report, {"frequent": frequent, "repeated_ids": duplicates})
 
 
-def training_set(spark: SparkSession, data_dir: str, min_count: int | None = None) -> tuple[DataFrame, DataFrame]:
-    questions = load(spark, data_dir, "questions")
-    tags = load(spark, data_dir, "question_tags")
-    if min_count is None:
-        return Q.training_rows(questions, tags, min_share=FREQUENT_SHARE)
-    return Q.training_rows(questions, tags, min_count=min_count)
+def training_set(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
+    return Q.training_rows(load(spark, data_dir, "questions"), load(spark, data_dir, "question_tags"), min_count)
 
 
 def tag_training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +62,11 @@ def prepare(spark: SparkSession, data_dir: str, topics: bool = True) -> Prepared
     vocab = FE.vocabulary(train, "question_id", FIELDS)
     lists = FE.vocab_lists(vocab)
     tfidf = FE.tfidf_pipeline(lists, FIELDS, output="tfidf")
-    train_v = tfidf.transform(train)
+    train_v = checkpoint(tfidf.transform(train))
     test_v = tfidf.transform(test)
     names = [f"title:{t}" for t in lists["title"][0]] + [f"body:{t}" for t in lists["body"][0]]
     if topics:
-        lda = LDA(k=TOPICS, maxIter=TOPIC_ITERATIONS, seed=SEED, featuresCol="tfidf",
+        lda = LDA(k=TOPICS, maxIter=TOPIC_ITERATIONS, seed=SEED, subsamplingRate=1.0, featuresCol="tfidf",
                   topicDistributionCol="topics").fit(train_v)
         train_v = lda.transform(train_v)
         test_v = lda.transform(test_v)
@@ -266,9 +266,9 @@ def question_topics_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-topic mixture per question; topics fitted on the training split's TF-IDF weights."""
     rows = checkpoint(_all_rows(spark, data_dir))
     lists = FE.vocab_lists(FE.vocabulary(rows, "question_id", FIELDS))
-    weighted = FE.tfidf_pipeline(lists, FIELDS, output="tfidf").transform(rows)
+    weighted = checkpoint(FE.tfidf_pipeline(lists, FIELDS, output="tfidf").transform(rows))
     train, _ = split(weighted)
-    lda = LDA(k=TOPICS, maxIter=TOPIC_ITERATIONS, seed=SEED, featuresCol="tfidf",
+    lda = LDA(k=TOPICS, maxIter=TOPIC_ITERATIONS, seed=SEED, subsamplingRate=1.0, featuresCol="tfidf",
               topicDistributionCol="topics").fit(train)
     return lda.transform(weighted).select("question_id", vector_to_array("topics").alias("topics"))
 
@@ -277,7 +277,8 @@ def question_topics_lda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = question_tag_lists(spark, data_dir).select(F.col("id").alias("question_id"), "tags")
-    cv = CountVectorizer(inputCol="tags", outputCol="tag_tf").fit(lists)
+    terms = [r["tag"] for r in lists.select(F.explode("tags").alias("tag")).distinct().orderBy("tag").collect()]
+    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tags", outputCol="tag_tf")
     counted = cv.transform(lists)
     weighted = IDF(inputCol="tag_tf", outputCol="features").fit(counted).transform(counted)
     return checkpoint(weighted.select("question_id", "features"))

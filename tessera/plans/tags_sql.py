@@ -1,8 +1,7 @@
 """DuckDB statements stating what the tag jobs return, used as test oracles.
 
 They run over views named ``questions`` and ``question_tags``.  The frequent
-threshold is the registered jobs' share rule (7% of the well-scored tagged
-questions, at least 2).
+threshold is the jobs' own, 10 well-scored questions.
 """
 
 from tessera.functions.stopwords import ENGLISH_STOP_WORDS
@@ -26,12 +25,10 @@ BASE = """
              WHERE tag IS NOT NULL AND id IN (SELECT id FROM q)),
     good AS (SELECT * FROM q WHERE score > 5),
     counts AS (SELECT tag, count(*) AS n_questions FROM tags WHERE id IN (SELECT id FROM good) GROUP BY tag),
-    threshold AS (SELECT greatest(2, CAST(ceil(0.07 * count(DISTINCT id)) AS BIGINT)) AS t
-                  FROM tags WHERE id IN (SELECT id FROM good)),
     frequent AS (SELECT tag, n_questions,
                         CAST(row_number() OVER (ORDER BY n_questions DESC, tag) AS INTEGER) AS rank_by_count,
                         CAST(row_number() OVER (ORDER BY tag) - 1 AS INTEGER) AS label
-                 FROM counts WHERE n_questions >= (SELECT t FROM threshold))
+                 FROM counts WHERE n_questions >= 10)
 """
 
 DUPLICATE_QUESTION_IDS = """
@@ -63,10 +60,11 @@ FROM counts QUALIFY rank <= 1000
 
 TAG_COUNT_HISTOGRAM = f"""
 WITH {BASE},
-b AS (SELECT min(n_questions) AS lo, max(n_questions) AS hi, (max(n_questions) - min(n_questions)) / 50.0 AS w
+b AS (SELECT min(n_questions) AS lo, max(n_questions) AS hi, (max(n_questions) - min(n_questions)) / 50.0 AS w,
+             max(n_questions) - min(n_questions) AS span
       FROM counts),
 binned AS (SELECT CASE WHEN b.w = 0 THEN 1
-                       ELSE least(CAST(floor((c.n_questions - b.lo) / b.w) AS INTEGER) + 1, 50) END AS bin
+                       ELSE least(CAST((c.n_questions - b.lo) * 50 // b.span AS INTEGER) + 1, 50) END AS bin
            FROM counts c, b),
 axis AS (SELECT CAST(unnest(range(1, 51)) AS INTEGER) AS bin)
 SELECT axis.bin, b.lo + (axis.bin - 1) * b.w AS lower, b.lo + axis.bin * b.w AS upper,

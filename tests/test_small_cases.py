@@ -304,3 +304,16 @@ def test_utc_fields_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert r.d == dt.date(2026, 3, 1) and r.m == dt.date(2026, 3, 1)
     assert r.h == 1_772_409_600_000_000 - 3_600_000_000
+
+
+def test_more_questions_never_make_a_tag_infrequent(spark):
+    from tessera.operators.questions import training_rows
+
+    questions = [(i, 9, "title", "body") for i in range(200)]
+    tags = spark.createDataFrame([(i, "spark") for i in range(12)] + [(i, "other") for i in range(12, 15)], "id long, tag string")
+
+    def frequent(n):
+        table = spark.createDataFrame(questions[:n], "id long, score int, title string, body string")
+        return [r.tag for r in training_rows(table, tags, 10)[1].collect()]
+
+    assert frequent(15) == frequent(200) == ["spark"]
