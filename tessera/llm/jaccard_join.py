@@ -130,21 +130,38 @@ def _cells(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("region", "id", "differing", cost.cast("long").alias("cost")))
 
 
+def _with_rivals(members: DataFrame) -> DataFrame:
+    """Adds ``rival``, the least cost of another component in the region; regions with one component go."""
+    parts = members.groupBy("region", "component").agg(F.min("cost").alias("cost"))
+    first = parts.groupBy("region").agg(F.min(F.struct("cost", "component")).alias("first"))
+    second = parts.join(first, "region").where("component <> first.component").groupBy("region", "first").agg(
+        F.min("cost").alias("second"))
+    rival = F.when(F.col("component") == F.col("first.component"), F.col("second")).otherwise(F.col("first.cost"))
+    return members.join(second, "region").withColumn("rival", rival).drop("first", "second")
+
+
 def _next_regions(cells: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Members that differ from a pivot in the same shingle, where they may have neighbours not yet connected.
 
-    If other members share ``s`` of a member's differences, then a neighbour's
-    cost is at most its ``room``, twice the weight of these less its own cost.
+    Two members link if the differences that they share weigh at least half of
+    their costs.  So a member shares at least ``needed`` with any neighbour of
+    another component, and as in the first step it is enough to place it in the
+    regions of its rarest ``shared - needed + 1`` differences.
     """
-    rows = cells.select("region", "id", "cost", F.explode("differing").alias("shingle"))
-    common = rows.groupBy("region", "shingle").agg(F.count("*").alias("members")).where("members > 1")
-    rows = saved(rows.join(common.drop("members"), ["region", "shingle"]), "differences")
-    room = rows.groupBy("region", "id").agg((2 * (100 + percent) * F.count("*") - F.first("cost")).alias("room"))
-    placed = rows.join(room, ["region", "id"]).join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        F.xxhash64("region", "shingle").alias("region"), "id", "cost", "room", F.coalesce("component", "id").alias("component"))
-    limits = placed.groupBy("region").agg(F.min("cost").alias("least_cost"), F.max("room").alias("most_room"))
-    near = saved(placed.join(limits, "region").where("cost <= most_room and room >= least_cost")
-                 .select("region", "id", "component"), "near")
+    members = _with_rivals(cells.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "region", "id", "cost", "differing", F.coalesce("component", "id").alias("component")))
+    needed = F.ceil((F.col("cost") + F.col("rival")) / (2 * (100 + percent)))
+    rows = saved(members.withColumn("needed", needed).where(F.col("needed") <= F.size("differing")).select(
+        "region", "id", "component", "needed", F.explode("differing").alias("shingle")), "differences")
+    mixed = rows.groupBy("region", "shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
+    ).where("low <> high").select("region", "shingle", "members")
+    shared = rows.join(mixed, ["region", "shingle"]).groupBy("region", "id", "component", "needed").agg(
+        F.sort_array(F.collect_list(F.struct("members", "shingle"))).alias("shared"))
+    prefix = F.size("shared") - F.col("needed") + 1
+    near = saved(shared.where(prefix > 0).select(
+        "region", "id", "component", F.explode(F.slice("shared", F.lit(1), prefix.cast("int"))).alias("s"),
+    ).select(F.xxhash64("region", "s.shingle").alias("region"), "id", "component"), "near")
     digests = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(38,0)")).alias(f"digest{k}") for k in (1, 2)]
     unsettled = near.groupBy("region").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), *digests
