@@ -7,9 +7,10 @@ rating table is joined with itself on the user: only pairs that share a rater
 are ever formed, and each unordered pair once (``i < j``).  The products are
 summed by a partial aggregate in the same stage as the join, so the shuffle
 carries one row per distinct pair per task rather than one per shared user.
-A user who rated very many movies makes a large join group; adaptive
-execution splits such a skewed partition across tasks.  Norms are a second
-small aggregate joined on the pair's two ids.
+A user who rated very many movies would make a huge join group, so such users
+are split into salts: one side's rows are dealt over them by movie and the
+other side's are copied to each, which forms every pair exactly once.  Norms
+are a second small aggregate joined on the pair's two ids.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Movies of one user that a join group holds on its dealt side.
+MOVIES_PER_SALT = 1000
 
 
 def item_rating_vectors(current: DataFrame) -> DataFrame:
@@ -36,12 +39,17 @@ def item_norms(current: DataFrame) -> DataFrame:
     return current.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
 
 
-def pair_dot_products(current: DataFrame) -> DataFrame:
+def pair_dot_products(current: DataFrame, movies_per_salt: int = MOVIES_PER_SALT) -> DataFrame:
     """Unordered pairs (movie_a < movie_b) sharing a user: dot product and shared-user count."""
-    a = current.select("user_id", F.col("movie_id").alias("movie_a"), F.col("rating").alias("r_a"))
-    b = current.select("user_id", F.col("movie_id").alias("movie_b"), F.col("rating").alias("r_b"))
+    heavy = (current.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / movies_per_salt).alias("salts"))
+             .where("salts > 1"))
+    rows = current.join(heavy, "user_id", "left").withColumn("salts", F.coalesce("salts", F.lit(1)))
+    a = rows.select("user_id", F.col("movie_id").alias("movie_a"), F.col("rating").alias("r_a"),
+                    F.pmod(F.xxhash64("movie_id"), "salts").alias("salt"))
+    b = rows.select("user_id", F.col("movie_id").alias("movie_b"), F.col("rating").alias("r_b"),
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"))
     return (
-        a.join(b, "user_id")
+        a.join(b, ["user_id", "salt"])
         .where(F.col("movie_a") < F.col("movie_b"))
         .groupBy("movie_a", "movie_b")
         .agg(F.sum(F.col("r_a") * F.col("r_b")).alias("dot"), F.count(F.lit(1)).alias("n_common"))

@@ -41,6 +41,14 @@ def test_cosine_similarity(train):
     assert not any(40 in k for k in got)
 
 
+def test_active_user_split_over_salts_keeps_every_pair(spark):
+    rows = [(1, m, 1.0 + m % 5) for m in range(40)] + [(u, m, 3.0) for u in (2, 3) for m in range(u, 12, u)]
+    df = spark.createDataFrame(rows, RSCHEMA)
+    whole, split = (sorted(map(tuple, S.pair_dot_products(df, size).collect())) for size in (10_000, 3))
+    assert len(whole) == 40 * 39 // 2
+    assert split == whole
+
+
 def test_cosine_matches_dense_pairs(spark):
     rnd = random.Random(5)
     rows = {(rnd.randint(1, 12), rnd.randint(1, 9)): rnd.choice([0.5, 1.0, 2.5, 4.0, 5.0]) for _ in range(60)}
