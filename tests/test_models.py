@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.models import IdMap, with_fold
 from tessera.plans import recommender_models as rm
 from tessera.plans import tags_models as tm
 
@@ -17,6 +18,29 @@ def test_als_factors_non_negative(spark, sf001):
     assert {r.entity for r in rows} == {"user", "movie"}
 
 
+def test_als_cross_validation_marks_lowest_error(spark, sf0001):
+    rows = rm.als_cross_validation(spark, sf0001).collect()
+    assert {(r.rank, r.reg) for r in rows} == {(5, 0.1), (5, 0.01), (3, 0.1), (3, 0.01)}
+    assert [r.avg_rmse for r in rows if r.is_best] == [min(r.avg_rmse for r in rows)]
+
+
+def test_als_folds_follow_original_wide_ids(spark, monkeypatch):
+    rows = [(2**40 + u, 2**41 + m, float(1 + (u + m) % 5)) for u in range(8) for m in range(6)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    ids, seen = IdMap(train), []
+
+    def keep_folds(spark, estimator, grid, evaluator, data, folds):
+        seen.append(data)
+        return None, [{"rank": 3, "regParam": 0.1, "avg_metric": 1.0}]
+
+    monkeypatch.setattr(rm, "grid_search", keep_folds)
+    rm.als_grid(spark, train, ids)
+    used = ids.decode(ids.decode(seen[0], "user_id", "user"), "movie_id", "item")
+    expected = with_fold(train, rm.ALS_FOLD_SEED, 3, "user_id", "movie_id")
+    columns = ["user_id", "movie_id", "fold"]
+    assert sorted(map(tuple, used.select(columns).collect())) == sorted(map(tuple, expected.select(columns).collect()))
+
+
 def test_als_unseen_lists(spark, sf001):
     from tessera.plans.ratings import split_current
 
