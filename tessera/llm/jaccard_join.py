@@ -21,8 +21,9 @@ other text of the pivot's region:
 5. Any other two neighbours have costs above zero together, and hence differ from
    the pivot in at least one common shingle.  The members that differ in one
    shingle are a region of the next step.  As they are at most half of the region,
-   the recursion ends after a logarithmic number of steps.  Members that share
-   too few of their differences with others to have a neighbour leave.
+   the recursion ends after a logarithmic number of steps.  The costs say how many
+   differences a member shares at least with any neighbour not yet connected to
+   it, so it only joins the regions of its rarest ones, as in step 3.
 
 No region is gathered in one task, and no region lists all its pairs.
 """
