@@ -28,3 +28,19 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert found.columns == ["doc_id", "text", "place", "dropped_lines"]
     assert {r.doc_id: r.text for r in found.collect()} == kept
     assert drop_recurring_lines(table.limit(0), "doc_id", "text").count() == 0
+
+
+def _words(rng, n):
+    return " ".join("w" + "".join(chr(97 + rng.randrange(26)) for _ in range(4)) for _ in range(n))
+
+
+def _left(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in drop_recurring_lines(table, "doc_id", "text").orderBy("doc_id").collect()]
+
+
+def test_passages_inside_long_lines_go(spark):
+    rng = random.Random(7)
+    passage = f"{_words(rng, 20)}. {_words(rng, 30)}. "
+    sides = [("".join(_words(rng, 12) + ". " for _ in range(i + 1)), "".join(_words(rng, 12) + ". " for _ in range(5 - i))) for i in range(5)]
+    assert _left(spark, [a + passage + b for a, b in sides]) == [a + b for a, b in sides]
