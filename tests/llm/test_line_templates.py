@@ -44,3 +44,16 @@ def test_passages_inside_long_lines_go(spark):
     passage = f"{_words(rng, 20)}. {_words(rng, 30)}. "
     sides = [("".join(_words(rng, 12) + ". " for _ in range(i + 1)), "".join(_words(rng, 12) + ". " for _ in range(5 - i))) for i in range(5)]
     assert _left(spark, [a + passage + b for a, b in sides]) == [a + b for a, b in sides]
+
+
+def test_copies_never_keep_a_recurring_line(spark):
+    rng = random.Random(8)
+    notice = _words(rng, 12)
+    own = ["\n".join(_words(rng, 12) for _ in range(6)) for _ in range(6)]
+    edited = []
+    for _ in range(60):
+        lines = own[0].split("\n")
+        lines[rng.randrange(6)] = _words(rng, 12)
+        edited.append("\n".join(lines))
+    texts = own + edited
+    assert _left(spark, [f"{text}\n{notice}" for text in texts]) == texts
