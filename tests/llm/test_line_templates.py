@@ -57,3 +57,11 @@ def test_copies_never_keep_a_recurring_line(spark):
         edited.append("\n".join(lines))
     texts = own + edited
     assert _left(spark, [f"{text}\n{notice}" for text in texts]) == texts
+
+
+def test_a_recurring_line_goes_whatever_its_hash(spark):
+    rng = random.Random(9)
+    for _ in range(6):
+        notice = _words(rng, 12)
+        own = [_words(rng, 12) for _ in range(4)]
+        assert _left(spark, [f"{text}\n{notice}" for text in own]) == own
