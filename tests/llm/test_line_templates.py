@@ -65,3 +65,10 @@ def test_a_recurring_line_goes_whatever_its_hash(spark):
         notice = _words(rng, 12)
         own = [_words(rng, 12) for _ in range(4)]
         assert _left(spark, [f"{text}\n{notice}" for text in own]) == own
+
+
+def test_short_lines_and_lines_without_spaces_go(spark):
+    rng = random.Random(10)
+    own = ["\n".join(_words(rng, 12) for _ in range(3)) for _ in range(12)]
+    assert _left(spark, [f"All rights reserved.\n{text}\n版权所有未经许可不得转载本网站内容" for text in own]) == own
+    assert _left(spark, [f"Thank you.\n{text}" for text in own[:4]]) == [f"Thank you.\n{text}" for text in own[:4]]
