@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.fertility import apply_quality_rules
+from tessera.llm.grid_join import near_vector_groups
 from tessera.llm.jaccard_join import near_duplicate_groups
 from tessera.llm.language import fit_languages, identify_languages
 from tessera.llm.licences import find_licences
@@ -110,6 +111,13 @@ def embeddings_largest_products(spark: SparkSession, data_dir: str) -> DataFrame
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, group and survival of every embedding whose cosine to others of its label is 0.93 or more."""
+    found = near_vector_groups(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label", 0.93)
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence of every document whose text is one, and the licence notices in its lines."""
     return find_licences(_table(spark, data_dir, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
