@@ -171,6 +171,25 @@ def user_item_predictions(rows: DataFrame) -> DataFrame:
     )
 
 
+def recommend_from_neighbors(current: DataFrame, neighbors: DataFrame, k: int = 100) -> DataFrame:
+    """Each user's ``k`` unrated movies with the highest rating predicted from rated neighbours.
+
+    Neighbour lists are turned round: every rating votes for the movies that list
+    the rated one as a neighbour, so only movies with a rated neighbour are formed.
+    The user's own ratings go into the same aggregation and strike out what is
+    already rated, which saves a join.
+    """
+    listed = neighbors.select(F.col("neighbor_id").alias("rated_id"), "movie_id", "similarity")
+    votes = current.select("user_id", F.col("movie_id").alias("rated_id"), "rating").join(listed, "rated_id").select(
+        "user_id", "movie_id", "similarity", (F.col("similarity") * F.col("rating")).alias("weighted"), F.lit(False).alias("rated"))
+    own = current.select("user_id", "movie_id", F.lit(0.0).alias("similarity"), F.lit(0.0).alias("weighted"), F.lit(True).alias("rated"))
+    scored = votes.unionByName(own).groupBy("user_id", "movie_id").agg(
+        F.bool_or("rated").alias("rated"), F.try_divide(F.sum("weighted"), F.sum("similarity")).alias("prediction"))
+    best = Window.partitionBy("user_id").orderBy(F.round("prediction", 9).desc(), "movie_id")
+    return scored.where("NOT rated AND prediction IS NOT NULL").withColumn("rank", F.row_number().over(best)).where(
+        F.col("rank") <= k).select("user_id", "rank", "movie_id", "prediction")
+
+
 def item_grain_predictions(rows: DataFrame) -> DataFrame:
     """Pooled per-movie prediction over all its test raters.
 

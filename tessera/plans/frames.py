@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_date, utc_hour
 from tessera.operators import detections as D
 from tessera.operators import frames as FR
+from tessera.operators.objects import frame_objects
+from tessera.operators.sessions import session_report
 from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
 
 FRAME_WIDTH = 640
@@ -165,6 +167,30 @@ def class_counts_per_client_hour(spark: SparkSession, data_dir: str) -> DataFram
     return hourly_class_counts(detection_stream_job_batch(spark, data_dir))
 
 
+def run_frame_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
+    """Write the distinct objects of every frame, and the frames whose tensor can't be read with the reason."""
+    out = out_dir_for(spark, "frame_objects_job", out_dir)
+    objects, unusable = frame_objects(load(spark, data_dir, "class_score_outputs"))
+    quarantine = write_table(unusable, os.path.join(out, "quarantine"))
+    found = D.with_class_info(objects, load(spark, data_dir, "detection_classes")).select(
+        "frame_id", "anchor", *D.BOX, "confidence", "class_id", "class_name", "link")
+    table = write_table(found, os.path.join(out, "objects"))
+    report = {"objects": table.count(), "unusable": {r["reason"]: r["count"] for r in quarantine.groupBy("reason").count().collect()}}
+    write_report(spark, out, report)
+    return JobResult(table, report, {"quarantine": quarantine})
+
+
+def frame_objects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_frame_objects(spark, data_dir).table
+
+
+# --- sessions ---------------------------------------------------------------------------------
+
+def client_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming sessions of every client, with frame rate, answers and time to the first reply."""
+    return session_report(load(spark, data_dir, "camera_frames"), load(spark, data_dir, "detector_outputs"))
+
+
 # --- latency ----------------------------------------------------------------------------------
 
 def frame_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,14 @@ s AS (SELECT client_id, count(*) AS n_frames,
 SELECT s.client_id, raw.n_rows, s.n_frames, s.n_late, s.n_not_jpeg, med.median_gap_ms, dev.device
 FROM s JOIN raw USING (client_id) LEFT JOIN med USING (client_id) LEFT JOIN dev USING (client_id)
 """
+
+CLIENT_SESSION_REPORT = """
+WITH f AS (SELECT DISTINCT frame_id, client_id, ts, coalesce(substr(hex(content), 1, 4) = 'FFD8', false) AS jpeg FROM camera_frames),
+r AS (SELECT frame_id, min(reply_sent_at) AS reply FROM detector_outputs WHERE reply_sent_at IS NOT NULL GROUP BY frame_id),
+gaps AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY client_id ORDER BY ts) <= INTERVAL 30 SECOND, false) AS goes_on FROM f),
+numbered AS (SELECT *, sum((NOT goes_on)::INT) OVER (PARTITION BY client_id ORDER BY ts) AS session FROM gaps)
+SELECT client_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_frames, count(*) FILTER (jpeg) AS n_jpeg,
+       CASE WHEN max(ts) > min(ts) THEN (count(*) - 1) / (epoch_us(max(ts)) - epoch_us(min(ts))) * 1e6 END AS frames_per_second,
+       count(reply) AS n_answered, (epoch_us(min(reply)) - epoch_us(min(ts))) / 1000.0 AS first_reply_ms
+FROM numbered LEFT JOIN r USING (frame_id) GROUP BY client_id, session
+"""

@@ -206,6 +206,13 @@ def knn_prediction_item_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.item_grain_predictions(knn_rows(spark, data_dir))
 
 
+def item_neighbor_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 unrated movies per user, predicted from the similar movies that the user has rated."""
+    cur = write_table(current(spark, data_dir).select("user_id", "movie_id", "rating"),
+                      os.path.join(out_dir_for(spark, "item_neighbor_recommendations_job", None), "current"))
+    return S.recommend_from_neighbors(cur, S.top_k_neighbors(S.cosine_similarity(cur), NEIGHBORS))
+
+
 # --- ranking evaluation ------------------------------------------------------------------
 
 def user_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:

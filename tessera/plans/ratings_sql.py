@@ -202,3 +202,17 @@ SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, co
        count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
 FROM ev GROUP BY 1
 """
+
+ITEM_NEIGHBOR_RECOMMENDATIONS = f"""
+WITH cur AS ({CURRENT_RATINGS}), {_SIMILARITY.format(src='cur')},
+nbr AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbor_id) AS place FROM sim)
+    WHERE place <= 5),
+predicted AS (
+    SELECT c.user_id, n.movie_id, sum(n.similarity * c.rating) / sum(n.similarity) AS prediction
+    FROM cur c JOIN nbr n ON n.neighbor_id = c.movie_id
+    WHERE NOT EXISTS (SELECT 1 FROM cur o WHERE o.user_id = c.user_id AND o.movie_id = n.movie_id)
+    GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id) AS rank FROM predicted)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, prediction FROM ranked WHERE rank <= 100
+"""

@@ -58,6 +58,19 @@ DETECTOR_OUTPUTS = T.StructType([
     T.StructField("tensor", T.ArrayType(T.FloatType())),
 ])
 
+FRAME_IMAGES = T.StructType([
+    T.StructField("frame_id", T.LongType()),
+    T.StructField("client_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+CLASS_SCORE_OUTPUTS = T.StructType([
+    T.StructField("frame_id", T.LongType()),
+    T.StructField("shape", T.ArrayType(T.IntegerType())),
+    T.StructField("tensor", T.ArrayType(T.FloatType())),
+])
+
 DETECTION_CLASSES = T.StructType([
     T.StructField("class_id", T.LongType()),
     T.StructField("class_name", T.StringType()),
@@ -71,6 +84,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "question_tags": QUESTION_TAGS,
     "camera_frames": CAMERA_FRAMES,
     "detector_outputs": DETECTOR_OUTPUTS,
+    "frame_images": FRAME_IMAGES,
+    "class_score_outputs": CLASS_SCORE_OUTPUTS,
     "detection_classes": DETECTION_CLASSES,
 }
 

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "ratings", "movies", "questions", "question_tags",
-    "camera_frames", "detector_outputs", "detection_classes",
+    "camera_frames", "detector_outputs", "detection_classes", "class_score_outputs", "frame_images",
 ]
 
 

@@ -32,6 +32,7 @@ CASES = [
     (rj.item_knn_recommender_job, ratings_sql.ITEM_KNN_RECOMMENDER_JOB),
     (rj.knn_rating_error, ratings_sql.KNN_RATING_ERROR),
     (rj.knn_prediction_item_grain, ratings_sql.KNN_PREDICTION_ITEM_GRAIN),
+    (rj.item_neighbor_recommendations_job, ratings_sql.ITEM_NEIGHBOR_RECOMMENDATIONS),
     (rj.user_movie_lists, ratings_sql.USER_MOVIE_LISTS),
     (rj.popularity_ranking_precision, ratings_sql.POPULARITY_RANKING_PRECISION),
     (tj.questions_load_dedup, tags_sql.QUESTIONS_LOAD_DEDUP),
@@ -60,6 +61,7 @@ CASES = [
     (fj.detections_with_class_info, frames_sql.DETECTIONS_WITH_CLASS_INFO),
     (fj.frame_latency, frames_sql.FRAME_LATENCY),
     (fj.client_first_round_trip, frames_sql.CLIENT_FIRST_ROUND_TRIP),
+    (fj.client_session_report, frames_sql.CLIENT_SESSION_REPORT),
     (fj.detection_stream_job_batch, frames_sql.DETECTION_STREAM_JOB),
     (fj.class_counts_per_client_hour, frames_sql.CLASS_COUNTS_PER_CLIENT_HOUR),
 ]
