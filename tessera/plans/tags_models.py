@@ -4,14 +4,25 @@ Every feature is fitted on the training questions only (vocabularies, IDF
 and topics), the split goes by question id so a question never straddles
 train and test, and the three classifiers are applied one after another to
 the same test DataFrame, so no join is needed to line their predictions up.
+Where no tag is frequent there is nothing to learn, and every job returns an
+empty table.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
+from functools import reduce
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
@@ -24,8 +35,9 @@ from tessera.functions.vote import majority_vote
 from tessera.operators import features as FE
 from tessera.operators.metrics import metric_rows
 from tessera.operators.models import grid_search, nominal, pick_best, with_fold
-from tessera.plans.common import JobResult, out_dir_for, write_report, write_table
-from tessera.plans.tags import question_tag_lists, training_set
+from tessera.operators.questions import question_tokens, unique_questions
+from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
+from tessera.plans.tags import MIN_COUNT, question_tag_lists, training_set
 from tessera.session import checkpoint
 
 SPLIT_SEED = 42
@@ -50,38 +62,44 @@ class Prepared:
     test: DataFrame
     labels: list[str]
     feature_names: list[str]
+    features: PipelineModel
 
 
-def prepare(spark: SparkSession, data_dir: str, topics: bool = True) -> Prepared:
-    """Training rows split by id; features fitted on train and applied to both halves."""
-    rows, frequent = training_set(spark, data_dir)
+def labelled_rows(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> tuple[DataFrame, list[str]]:
+    """Training questions with a nominal label, and the frequent tags in label order."""
+    rows, frequent = training_set(spark, data_dir, min_count)
     labels = [r["tag"] for r in frequent.orderBy("label").select("tag").collect()]
-    rows = rows.select("question_id", "title_tokens", "body_tokens", "label_tag", nominal("label", len(labels)))
-    train, test = split(rows)
-    train = checkpoint(train)
-    vocab = FE.vocabulary(train, "question_id", FIELDS)
-    lists = FE.vocab_lists(vocab)
-    tfidf = FE.tfidf_pipeline(lists, FIELDS, output="tfidf")
-    train_v = checkpoint(tfidf.transform(train))
-    test_v = tfidf.transform(test)
-    names = [f"title:{t}" for t in lists["title"][0]] + [f"body:{t}" for t in lists["body"][0]]
+    return rows.select("question_id", "title_tokens", "body_tokens", "label_tag", nominal("label", len(labels))), labels
+
+
+def fit_features(train: DataFrame, topics: bool = True) -> tuple[PipelineModel, list[str]]:
+    """TF-IDF over the vocabularies of ``train`` and its latent topics, as one pipeline, with the features' names."""
+    lists = FE.vocab_lists(FE.vocabulary(train, "question_id", FIELDS))
+    stages = [FE.tfidf_pipeline(lists, FIELDS, output="tfidf")]
+    names = [f"{field}:{term}" for field in FIELDS for term in lists.get(field, ([], []))[0]]
+    inputs = ["tfidf"]
     if topics:
-        lda = LDA(k=TOPICS, maxIter=TOPIC_ITERATIONS, seed=SEED, subsamplingRate=1.0, featuresCol="tfidf",
-                  topicDistributionCol="topics").fit(train_v)
-        train_v = lda.transform(train_v)
-        test_v = lda.transform(test_v)
+        stages.append(LDA(k=TOPICS, maxIter=TOPIC_ITERATIONS, seed=SEED, subsamplingRate=1.0, featuresCol="tfidf",
+                          topicDistributionCol="topics").fit(checkpoint(stages[0].transform(train))))
         names += [f"topic:{i}" for i in range(TOPICS)]
-        inputs = ["tfidf", "topics"]
-    else:
-        inputs = ["tfidf"]
-    assemble = VectorAssembler(inputCols=inputs, outputCol="features")
+        inputs.append("topics")
+    return PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="features")]), names
+
+
+def prepare(spark: SparkSession, data_dir: str, topics: bool = True) -> Prepared | None:
+    """Training rows split by id; features fitted on train and applied to both halves.
+
+    None where no tag is frequent.
+    """
+    rows, labels = labelled_rows(spark, data_dir)
+    if not labels:
+        return None
+    train, test = split(rows)
+    train = checkpoint(train)
+    features, names = fit_features(train, topics)
     keep = ["question_id", "label_tag", "label", "features"]
     return Prepared(
-        checkpoint(assemble.transform(train_v).select(*keep)),
-        assemble.transform(test_v).select(*keep),
-        labels,
-        names,
-    )
+        checkpoint(features.transform(train).select(*keep)), features.transform(test).select(*keep), labels, names, features)
 
 
 def tag_of(labels: list[str], col: str) -> F.Column:
@@ -91,6 +109,10 @@ def tag_of(labels: list[str], col: str) -> F.Column:
 
 # --- forest -------------------------------------------------------------------------------------
 
+FOREST_CV = "num_trees int, max_depth int, avg_f1 double, is_best boolean"
+IMPORTANCES = "feature int, feature_name string, importance double"
+
+
 def forest_grid(spark: SparkSession, p: Prepared) -> tuple[DataFrame, dict]:
     data = checkpoint(with_fold(p.train, FOLD_SEED, 3, "question_id"))
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=SEED)
@@ -98,9 +120,7 @@ def forest_grid(spark: SparkSession, p: Prepared) -> tuple[DataFrame, dict]:
     _, settings = grid_search(spark, rf, FOREST_GRID, evaluator, data, folds=3)
     best = pick_best(settings, larger_is_better=True, tie_order=[("numTrees", True), ("maxDepth", True)])
     table = spark.createDataFrame(
-        [(int(s["numTrees"]), int(s["maxDepth"]), s["avg_metric"], s is best) for s in settings],
-        "num_trees int, max_depth int, avg_f1 double, is_best boolean",
-    )
+        [(int(s["numTrees"]), int(s["maxDepth"]), s["avg_metric"], s is best) for s in settings], FOREST_CV)
     return table, best
 
 
@@ -112,20 +132,29 @@ def best_forest(spark: SparkSession, p: Prepared):
 
 
 def tag_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forest_grid(spark, prepare(spark, data_dir))[0]
+    """Weighted F1 of every forest setting, by three-fold cross-validation."""
+    p = prepare(spark, data_dir)
+    return forest_grid(spark, p)[0] if p else spark.createDataFrame([], FOREST_CV)
 
 
 def tag_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero feature importances of the best cross-validated forest."""
     p = prepare(spark, data_dir)
+    if p is None:
+        return spark.createDataFrame([], IMPORTANCES)
     model, _ = best_forest(spark, p)
     imp = model.featureImportances
     rows = [(int(i), p.feature_names[int(i)], float(v)) for i, v in zip(imp.indices, imp.values) if v != 0]
-    return spark.createDataFrame(rows, "feature int, feature_name string, importance double")
+    return spark.createDataFrame(rows, IMPORTANCES)
 
 
 # --- network and logistic -------------------------------------------------------------------------
 
+CLASSIFIED = "question_id long, label_tag string, predicted_tag string, probability array<double>"
+COEFFICIENTS = "label_tag string, feature int, feature_name string, coefficient double"
+AUC = "positive_tag string, n_test bigint, n_positive bigint, auc double"
+
+
 def mlp(p: Prepared) -> MultilayerPerceptronClassifier:
     n_features = p.train.select("features").first()["features"].size
     return MultilayerPerceptronClassifier(
@@ -148,18 +177,22 @@ def _classified(p: Prepared, model) -> DataFrame:
 
 
 def tag_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag of every test question by a network with hidden layers of 128 and 64."""
     p = prepare(spark, data_dir)
-    return _classified(p, mlp(p).fit(p.train))
+    return _classified(p, mlp(p).fit(p.train)) if p else spark.createDataFrame([], CLASSIFIED)
 
 
 def tag_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag of every test question by ridge-penalised logistic regression."""
     p = prepare(spark, data_dir)
-    return _classified(p, logistic().fit(p.train))
+    return _classified(p, logistic().fit(p.train)) if p else spark.createDataFrame([], CLASSIFIED)
 
 
 def tag_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient of every (label, feature) and one intercept row per label (feature -1)."""
     p = prepare(spark, data_dir)
+    if p is None:
+        return spark.createDataFrame([], COEFFICIENTS)
     model = logistic().fit(p.train)
     matrix = model.coefficientMatrix.toArray()
     intercepts = model.interceptVector.toArray()
@@ -170,12 +203,14 @@ def tag_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((tag, -1, "(intercept)", float(intercepts[r])))
         for j, v in enumerate(matrix[r]):
             rows.append((tag, j, p.feature_names[j], float(v)))
-    return spark.createDataFrame(rows, "label_tag string, feature int, feature_name string, coefficient double")
+    return spark.createDataFrame(rows, COEFFICIENTS)
 
 
 def tag_logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest logistic classifier for the commonest train tag, scored by exact ROC area."""
     p = prepare(spark, data_dir, topics=False)
+    if p is None:
+        return spark.createDataFrame([], AUC)
     top = p.train.groupBy("label", "label_tag").count().orderBy(F.desc("count"), "label").first()
     positive = F.when(F.col("label") == top["label"], 1.0).otherwise(0.0).alias("is_top")
     train = p.train.select("features", positive)
@@ -187,15 +222,19 @@ def tag_logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
                                         metricName="areaUnderROC", numBins=0).evaluate(scored)
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.sum("is_top").alias("pos")).first()
     return spark.createDataFrame(
-        [(top["label_tag"], int(counts["n"]), int(counts["pos"] or 0), float(auc))],
-        "positive_tag string, n_test bigint, n_positive bigint, auc double",
-    )
+        [(top["label_tag"], int(counts["n"]), int(counts["pos"] or 0), float(auc))], AUC)
 
 
 # --- baseline and ensemble -------------------------------------------------------------------------
 
-def commonest_label(train: DataFrame) -> int:
-    return int(train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"])
+PREDICTIONS = "question_id long, label_tag string, forest_tag string, network_tag string, logistic_tag string, predicted_tag string"
+MODELS = ["forest", "network", "logistic", "vote"]
+
+
+def commonest_label(train: DataFrame) -> int | None:
+    """The label of most rows, ties to the lower one; None without rows."""
+    top = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    return int(top["label"]) if top else None
 
 
 def tag_majority_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,23 +242,26 @@ def tag_majority_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFra
     rows, _ = training_set(spark, data_dir)
     train, test = split(rows.select("question_id", "label_tag", "label"))
     top = commonest_label(train)
-    scored = test.select("label", "label_tag", F.lit(top).alias("prediction"))
-    return metric_rows(scored, "label", "prediction", class_name="label_tag")
+    scored = test.select("label", "label_tag", F.lit(top).cast("int").alias("prediction"))
+    return metric_rows(scored, "label", "prediction", class_name="label_tag").where("value IS NOT NULL")
+
+
+def classify(scored: DataFrame, forest, network, logit) -> DataFrame:
+    """Add each model's label, then the label of their vote."""
+    for name, model in [("forest", forest), ("network", network), ("logistic", logit)]:
+        scored = model.transform(scored).withColumnRenamed("prediction", f"{name}_label").drop("rawPrediction", "probability")
+    return scored.withColumn("vote_label", majority_vote("forest_label", "network_label", "logistic_label"))
 
 
 def run_tag_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
     """Train the three classifiers, vote, write predictions and report every model's metrics."""
     out = out_dir_for(spark, "tag_ensemble_job", out_dir)
     p = prepare(spark, data_dir)
+    if p is None:
+        metrics = spark.createDataFrame([], "model string, metric string, value double")
+        return JobResult(spark.createDataFrame([], PREDICTIONS), {}, {"metrics": metrics})
     forest, grid = best_forest(spark, p)
-    network = mlp(p).fit(p.train)
-    logit = logistic().fit(p.train)
-    scored = p.test
-    for name, model in [("forest", forest), ("network", network), ("logistic", logit)]:
-        scored = model.transform(scored).withColumnRenamed("prediction", f"{name}_label").drop(
-            "rawPrediction", "probability"
-        )
-    scored = scored.withColumn("vote_label", majority_vote("forest_label", "network_label", "logistic_label"))
+    scored = classify(p.test, forest, mlp(p).fit(p.train), logistic().fit(p.train))
     preds = scored.select(
         "question_id", "label_tag",
         tag_of(p.labels, "forest_label").alias("forest_tag"),
@@ -230,15 +272,17 @@ def run_tag_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     table = write_table(preds, os.path.join(out, "predictions"))
     report = {"grid": [r.asDict() for r in grid.collect()], "labels": p.labels}
-    for name in ["forest", "network", "logistic", "vote"]:
-        rows = metric_rows(table, "label", f"{name}_label", class_name="label_tag").collect()
-        report[name] = {r["metric"]: r["value"] for r in rows}
+    measured = [metric_rows(table, "label", f"{name}_label", class_name="label_tag").select(F.lit(name).alias("model"), "metric", "value")
+                for name in MODELS]
+    metrics = write_table(reduce(DataFrame.unionByName, measured).where("value IS NOT NULL"), os.path.join(out, "metrics"))
+    for r in metrics.collect():
+        report.setdefault(r["model"], {})[r["metric"]] = r["value"]
     baseline = commonest_label(p.train)
     report["baseline_accuracy"] = table.agg(F.avg((F.col("label") == baseline).cast("double"))).first()[0]
     write_report(spark, out, report)
     return JobResult(
         table.select("question_id", "label_tag", "forest_tag", "network_tag", "logistic_tag", "predicted_tag"),
-        report,
+        report, {"metrics": metrics},
     )
 
 
@@ -246,6 +290,53 @@ def tag_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tag_ensemble(spark, data_dir).table
 
 
+def tag_ensemble_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, weighted precision, recall and F1, and recall per tag, of each classifier and of their vote."""
+    return run_tag_ensemble(spark, data_dir).outputs["metrics"]
+
+
+# --- suggestions for untagged questions ------------------------------------------------------------
+
+def fit_tagger(spark: SparkSession, data_dir: str, folder: str, min_count: int = MIN_COUNT) -> list[str]:
+    """Fit features and classifiers on all training questions and save them; returns the tags in label order.
+
+    Without frequent tags nothing is saved.
+    """
+    rows, labels = labelled_rows(spark, data_dir, min_count)
+    if not labels:
+        return labels
+    rows = checkpoint(rows)
+    features, names = fit_features(rows)
+    train = checkpoint(features.transform(rows).select("question_id", "label_tag", "label", "features"))
+    p = Prepared(train, train, labels, names, features)
+    forest, _ = best_forest(spark, p)
+    for name, model in [("features", features), ("forest", forest), ("network", mlp(p).fit(train)), ("logistic", logistic().fit(train))]:
+        model.write().save(os.path.join(folder, name))
+    return labels
+
+
+def suggest_tags(questions: DataFrame, folder: str, labels: list[str]) -> DataFrame:
+    """Apply a saved tagger to questions with ``title_tokens`` and ``body_tokens``: one tag each and how many models chose it."""
+    models = (RandomForestClassificationModel, MultilayerPerceptronClassificationModel, LogisticRegressionModel)
+    loaded = [kind.load(os.path.join(folder, name)) for kind, name in zip(models, MODELS[:3], strict=True)]
+    features = PipelineModel.load(os.path.join(folder, "features"))
+    scored = classify(features.transform(questions).select("question_id", "features"), *loaded)
+    votes = sum((F.col(f"{name}_label") == F.col("vote_label")).cast("int") for name in MODELS[:3])
+    return scored.select("question_id", tag_of(labels, "vote_label").alias("predicted_tag"), votes.alias("votes"))
+
+
+def tag_suggestion_job(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """One frequent tag for every question that the tagger did not learn from."""
+    out = out_dir_for(spark, "tag_suggestion_job", None)
+    labels = fit_tagger(spark, data_dir, os.path.join(out, "models"), min_count)
+    if not labels:
+        return spark.createDataFrame([], "question_id long, predicted_tag string, votes int")
+    known = training_set(spark, data_dir, min_count)[0].select(F.col("question_id").alias("id"))
+    others = unique_questions(question_tokens(load(spark, data_dir, "questions").join(known, "id", "left_anti")))
+    return write_table(suggest_tags(others.withColumnRenamed("id", "question_id"), os.path.join(out, "models"), labels),
+                       os.path.join(out, "suggestions"))
+
+
 # --- vocabulary, weights and topics over the whole training set ------------------------------------
 
 def _all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +356,8 @@ def question_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_topics_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-topic mixture per question; topics fitted on the training split's TF-IDF weights."""
     rows = checkpoint(_all_rows(spark, data_dir))
+    if rows.isEmpty():
+        return spark.createDataFrame([], "question_id long, topics array<double>")
     lists = FE.vocab_lists(FE.vocabulary(rows, "question_id", FIELDS))
     weighted = checkpoint(FE.tfidf_pipeline(lists, FIELDS, output="tfidf").transform(rows))
     train, _ = split(weighted)

@@ -142,11 +142,12 @@ pr AS (SELECT *, CASE WHEN n_pred > 0 THEN tp / n_pred ELSE 0.0 END AS p,
               CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS r FROM per),
 f AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END AS f1 FROM pr),
 n AS (SELECT sum(support) AS n FROM f)
-SELECT 'accuracy' AS metric, sum(tp) / (SELECT n FROM n) AS value FROM f
+SELECT * FROM (SELECT 'accuracy' AS metric, sum(tp) / (SELECT n FROM n) AS value FROM f
 UNION ALL SELECT 'weighted_precision', sum(p * support) / (SELECT n FROM n) FROM f
 UNION ALL SELECT 'weighted_recall', sum(r * support) / (SELECT n FROM n) FROM f
 UNION ALL SELECT 'weighted_f1', sum(f1 * support) / (SELECT n FROM n) FROM f
-UNION ALL SELECT 'recall:' || (SELECT any_value(label_tag) FROM t WHERE t.label = f.c), r FROM f WHERE support > 0
+UNION ALL SELECT 'recall:' || (SELECT any_value(label_tag) FROM t WHERE t.label = f.c), r FROM f WHERE support > 0)
+WHERE value IS NOT NULL
 """
 
 _TRAINING_ROWS = TAG_TRAINING_SET_JOB.replace("WITH ", "", 1)

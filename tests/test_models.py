@@ -1,13 +1,17 @@
 """Invariants of the model jobs (values are learned, so laws are checked, not numbers)."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.factor_lists import ranked_lists
 from tessera.operators.models import IdMap, with_fold
 from tessera.plans import recommender_models as rm
 from tessera.plans import tags_models as tm
+from tessera.plans.ratings import split_current
+from tessera.sources.tables import MOVIES, RATINGS
 
 
 def test_als_factors_non_negative(spark, sf001):
@@ -42,8 +46,6 @@ def test_als_folds_follow_original_wide_ids(spark, monkeypatch):
 
 
 def test_als_unseen_lists(spark, sf001):
-    from tessera.plans.ratings import split_current
-
     recs = rm.als_recommend_unseen(spark, sf001)
     train, _ = split_current(spark, sf001)
     assert recs.join(train, ["user_id", "movie_id"]).count() == 0
@@ -90,9 +92,57 @@ def test_wide_ids_are_mapped_and_restored(spark, sf0001):
     idx = ids.users.agg(F.min("idx"), F.max("idx"), F.count_distinct("idx"), F.count(F.lit(1))).first()
     assert idx[0] == 0 and idx[1] == idx[3] - 1 and idx[2] == idx[3]
     model = rm.als(max_iter=2).fit(ids.encode(wide))
-    recs = rm.rank_lists(rm._long_recs(model.recommendForAllUsers(3), ids))
+    recs = ranked_lists(model, ids, 3)
     users = {r.user_id for r in wide.select("user_id").distinct().collect()}
     movies = {r.movie_id for r in wide.select("movie_id").distinct().collect()}
     rows = recs.collect()
     assert rows and all(r.user_id in users and r.movie_id in movies for r in rows)
     assert IdMap(cur).users is None
+
+
+@pytest.mark.parametrize("leave_out", [False, True])
+def test_equal_scores_are_listed_by_movie_id(spark, leave_out):
+    """Movies 1000 and up have the same raters and so the same factors; two separate circles score each other 0."""
+    rows = [(u, 1000 + m, 4.0) for u in range(6) for m in range(40)] + [(u, 100 + m, 1.0 + m % 5) for u in range(10, 16) for m in range(9)]
+    rows += [(u, 50 + u, 5.0) for u in range(16)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    ids = IdMap(train)
+    model = rm.als(rank=3, max_iter=5).fit(train)
+    everything = model.transform(train.select("user_id").distinct().crossJoin(train.select("movie_id").distinct())).collect()
+    seen = {(u, m) for u, m, _ in rows} if leave_out else set()
+    expected = set()
+    for user in {r.user_id for r in everything}:
+        scores = {r.movie_id: r.prediction for r in everything if r.user_id == user and (user, r.movie_id) not in seen}
+        order = sorted(scores, key=lambda m: (-scores[m], m))[:7]
+        expected |= {(user, rank + 1, m) for rank, m in enumerate(order)}
+    found = ranked_lists(model, ids, 7, train if leave_out else None)
+    assert {tuple(r)[:3] for r in found.collect()} == expected
+
+
+def test_als_report_beats_scoring_nothing(spark, sf001):
+    r = rm.als_ranking_report(spark, sf001).first()
+    _, test = split_current(spark, sf001)
+    assert r.n_test == test.count() >= r.n_scored > 0
+    assert r.rmse**2 == pytest.approx(r.mse) and 0 < r.mean_precision <= 1
+    assert r.mse < test.agg(F.avg(F.col("rating") ** 2)).first()[0]
+
+
+def test_predicted_pairs_are_known_test_ratings(spark, sf0001):
+    train, test = split_current(spark, sf0001)
+    rows = rm.als_predict_pairs(spark, sf0001)
+    known = test.join(train.select("user_id").distinct(), "user_id").join(train.select("movie_id").distinct(), "movie_id")
+    columns = ["user_id", "movie_id", "rating"]
+    assert sorted(map(tuple, rows.select(columns).collect())) == sorted(map(tuple, known.select(columns).collect()))
+    assert rows.select("score").distinct().count() > 1 and rows.where("score < 0").count() == 0
+
+
+def test_content_regression_learns_from_text(spark, tmp_path):
+    """Made-up ratings that follow the genre; a rated movie without a catalogue entry is predicted too."""
+    genres = ["Comedy", "War", "Drama"]
+    movies = [(m, f"Film {m} (2000)", genres[m % 3]) for m in range(1, 31)]
+    ratings = [(u, m, float(1 + 1.5 * (m % 3) + (u % 2) / 2), dt.datetime(2020, 1, 1)) for u in range(1, 40) for m in range(1, 32)]
+    spark.createDataFrame(movies, MOVIES).write.parquet(f"{tmp_path}/movies.parquet")
+    spark.createDataFrame(ratings, RATINGS).write.parquet(f"{tmp_path}/ratings.parquet")
+    r = rm.content_rating_error(spark, str(tmp_path)).first()
+    assert r.rmse < 0.5 * r.mean_rmse and r.rmse**2 == pytest.approx(r.mse)
+    assert r.n_test == rm.content_recommender_job(spark, str(tmp_path)).where("prediction IS NOT NULL").count() > 100
