@@ -1,8 +1,8 @@
 """Frame preprocessing and batched model scoring.
 
 Spark's image source decodes JPEG (and PNG) files on the executors with the
-JVM's codecs, so accepted frames are first landed as files named by frame id
-in a shared folder.  Resizing and scaling then run on Arrow batches with
+JVM's codecs, so accepted frames are first landed as one file each in a
+shared folder.  Resizing and scaling then run on Arrow batches with
 NumPy: decode happens once per frame, in parallel, and nothing passes
 through the driver.  Scoring uses ``predict_batch_udf``, which loads the
 caller's model once per Python worker and feeds it batches of frames.
@@ -10,15 +10,24 @@ caller's model once per Python worker and feeds it batches of frames.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.frames import is_jpeg, spread, unique_frames
+
+#: Subfolders over which landed pictures are dealt.
+FOLDERS = 1000
+
 PREPROCESSED = T.StructType([
     T.StructField("frame_id", T.LongType()),
     T.StructField("decoded", T.BooleanType()),
@@ -27,34 +36,38 @@ PREPROCESSED = T.StructType([
 ])
 
 
-def _landing_writer(folder: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
+def _writer(folder: str):
+    """Write each payload to ``<folder>/<id modulo FOLDERS>/<id>.jpg``.
 
+    File names depend only on the frame id, so repeated rows and retried tasks
+    rewrite the same files.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pafs.FileSystem.from_uri(folder)
-        filesystem.create_dir(root, recursive=True)
-        for pdf in batches:
-            paths = []
-            for frame_id, content in zip(pdf["frame_id"], pdf["content"]):
-                path = f"{root}/{int(frame_id)}.jpg"
-                with filesystem.open_output_stream(path) as out:
-                    out.write(bytes(content))
-                paths.append(path)
-            yield pd.DataFrame({"frame_id": pdf["frame_id"].astype("int64"), "path": paths})
+        for batch in batches:
+            for frame_id, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                filesystem.create_dir(f"{root}/{frame_id % FOLDERS}")
+                with filesystem.open_output_stream(f"{root}/{frame_id % FOLDERS}/{frame_id}.jpg") as out:
+                    out.write(content)
+            yield batch.select(["frame_id"])
 
     return write
 
 
-def land_frames(frames: DataFrame, folder: str) -> int:
-    """Write each frame's payload to ``<folder>/<frame_id>.jpg``; returns the number written.
+def decoded_images(frames: DataFrame, folder: str) -> DataFrame:
+    """frame_id, height, width, nChannels and data of every payload that the JVM's codecs can read.
 
-    File names depend only on the frame id, so a retried task rewrites the
-    same files.
+    Payloads are landed as files for Spark's image source.  A damaged one is left
+    out, without any effect on the others.
     """
-    written = frames.select("frame_id", "content").mapInPandas(
-        _landing_writer(folder), "frame_id long, path string"
-    )
-    return written.count()
+    spark, folder = frames.sparkSession, os.path.join(folder, uuid.uuid4().hex)
+    rows = spread(frames.where("content IS NOT NULL").select("frame_id", "content"), "frame_id")
+    if not rows.mapInArrow(_writer(folder), "frame_id long").count():
+        return spark.createDataFrame([], "frame_id long, height int, width int, nChannels int, data binary")
+    images = spark.read.format("image").option("dropInvalid", True).option("ignoreCorruptFiles", True).option(
+        "recursiveFileLookup", True).load(folder)
+    frame_id = F.regexp_extract("image.origin", r"/(-?\d+)\.jpg$", 1).cast("long")
+    return images.select(frame_id.alias("frame_id"), "image.height", "image.width", "image.nChannels", "image.data")
 
 
 def bilinear_resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -77,7 +90,7 @@ def bilinear_resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
 
 
 def _to_rgb(data: bytes, h: int, w: int, channels: int) -> np.ndarray:
-    arr = np.frombuffer(data, dtype=np.uint8).reshape(h, w, channels)
+    arr = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), int(channels))
     if channels == 1:
         return np.repeat(arr, 3, axis=2)
     return arr[:, :, 2::-1] if channels >= 3 else np.repeat(arr[:, :, :1], 3, axis=2)
@@ -88,12 +101,12 @@ def _scaler(height: int, width: int):
         for pdf in batches:
             shapes, pixels, decoded = [], [], []
             for h, w, c, data in zip(pdf["height"], pdf["width"], pdf["nChannels"], pdf["data"]):
-                if h is None or h <= 0 or w <= 0 or data is None or len(data) != h * w * c:
+                if data is None or len(data) != h * w * c:
                     decoded.append(False)
                     shapes.append(None)
                     pixels.append(None)
                     continue
-                rgb = _to_rgb(bytes(data), int(h), int(w), int(c))
+                rgb = _to_rgb(data, h, w, c)
                 scaled = bilinear_resize(rgb, height, width) / 255.0
                 decoded.append(True)
                 shapes.append([1, height, width, 3])
@@ -107,22 +120,36 @@ def _scaler(height: int, width: int):
 
 def preprocess(spark: SparkSession, frames: DataFrame, folder: str, height: int = 320,
                width: int = 320) -> DataFrame:
-    """Decode landed frames to RGB, resize to height x width and scale to 0..1.
+    """Decode frames to RGB, resize to height x width and scale to 0..1.
 
-    One row per landed frame; frames the codec cannot read get ``decoded``
-    false and null pixels instead of failing the job.
+    One row per frame; frames the codec cannot read get ``decoded`` false and
+    null pixels instead of failing the job.
     """
-    land_frames(frames, folder)
-    images = (
-        spark.read.format("image").option("dropInvalid", False).load(folder)
-        .select(
-            F.regexp_extract(F.col("image.origin"), r"/(\d+)\.jpg$", 1).cast("long").alias("frame_id"),
-            "image.height", "image.width", "image.nChannels", "image.data",
-        )
-    )
+    images = frames.select("frame_id").join(decoded_images(frames, folder), "frame_id", "left")
     return images.mapInPandas(_scaler(height, width), PREPROCESSED)
 
 
+def _mean_colours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        means = [_to_rgb(data, h, w, c).mean(axis=(0, 1)) / 255 for h, w, c, data in zip(
+            pdf["height"], pdf["width"], pdf["nChannels"], pdf["data"])]
+        colours = pd.DataFrame(np.reshape(means, (-1, 3)), columns=["red", "green", "blue"])
+        yield pd.concat([pdf[["frame_id", "width", "height"]].reset_index(drop=True), colours], axis=1)
+
+
+def check_images(images: DataFrame, folder: str) -> DataFrame:
+    """Whether each stored picture can be decoded, and its size and mean colours between 0 and 1.
+
+    ``status`` is 'not_jpeg', 'damaged' or 'ok'; only the last has a size and colours.
+    """
+    rows = unique_frames(images.select("frame_id", "client_id", "ts", is_jpeg().alias("jpeg")))
+    seen = decoded_images(images.where(is_jpeg()), folder).mapInPandas(
+        _mean_colours, "frame_id long, width int, height int, red double, green double, blue double")
+    status = F.when(~F.col("jpeg"), "not_jpeg").when(F.col("width").isNull(), "damaged").otherwise("ok")
+    return rows.join(seen, "frame_id", "left").select(
+        "frame_id", "client_id", "ts", status.alias("status"), "width", "height", "red", "green", "blue")
+
+
 def score(frames: DataFrame, make_predict_fn: Callable, input_size: int, batch_size: int = 16,
           model_version: str = "caller-model", channels: int = 8, anchors: int = 32) -> DataFrame:
     """Apply a caller-supplied detector to every decoded frame in batches.

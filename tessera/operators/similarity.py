@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Movies of one user that a join group holds on its dealt side.
 MOVIES_PER_SALT = 1000
+#: Norm up to which the approximate neighbours compare all ratings of a movie; about 400 ratings.
+FULL_NORM = 70.0
 
 
 def item_rating_vectors(current: DataFrame) -> DataFrame:
@@ -208,46 +210,46 @@ def item_grain_predictions(rows: DataFrame) -> DataFrame:
     )
 
 
-def approximate_top_k(current: DataFrame, k: int = 5, per_user: int = 50) -> DataFrame:
-    """Approximate top-k cosine neighbours without forming every co-rated pair.
+def approximate_top_k(current: DataFrame, k: int = 5, full_norm: float = FULL_NORM, candidates: int = 20) -> DataFrame:
+    """Approximate top-k cosine neighbours at a cost that does not grow with the number of raters.
 
-    Candidates: each user proposes pairs only among the ``per_user`` movies
-    where their rating weighs most relative to the movie's norm
-    (r_ui / |r_i|, the user's share of that movie's cosine mass), so a user
-    with a huge history contributes at most per_user^2 / 2 pairs.  Every
-    candidate is then scored exactly over all shared users, with the pair
-    oriented so the less-rated movie drives the join, and the best k are kept.
-    Listed similarities are exact; only recall is approximate.
+    A movie whose norm exceeds ``full_norm`` takes part with a share ``full_norm / norm``
+    of its ratings, chosen by a hash of user and movie and weighted up accordingly.
+    However many users rate two movies, only a bounded number of shared ones is
+    then expected, while movies with few ratings are compared in full.  The
+    ``candidates`` movies with the highest estimate are scored again over all
+    ratings wherever a sample was involved, so listed similarities are exact; only
+    which movies are listed is approximate.
     """
-    norms = item_norms(current)
-    degree = current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = current.join(norms, "movie_id").withColumn("w", F.col("rating") / F.col("norm"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("w"), F.asc("movie_id"))
-    top = weighted.withColumn("r", F.row_number().over(w)).where(F.col("r") <= per_user)
-    a = top.select("user_id", F.col("movie_id").alias("x"))
-    b = top.select("user_id", F.col("movie_id").alias("y"))
-    cand = a.join(b, "user_id").where(F.col("x") < F.col("y")).select("x", "y").distinct()
-    dx = degree.select(F.col("movie_id").alias("x"), F.col("deg").alias("dx"))
-    dy = degree.select(F.col("movie_id").alias("y"), F.col("deg").alias("dy"))
-    small_first = F.col("dx") < F.col("dy")
-    oriented = cand.join(dx, "x").join(dy, "y").select(
-        F.when(small_first, F.col("x")).otherwise(F.col("y")).alias("movie_a"),
-        F.when(small_first, F.col("y")).otherwise(F.col("x")).alias("movie_b"),
-    )
-    ra = current.select(F.col("movie_id").alias("movie_a"), "user_id", F.col("rating").alias("r_a"))
-    rb = current.select(F.col("movie_id").alias("movie_b"), "user_id", F.col("rating").alias("r_b"))
-    dots = (
-        oriented.join(ra, "movie_a").join(rb, ["movie_b", "user_id"])
-        .groupBy("movie_a", "movie_b").agg(F.sum(F.col("r_a") * F.col("r_b")).alias("dot"))
-    )
-    na = norms.select(F.col("movie_id").alias("movie_a"), F.col("norm").alias("norm_a"))
-    nb = norms.select(F.col("movie_id").alias("movie_b"), F.col("norm").alias("norm_b"))
-    sims = dots.join(na, "movie_a").join(nb, "movie_b").withColumn(
-        "similarity", F.try_divide(F.col("dot"), F.col("norm_a") * F.col("norm_b"))
-    )
+    norms = item_norms(current).withColumn("share", F.least(F.lit(1.0), full_norm / F.col("norm")))
+    place = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(1 << 30)) / float(1 << 30)
+    sampled = current.select("user_id", "movie_id", "rating").join(norms, "movie_id").where(place < F.col("share"))
+    sums = pair_dot_products(sampled.select("user_id", "movie_id", (F.col("rating") / F.col("share")).alias("rating")))
+    first, second = (norms.select(F.col("movie_id").alias(f"movie_{s}"), F.col("norm").alias(f"norm_{s}"), F.col("share").alias(f"share_{s}"))
+                     for s in "ab")
+    pairs = sums.join(first, "movie_a").join(second, "movie_b").select(
+        "movie_a", "movie_b", F.try_divide("dot", F.col("norm_a") * F.col("norm_b")).alias("similarity"),
+        (F.col("norm_a") * F.col("norm_b")).alias("norms"), ((F.col("share_a") == 1) & (F.col("share_b") == 1)).alias("exact"))
     both = F.explode(F.array(
         F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbor_id")),
-        F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbor_id")),
-    ))
-    pairs = sims.select(both.alias("p"), "similarity").select("p.movie_id", "p.neighbor_id", "similarity")
-    return top_k_neighbors(pairs, k)
+        F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbor_id"))))
+    best = Window.partitionBy("movie_id").orderBy(*rank_order())
+    likely = pairs.select(both.alias("p"), "similarity", "norms", "exact").select("p.*", "similarity", "norms", "exact").withColumn(
+        "place", F.row_number().over(best)).where(F.col("place") <= candidates)
+    estimated = likely.where("NOT exact")
+    own = current.select("movie_id", "user_id", F.col("rating").alias("own_rating"))
+    other = current.select(F.col("movie_id").alias("neighbor_id"), "user_id", F.col("rating").alias("other_rating"))
+    rescored = estimated.join(own, "movie_id").join(other, ["neighbor_id", "user_id"]).groupBy("movie_id", "neighbor_id", "norms").agg(
+        F.sum(F.col("own_rating") * F.col("other_rating")).alias("dot")).select(
+        "movie_id", "neighbor_id", F.try_divide("dot", "norms").alias("similarity"))
+    return top_k_neighbors(likely.where("exact").select("movie_id", "neighbor_id", "similarity").unionByName(rescored), k)
+
+
+def neighbor_recall(approximate: DataFrame, exact: DataFrame, k: int = 5) -> DataFrame:
+    """One row: movies with ``k`` exact neighbours, how many of these the approximate lists hold, and the share."""
+    full = exact.groupBy("movie_id").agg(F.count("*").alias("n")).where(F.col("n") == k).select("movie_id")
+    found = F.coalesce("found", F.lit(False))
+    listed = approximate.select("movie_id", "neighbor_id", F.lit(True).alias("found"))
+    return exact.join(full, "movie_id").join(listed, ["movie_id", "neighbor_id"], "left").agg(
+        F.count_distinct("movie_id").alias("n_compared"), F.count_if(found).alias("n_found")).withColumn(
+        "recall", F.try_divide(F.col("n_found").cast("double"), F.col("n_compared") * k))

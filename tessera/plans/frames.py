@@ -248,6 +248,15 @@ def preprocess_frames(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(pre, os.path.join(out, "preprocessed"))
 
 
+def camera_image_check_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status, size and colour levels of every stored camera picture."""
+    from tessera.operators.images import check_images
+
+    out = out_dir_for(spark, "camera_image_check_job", out_dir)
+    checked = check_images(load(spark, data_dir, "frame_images"), os.path.join(out, "landed"))
+    return write_table(checked, os.path.join(out, "checked"))
+
+
 def score_frames_model(spark: SparkSession, data_dir: str, make_predict_fn=None,
                        out_dir: str | None = None) -> DataFrame:
     """Raw detector tensors for every preprocessed frame (null where decoding failed).

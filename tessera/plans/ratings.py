@@ -17,6 +17,7 @@ from tessera.operators import ratings as R
 from tessera.operators import similarity as S
 from tessera.operators.metrics import regression_metrics
 from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
+from tessera.session import checkpoint_root, job_folder
 
 SPLIT_SEED = 123
 SAMPLE_SEED = 42
@@ -284,5 +285,21 @@ def approx_movie_rating_quantiles(spark: SparkSession, data_dir: str, accuracy:
     )
 
 
-def approx_item_neighbors(spark: SparkSession, data_dir: str, per_user: int = 50) -> DataFrame:
-    return S.approximate_top_k(current(spark, data_dir), NEIGHBORS, per_user)
+def approx_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate five most similar movies per movie, with exact similarities."""
+    return S.approximate_top_k(current(spark, data_dir), NEIGHBORS)
+
+
+def approx_item_neighbors_recall(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Share of the exact neighbours that the approximate lists find, added to a monitoring table.
+
+    ``table`` defaults to a folder that all runs share below the checkpoint folder.
+    """
+    cur = write_table(current(spark, data_dir).select("user_id", "movie_id", "rating"), job_folder(spark, "recall_ratings"))
+    exact = S.top_k_neighbors(S.cosine_similarity(cur), NEIGHBORS)
+    found = S.neighbor_recall(S.approximate_top_k(cur, NEIGHBORS), exact, NEIGHBORS)
+    n_movies = cur.agg(F.count_distinct("movie_id")).scalar()
+    row = write_table(found.select(n_movies.alias("n_movies"), "n_compared", "n_found", "recall"), job_folder(spark, "recall"))
+    table = table or f"{checkpoint_root(spark)}/tessera/monitoring/item_neighbor_recall"
+    row.withColumn("measured_at", F.current_timestamp()).write.mode("append").parquet(table)
+    return row

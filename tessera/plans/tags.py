@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -210,15 +211,20 @@ def tag_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: A sketch of so many tags is off by less than a quarter of a thousandth of all tags counted.
+TRACKED_TAGS = 32768
+
+
 def approx_tag_counts(spark: SparkSession, data_dir: str, report_share: float = 0.00075) -> DataFrame:
-    """Counts of the heaviest tags among well-scored questions.
+    """Approximate counts of the heaviest tags among well-scored questions.
 
-    Counting is one partial-aggregate pass whose memory is one counter per
-    distinct tag in each task; tags below ``report_share`` of all well-scored
-    tag incidences are not reported (the light tail a dashboard drops).
+    Each task keeps a frequent-items sketch of bounded size, and the sketches are
+    merged; tags below ``report_share`` of all tags counted, the light tail that a
+    dashboard drops, are not reported.
     """
-    counts = tag_counts(spark, data_dir)
-    total = counts.agg(F.sum("n_questions")).scalar()
-    return counts.where(F.col("n_questions") >= total * F.lit(report_share)).select(
-        "tag", F.col("n_questions").alias("approx_questions")
-    )
+    q = _questions(spark, data_dir, ["id", "score"])
+    tags = _tags(spark, data_dir, q).join(Q.well_scored(q).select("id"), "id", "left_semi")
+    most = F.lit(math.ceil(1 / report_share))
+    heavy = tags.agg(F.count("*").alias("n"), F.call_function("approx_top_k", "tag", most, F.lit(TRACKED_TAGS)).alias("top"))
+    return heavy.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * report_share).select(
+        F.col("t.item").alias("tag"), F.col("t.count").alias("approx_questions"))

@@ -2,8 +2,10 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.similarity import approximate_top_k, neighbor_recall
 from tessera.plans import frames as fj
 from tessera.plans import ratings as rj
 from tessera.plans import tags as tj
@@ -67,19 +69,31 @@ def test_heavy_tag_counts(spark, sf001):
     assert all(abs(got[t] - exact[t]) <= 0.0005 * total for t in got)
 
 
-def test_approximate_neighbour_recall(spark, sf001):
-    approx = rj.approx_item_neighbors(spark, sf001)
-    exact = rj.item_top_k_neighbors(spark, sf001)
-    full = exact.groupBy("movie_id").count().where("count >= 5").select("movie_id")
-    hits = (
-        exact.join(full, "movie_id")
-        .join(approx.select("movie_id", "neighbor_id"), ["movie_id", "neighbor_id"], "left_semi")
-        .groupBy("movie_id").count()
-    )
-    recall = full.join(hits, "movie_id", "left").select((F.coalesce("count", F.lit(0)) / 5).alias("r")).agg(
-        F.avg("r")
-    ).first()[0]
-    assert recall >= 0.9
+@pytest.mark.parametrize("full_norm", [70.0, 30.0])
+def test_approximate_neighbour_recall(spark, sf001, full_norm):
+    """The lower norm samples the popular movies, as a catalogue with thousands of raters per movie would."""
+    cur = rj.current(spark, sf001)
+    approx = approximate_top_k(cur, 5, full_norm)
+    recall = neighbor_recall(approx, rj.item_top_k_neighbors(spark, sf001)).first()
+    assert recall.n_compared > 100 and recall.recall >= 0.9
     sims = {(r.movie_id, r.neighbor_id): r.similarity for r in rj.item_cosine_similarity(spark, sf001).collect()}
     for r in approx.collect():
         assert math.isclose(sims[(r.movie_id, r.neighbor_id)], r.similarity, rel_tol=1e-9)
+
+
+def test_recall_is_recorded_with_each_run(spark, sf0001, tmp_path):
+    table = f"{tmp_path}/recall"
+    row = rj.approx_item_neighbors_recall(spark, sf0001, table).first()
+    rj.approx_item_neighbors_recall(spark, sf0001, table)
+    kept = spark.read.parquet(table)
+    assert kept.count() == 2 and kept.select("n_movies", "n_compared", "n_found", "recall").distinct().collect() == [row]
+    exact = rj.item_top_k_neighbors(spark, sf0001)
+    assert row.n_movies == rj.current(spark, sf0001).select("movie_id").distinct().count()
+    assert row.n_compared == exact.where("rank = 5").count() and 0.9 <= row.recall <= 1
+
+
+def test_recall_counts_missing_neighbours(spark):
+    exact = spark.createDataFrame([(1, 2), (1, 3), (2, 1), (2, 3), (3, 1)], "movie_id long, neighbor_id long")
+    listed = spark.createDataFrame([(1, 2), (2, 3), (2, 1), (3, 1)], "movie_id long, neighbor_id long")
+    assert tuple(neighbor_recall(listed, exact, 2).first()) == (2, 3, 0.75)
+    assert tuple(neighbor_recall(listed, exact, 3).first()) == (0, 0, None)

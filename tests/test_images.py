@@ -5,7 +5,9 @@ import tempfile
 
 import numpy as np
 
-from tessera.operators.images import bilinear_resize, preprocess, score, strip_brightness_detector
+from tessera.operators.images import bilinear_resize, check_images, preprocess, score, strip_brightness_detector
+from tessera.plans.frames import camera_image_check_job
+from tessera.sources.tables import FRAME_IMAGES, read_table
 
 
 def _jpeg(spark, w, h, rgb):
@@ -42,3 +44,35 @@ def test_preprocess_and_score_real_jpeg(spark):
         preprocess(spark, frames, folder, 4, 4), strip_brightness_detector(4, 4, anchors=2), 48, anchors=2
     ).collect()}
     assert len(scored[1].tensor) == 16 and scored[2].tensor is None
+
+
+def test_stored_pictures_decode(spark, sf001):
+    rows = {r.frame_id: r for r in camera_image_check_job(spark, sf001).collect()}
+    contents = {r.frame_id: r.content for r in read_table(spark, sf001, "frame_images").collect()}
+    assert rows.keys() == contents.keys()
+    jvm = spark.sparkContext._jvm
+    for i, content in sorted(contents.items())[:120]:
+        r, is_jpeg = rows[i], bytes(content or b"")[:2] == b"\xff\xd8"
+        try:
+            picture = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(content)) if is_jpeg else None
+        except Exception:
+            picture = None
+        if picture is None:
+            assert (r.status, r.width, r.red) == ("damaged" if is_jpeg else "not_jpeg", None, None)
+            continue
+        assert (r.status, r.width, r.height) == ("ok", picture.getWidth(), picture.getHeight())
+        pixels = np.frombuffer(picture.getRaster().getDataBuffer().getData(), dtype=np.uint8).reshape(r.width * r.height, -1)
+        means = np.broadcast_to(pixels.mean(axis=0) / 255, 3)
+        assert np.allclose([r.blue, r.green, r.red], means, atol=0.01)
+
+
+def test_one_damaged_picture_hides_no_other(spark):
+    # Payloads made up for the test.
+    red = _jpeg(spark, 20, 10, (200, 0, 0))
+    rows = [(1, 5, None, red), (1, 5, None, red), (2, 5, None, red[:30]), (3, 5, None, b"\x89PNG"), (4, 5, None, None), (2**40, 6, None, red)]
+    folder = os.path.join(tempfile.mkdtemp(prefix="tessera-img-", dir="/tmp"), "landed")
+    found = {r.frame_id: r for r in check_images(spark.createDataFrame(rows, FRAME_IMAGES), folder).collect()}
+    assert {i: r.status for i, r in found.items()} == {1: "ok", 2: "damaged", 3: "not_jpeg", 4: "not_jpeg", 2**40: "ok"}
+    assert abs(found[1].red - 200 / 255) < 0.01 and found[1].green < 0.01 and (found[1].width, found[1].height) == (20, 10)
+    empty = check_images(spark.createDataFrame([], FRAME_IMAGES), folder)
+    assert empty.count() == 0
