@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,16 @@ def texts_with_ngram(rows: DataFrame, count_ngrams: Callable[[bytes], np.ndarray
     return counts
 
 
+def bounded_rows(rows: DataFrame, id_col: str, per_label: int) -> DataFrame:
+    """Up to ``per_label`` rows of each ``label``, those whose ids hash lowest; null labels are left out."""
+    order = F.xxhash64(id_col, F.lit(9))
+    parts = []
+    for label, n in sorted((r.label, r["count"]) for r in rows.where("label IS NOT NULL").groupBy("label").count().collect()):
+        near = (F.shiftrightunsigned(order, 11) / float(1 << 53)) < min(1.0, (per_label + 5 * per_label**0.5) / n)
+        parts.append(rows.where((F.col("label") == label) & near).orderBy(order).limit(per_label))
+    return reduce(DataFrame.union, parts) if parts else rows.limit(0)
+
+
 def bounded_sample(rows: DataFrame, per_label: int, count_ngrams: Callable[[bytes], np.ndarray]) -> dict[str, list[tuple]]:
     """Slots and counts of the n-grams of up to ``per_label`` texts of each label, those whose ids hash lowest."""
     rows_of = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}

@@ -13,6 +13,7 @@ from tessera.llm.jaccard_join import near_duplicate_groups
 from tessera.llm.language import fit_languages, identify_languages
 from tessera.llm.licences import find_licences
 from tessera.llm.line_templates import drop_recurring_lines
+from tessera.llm.ngrams import bounded_rows
 from tessera.llm.packing import pack_texts
 from tessera.llm.personal_data import KINDS, PATTERNS, find_personal_data
 from tessera.llm.pieces import decode_texts, encode_texts
@@ -48,12 +49,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("language").alias("lang_pred"), "score", "rejected")
 
 
+#: Labelled documents of each class that the quality model learns from, at most.
+LABELLED_PER_CLASS = 20_000
+
+
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that a document is of good quality, learned from four fifths of the labelled ones."""
+    """Probability that a document is of good quality.
+
+    The model learns from up to ``LABELLED_PER_CLASS`` good and bad documents, chosen
+    by a hash of their id among four fifths of the labelled ones.
+    """
     docs = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("string").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(labels.where(~held_out), "doc_id")
+    chosen = F.broadcast(bounded_rows(labels.where(~held_out), "doc_id", LABELLED_PER_CLASS))
+    labelled = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id")
     model = fit_quality(saved(labelled.withColumnRenamed("doc_id", "id"), "labelled"))
     found = score_quality(docs, "doc_id", "text", model)
     return found.select(
