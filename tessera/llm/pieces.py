@@ -9,8 +9,10 @@ before it, and only the rest is computed.
 from __future__ import annotations
 
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +95,14 @@ def encode_texts(texts: DataFrame, id_col: str, text_col: str, path: str) -> Dat
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            split = [text.split(" ") if text else [] for text in batch.column(1).to_pylist()]
-            distinct = sorted(set().union(*split))
-            ids = vocabulary(path).encode_sorted(MARK + word for word in distinct)
-            coded = {word: array("i", i).tobytes() for word, i in zip(distinct, ids, strict=True)}
-            found = [b"".join([coded[word] for word in words]) for words in split]
+            # Words are numbered as they come, so that a batch holds each distinct one once and else only numbers.
+            number: defaultdict[str, int] = defaultdict(count().__next__)
+            split = [array("i", map(number.__getitem__, text.as_py().split(" "))) if text.as_py() else () for text in batch.column(1)]
+            distinct = sorted(number)
+            coded = [b""] * len(number)
+            for word, ids in zip(distinct, vocabulary(path).encode_sorted(MARK + word for word in distinct), strict=True):
+                coded[number[word]] = array("i", ids).tobytes()
+            found = [b"".join(map(coded.__getitem__, words)) for words in split]
             offsets = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(found), dtype=np.int32))
             lists = pa.ListArray.from_arrays(pa.array(offsets), values, mask=batch.column(1).is_null())
