@@ -3,7 +3,7 @@
 Every example uses several limited resources of a sequence at once: tokens,
 segments, and tokens that bear loss.  Sequences are filled one after the other
 with the waiting example that fits and whose demand has the largest dot product
-with what is left of the limits.
+with what is left of the limits; a gap that no example fits is filled by cutting one.
 
 Texts are tokenised and packed in the task that reads them, so that no token is
 shuffled.  A task that is run again gives the same sequences.
@@ -12,8 +12,10 @@ shuffled.  A task that is run again gives the same sequences.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,11 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WAITING = 4096
+LONG_RUN = 10_000
 PACKED = "id long, start long, length long, token_ids binary, text_tokens long, sequence_id long, offset long"
 
 
@@ -44,99 +48,142 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def fill_sequences(demands: np.ndarray, limits: np.ndarray, keep_last: bool = True) -> list[list[int]]:
-    """Indexes of the examples of each sequence.
+@cache
+def plain_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str | None, path: str) -> np.ndarray:
+    """Ids of a text without special tokens added around it."""
+    if text and len(text) >= LONG_RUN and re.search(r"\s{%d}" % LONG_RUN, text):
+        # The fast encoder gives up on very long runs of white space.
+        return np.array(plain_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype="<u4")
+    return byte_level_encoder(path).encode_to_numpy(text or "", allowed_special="all").astype("<u4")
+
+
+class Piece(NamedTuple):
+    """Tokens ``start`` to ``end`` of a text; those from ``loss_from`` on bear loss."""
+
+    key: int | None
+    ids: np.ndarray
+    start: int
+    end: int
+    loss_from: int
+
+    @property
+    def demand(self) -> tuple[int, int, int]:
+        return self.end - self.start, 1, max(0, self.end - max(self.start, self.loss_from))
 
-    ``demands`` has a row for each example and a column for each limit; no
-    example may exceed a limit.  Sequences that are closed because no example is
-    left are given only with ``keep_last``; their examples can wait for more.
+    def first(self, tokens: int, loss: int) -> int:
+        """Where the longest part from the start ends that has at most so many tokens and loss-bearing ones."""
+        return min(self.end, self.start + tokens, max(self.start, self.loss_from) + loss)
+
+
+def fill_sequences(pieces: list[Piece], limits: tuple[int, int, int], keep_last: bool = True) -> tuple[list[list[Piece]], list[Piece]]:
+    """Sequences of pieces within the limits on tokens, segments and loss-bearing tokens, and the pieces left over.
+
+    The next piece is the one that fits and whose demand has the largest dot
+    product with what is left of the limits.  When none fits and more than a
+    hundredth of the tokens is still free, the longest piece is cut to fill
+    the gap.  Only without ``keep_last`` are pieces left over: those of the
+    last, unfilled sequence.
     """
-    left = np.asarray(demands, dtype=np.float64) / limits
-    waiting = np.lexsort((np.arange(len(left)), -left.sum(axis=1)))
-    left = left[waiting]
-    sequences = []
-    while len(waiting):
-        room, taken = np.ones(left.shape[1]), []
-        free = np.ones(len(waiting), dtype=bool)
-        while True:
-            fits = free & (left <= room + 1e-12).all(axis=1)
-            if not fits.any():
+    queues: dict[tuple, list[Piece]] = {}
+    for piece in reversed(pieces):
+        queues.setdefault(piece.demand, []).append(piece)
+    kinds = sorted(queues, reverse=True)
+    demands = np.array(kinds, dtype=np.float64).reshape(-1, 3)
+    weights, number = demands / limits, np.array([len(queues[kind]) for kind in kinds])
+    sequences, rest = [], None
+    while number.any() or rest:
+        taken = [rest] if rest else []
+        room = np.array(limits, dtype=np.float64) - (rest.demand if rest else 0)
+        rest = None
+        while number.any() and room[0] and room[1]:
+            fits = (number > 0) & (demands <= room).all(axis=1)
+            if fits.any():
+                best = int(np.argmax(np.where(fits, weights @ (room / limits), -1.0)))
+                piece = queues[kinds[best]].pop()
+            else:
+                best = int(np.argmax(number > 0))
+                piece = queues[kinds[best]][-1]
+                end = piece.first(int(room[0]), int(room[2]))
+                if room[0] * 100 <= limits[0] or end == piece.start:
+                    break
+                queues[kinds[best]].pop()
+                piece, rest = piece._replace(end=end), piece._replace(start=end)
+            number[best] -= 1
+            taken.append(piece)
+            room -= piece.demand
+            if rest:
                 break
-            best = int(np.argmax(np.where(fits, left @ room, -1.0)))
-            taken.append(best)
-            free[best] = False
-            room = room - left[best]
-        if not free.any() and not keep_last:
-            break
-        sequences.append([int(waiting[k]) for k in taken])
-        waiting, left = waiting[free], left[free]
-    return sequences
+        if not keep_last and not rest and not number.any():
+            return sequences, taken
+        sequences.append(taken)
+    return sequences, []
 
 
-def _packer(tokenizer: str, size: int, max_segments: int, max_loss_tokens: int):
-    limits = np.array([size, max_segments, max_loss_tokens], dtype=np.float64)
-    step = min(size, max_loss_tokens)
+def _packer(tokenizer: str, limits: tuple[int, int, int]):
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    names = [field.split()[0] for field in PACKED.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer)
         next_id = TaskContext.get().partitionId() << 40
-        waiting: list[tuple] = []
+        waiting: list[Piece] = []
 
-        def batch_of(pieces: list[tuple]) -> pa.RecordBatch:
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            names = [field.split()[0] for field in PACKED.split(", ")]
-            columns = zip(*pieces, strict=True) if pieces else [[]] * len(types)
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-
-        def packed(last: bool) -> list[tuple]:
-            nonlocal next_id, waiting
-            demands = np.array([(p[2], 1, p[2]) for p in waiting], dtype=np.float64).reshape(-1, 3)
-            done, out = set(), []
-            for sequence in fill_sequences(demands, limits, keep_last=last):
+        def batch_of(sequences: list[list[Piece]]) -> pa.RecordBatch:
+            nonlocal next_id
+            rows = []
+            for sequence in sequences:
                 offset = 0
-                for k in sequence:
-                    out.append((*waiting[k], next_id, offset))
-                    offset += waiting[k][2]
-                done.update(sequence)
+                for piece in sequence:
+                    part = piece.ids[piece.start:piece.end]
+                    rows.append((piece.key, piece.start, len(part), part.tobytes(), len(piece.ids), next_id, offset))
+                    offset += len(part)
                 next_id += 1
-            waiting = [p for k, p in enumerate(waiting) if k not in done]
-            return out
+            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
         for batch in batches:
-            pieces = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4")
-                ids = np.append(ids, np.uint32(0)).astype("<u4")
-                for start in range(0, len(ids), step):
-                    piece = ids[start : start + step]
-                    row = (key, start, len(piece), piece.tobytes(), len(ids))
-                    if len(piece) == size:
-                        pieces.append((*row, next_id, 0))
-                        next_id += 1
-                    else:
-                        waiting.append(row)
+            full = []
+            for key, prompt, text in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                before = token_ids(prompt.as_py(), tokenizer)
+                ids = np.concatenate([before, token_ids(text.as_py(), tokenizer), [0]]).astype("<u4")
+                piece = Piece(key, ids, 0, len(ids), len(before))
+                while piece.start < piece.end:
+                    end = piece.first(limits[0], limits[2])
+                    part = piece._replace(end=end)
+                    (full if end - part.start == limits[0] else waiting).append([part] if end - part.start == limits[0] else part)
+                    piece = piece._replace(start=end)
                 if len(waiting) >= 2 * WAITING:
-                    pieces += packed(last=False)
-                if len(pieces) >= WAITING:
-                    yield batch_of(pieces)
-                    pieces = []
-            yield batch_of(pieces)
-        yield batch_of(packed(last=True))
+                    done, waiting = fill_sequences(waiting, limits, keep_last=False)
+                    full += done
+                if len(full) >= WAITING:
+                    yield batch_of(full)
+                    full = []
+            yield batch_of(full)
+        yield batch_of(fill_sequences(waiting, limits)[0])
 
     return pack
 
 
-def pack_texts(texts: DataFrame, id_col: str, text_col: str, tokenizer: str, size: int = 1024, max_segments: int = 128,
-               max_loss_tokens: int | None = None) -> DataFrame:
+def pack_texts(texts: DataFrame, id_col: str, text_col: str, tokenizer: str, size: int = 1024, max_segments: int | None = None,
+               max_loss_tokens: int | None = None, prompt_col: str | None = None) -> DataFrame:
     """Tokenise texts, end each with id 0, and pack them into sequences of at most ``size`` tokens.
 
-    Texts longer than a sequence are cut at its length.  All tokens of plain text
-    bear loss; ``max_loss_tokens`` (by default no further limit) bounds them.
+    Texts are cut where a sequence is full.  With ``prompt_col``, as in instruction
+    data, each text follows its prompt, whose tokens bear no loss.  A sequence has at
+    most ``max_segments`` pieces and ``max_loss_tokens`` loss-bearing tokens; by default
+    neither is limited further.
+
     Returns a row for each piece: the text's id, where the piece starts in it, its
     length and little-endian 32-bit token ids, the text's token count, and its
-    sequence and place there.  Null texts are empty, so they are a single id 0;
-    repeated rows are packed as often as they occur; other columns are ignored.
+    sequence and place there.  Null texts and prompts are empty, so a row of nulls is
+    a single id 0; repeated rows are packed as often as they occur; an empty table
+    gives no rows; other columns are ignored.
     ``tokenizer`` is the path of the vocabulary on every executor.
     """
-    rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(_packer(tokenizer, size, max_segments, max_loss_tokens or size), PACKED)
+    prompt = F.col(prompt_col) if prompt_col else F.lit(None)
+    rows = texts.select(
+        F.col(id_col).cast("long").alias("id"), prompt.cast("string").alias("prompt"), F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(_packer(tokenizer, (size, max_segments or size, max_loss_tokens or size)), PACKED)
