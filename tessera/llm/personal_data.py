@@ -83,7 +83,7 @@ def _revealing(texts: DataFrame, spans: DataFrame, threshold: float, min_surroun
     together = saved(together.where(F.col("both") >= min_surroundings), "together")
     values = terms.select("value", "around").distinct().groupBy("value").agg(F.count("*").alias("values"))
     words = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-             .join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts")))
+             .groupBy("term").agg(F.count("*").alias("texts")))
     known = F.log(F.greatest(F.lit(texts.count()) / F.col("values"), F.lit(2.0)))
     said = known - F.log(F.greatest(F.col("texts") / F.col("both"), F.lit(1.0)))
     revealing = (together.join(values, "value").join(words, "term")
