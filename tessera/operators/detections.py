@@ -78,19 +78,22 @@ def decode_detections(outputs: DataFrame, threshold: float = THRESHOLD) -> DataF
     return rows.select("frame_id", "model_version", "d.*")
 
 
-def first_detections(outputs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def first_detections(outputs: DataFrame, threshold: float = THRESHOLD, frames: DataFrame | None = None) -> DataFrame:
     """One row per frame: its reply detection (lowest passing anchor) or has_detection false.
 
     The frame's output is the row with the latest infer_start, ties to the
     higher model_version.  Each row is decoded to its first detection before
     the per-frame pick, so the shuffle carries a handful of numbers per row.
     Also carries ``usable`` so callers can tell a failed tensor from an empty one.
+    ``frames`` (frame_id) restricts the result to those frames.
     """
     first = F.try_element_at(passing_anchors(threshold), F.lit(1))
     decoded = outputs.select(
         "frame_id", "model_version", "infer_start", "shape", "tensor",
         usable_tensor().alias("usable"), first.alias("anchor"),
     ).select("frame_id", "model_version", "infer_start", "usable", "anchor", *anchor_fields(F.col("anchor")))
+    if frames is not None:
+        decoded = decoded.join(frames, "frame_id", "left_semi")
     picked = decoded.groupBy("frame_id").agg(F.max(F.struct(
         "infer_start", "model_version", "usable", "anchor", *BOX, "confidence", "class_id"
     )).alias("r"))

@@ -1,21 +1,24 @@
 """Text features: vocabularies, TF-IDF in long form and as vectors, hashed term counts.
 
 Vocabularies are computed as aggregates (document frequency and total count
-per term) and ranked by (total desc, term) with a per-field row limit, so ties
-are deterministic and each task keeps at most ``size`` candidates before the
-shuffle.  The chosen terms (a bounded list) then drive MLlib's
+per term) and ordered by (total desc, term) with a row limit for each field, so
+ties are deterministic and each task passes on at most ``size`` terms.  The chosen terms (a bounded list) then drive MLlib's
 ``CountVectorizerModel`` and an element-wise IDF scaling, both JVM
 transformers that keep vectors sparse.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint
+
 MIN_DF = 3
 VOCAB_SIZE = 5000
 FIELDS = ("title", "body")
@@ -41,8 +44,10 @@ def vocabulary(docs: DataFrame, id_col: str, fields: dict[str, str], min_df: int
     stats = terms.groupBy("field", "term").agg(
         F.count_distinct("doc").alias("df"), F.count(F.lit(1)).alias("total")
     ).where(F.col("df") >= min_df)
+    stats = checkpoint(stats)
+    top = [stats.where(F.col("field") == name).orderBy(F.desc("total"), F.asc("term")).limit(size) for name in fields]
     w = Window.partitionBy("field").orderBy(F.desc("total"), F.asc("term"))
-    ranked = stats.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size)
+    ranked = reduce(DataFrame.unionByName, top).withColumn("rank", F.row_number().over(w))
     return ranked.select(
         "field", "term", (F.col("rank") - 1).cast("int").alias("idx"), "df", "total",
         F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)).alias("idf"),

@@ -120,9 +120,7 @@ def accepted_records(frames: DataFrame, kept: DataFrame, outputs: DataFrame, cla
     ``kept`` holds the frame ids that passed the throttle.
     """
     accepted = frames.where(F.col("jpeg")).join(kept, "frame_id", "left_semi").select("frame_id", "client_id", "ts")
-    # The reply is picked per frame, so only outputs of these frames are decoded.
-    relevant = outputs.join(accepted.select("frame_id"), "frame_id", "left_semi")
-    det = D.first_detections(relevant).drop("model_version")
+    det = D.first_detections(outputs, frames=accepted.select("frame_id")).drop("model_version")
     status = (
         F.when(F.col("usable").isNull(), F.lit("unscored"))
         .when(~F.col("usable"), F.lit("failed"))

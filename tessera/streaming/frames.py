@@ -67,6 +67,13 @@ RECORDS = T.StructType([
 ])
 
 
+CLASS_COUNTS = T.StructType([
+    T.StructField("client_id", T.LongType()), T.StructField("hour", T.TimestampType()),
+    T.StructField("class_id", T.IntegerType()), T.StructField("n_detections", T.LongType()),
+    T.StructField("avg_confidence", T.DoubleType()),
+])
+
+
 def _with_bucket(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("bucket", T.LongType())])
 
@@ -76,7 +83,7 @@ class FrameStreamJob:
 
     def __init__(self, spark: SparkSession, out_dir: str,
                  finish: Callable[[DataFrame, DataFrame], DataFrame], result_schema: T.StructType,
-                 gap_ms: float = GAP_MS, bucket_us: int = BUCKET_US, compact_every: int = COMPACT_EVERY):
+                 gap_ms: float = GAP_MS, bucket_us: int = BUCKET_US, compact_every: int = COMPACT_EVERY, time_col: str = "ts"):
         self.spark = spark
         self.land = os.path.join(out_dir, "landed")
         self.kept = os.path.join(out_dir, "kept")
@@ -88,6 +95,7 @@ class FrameStreamJob:
         self.gap_ms = gap_ms
         self.bucket_us = bucket_us
         self.compact_every = compact_every
+        self.time_col = time_col
 
     def _latest(self, root: str, schema: T.StructType, upto: int | None) -> DataFrame:
         """Rows of ``root`` from the latest batch that recomputed each (client, bucket), as of ``upto``."""
@@ -126,7 +134,7 @@ class FrameStreamJob:
         write_batch(kept, self.kept, batch_id)
         # Read the kept frames back so the throttle is not computed a second time.
         kept = self.spark.read.schema(_with_bucket(THROTTLED)).parquet(batch_path(self.kept, batch_id))
-        result = self.finish(history, kept.select("frame_id")).withColumn("bucket", bucket_of("ts", self.bucket_us))
+        result = self.finish(history, kept.select("frame_id")).withColumn("bucket", bucket_of(self.time_col, self.bucket_us))
         write_batch(result, self.results, batch_id)
         write_batch(history.select("client_id", "bucket").distinct(), self.touched, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
@@ -160,6 +168,17 @@ def detection_job(spark: SparkSession, data_dir: str, out_dir: str,
     return FrameStreamJob(spark, out_dir, finish, RECORDS, compact_every=compact_every)
 
 
+def class_counts_job(spark: SparkSession, data_dir: str, out_dir: str, compact_every: int = COMPACT_EVERY) -> FrameStreamJob:
+    """Keeps a table of hourly class counts; a batch replaces the counts of the client days that it touches."""
+    outputs = load(spark, data_dir, "detector_outputs")
+    classes = load(spark, data_dir, "detection_classes")
+
+    def finish(history: DataFrame, kept: DataFrame) -> DataFrame:
+        return hourly_class_counts(accepted_records(history, kept, outputs, classes))
+
+    return FrameStreamJob(spark, out_dir, finish, CLASS_COUNTS, compact_every=compact_every, time_col="hour")
+
+
 def throttle_frames_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir_for(spark, "throttle_frames_stream", out_dir)
     return throttle_job(spark, out).run(stream_table(spark, data_dir, "camera_frames"))
@@ -171,10 +190,9 @@ def detection_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def class_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly class counts over the continuously maintained detection records."""
+    """Hourly detection counts per client and class, kept up to date from the frame stream."""
     out = out_dir_for(spark, "class_counts_stream", out_dir)
-    records = detection_job(spark, data_dir, out).run(stream_table(spark, data_dir, "camera_frames"))
-    return hourly_class_counts(records)
+    return class_counts_job(spark, data_dir, out).run(stream_table(spark, data_dir, "camera_frames"))
 
 
 def write_detections_json(records: DataFrame, path: str, checkpoint: str | None = None):

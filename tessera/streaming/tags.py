@@ -3,9 +3,8 @@
 Both streams are deduplicated with streaming state (a question id once, an
 (id, tag) pair once), then joined on the id with a stream-stream join that
 keeps both sides in state, so a tag row may arrive before or after its
-question.  Every (question, tag) pair therefore comes out exactly once; each
-micro-batch stores its per-tag count increments under its batch id, and the
-running counts are the sums of the increments.
+question.  Every (question, tag) pair therefore comes out exactly once, and each
+micro-batch writes the counts table anew: one row per tag.
 """
 
 from __future__ import annotations
@@ -22,14 +21,12 @@ from tessera.plans.common import out_dir_for
 from tessera.streaming.common import (
     batch_ids,
     batch_path,
-    read_batches,
     run_until_caught_up,
     stream_table,
     write_batch,
 )
 
-DELTA_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("n", T.LongType())])
-COMPACT_EVERY = 10
+COUNTS = T.StructType([T.StructField("tag", T.StringType()), T.StructField("n_questions", T.LongType())])
 
 
 def well_scored_pairs(questions: DataFrame, tags: DataFrame, above: int = MIN_SCORE) -> DataFrame:
@@ -42,43 +39,26 @@ def well_scored_pairs(questions: DataFrame, tags: DataFrame, above: int = MIN_SC
     return q.join(t, "id")
 
 
-def running_counts(spark: SparkSession, root: str, snapshots: str | None = None,
-                   upto: int | None = None) -> DataFrame:
-    """Per-tag counts as of batch ``upto``: latest snapshot plus later increments."""
-    base_id = -1
-    parts = []
-    if snapshots:
-        ids = [i for i in batch_ids(spark, snapshots) if upto is None or i <= upto]
-        if ids:
-            base_id = ids[-1]
-            parts.append(spark.read.schema(DELTA_SCHEMA).parquet(batch_path(snapshots, base_id)))
-    deltas = read_batches(spark, root, DELTA_SCHEMA).where(F.col("batch_id") > base_id)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch_id") <= upto)
-    parts.append(deltas.select("tag", "n"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("tag").agg(F.sum("n").cast("bigint").alias("n_questions"))
-
-
-def delta_sink(spark: SparkSession, root: str, snapshots: str, compact_every: int = COMPACT_EVERY):
+def running_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The counts table as the latest batch left it, or the latest one before batch ``before``."""
+    ids = [i for i in batch_ids(spark, root) if before is None or i < before]
+    return spark.read.schema(COUNTS).parquet(batch_path(root, ids[-1])) if ids else spark.createDataFrame([], COUNTS)
+
+
+def count_sink(spark: SparkSession, root: str):
+    """Add each batch's pairs to the counts of the batch before; a replayed batch gives the same table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("tag").agg(F.count(F.lit(1)).alias("n")), root, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            snap = running_counts(spark, root, snapshots, upto=batch_id).select("tag", F.col("n_questions").alias("n"))
-            write_batch(snap, snapshots, batch_id)
+        new = batch.groupBy("tag").agg(F.count("*").alias("n_questions"))
+        total = running_counts(spark, root, before=batch_id).unionByName(new).groupBy("tag").agg(F.sum("n_questions").alias("n_questions"))
+        write_batch(total, root, batch_id)
 
     return sink
 
 
-def run_tag_counts(spark: SparkSession, questions: DataFrame, tags: DataFrame, out_dir: str,
-                   compact_every: int = COMPACT_EVERY) -> DataFrame:
-    root = os.path.join(out_dir, "deltas")
-    snapshots = os.path.join(out_dir, "snapshots")
-    run_until_caught_up(well_scored_pairs(questions, tags), delta_sink(spark, root, snapshots, compact_every),
-                        os.path.join(out_dir, "_checkpoint"))
-    return running_counts(spark, root, snapshots)
+def run_tag_counts(spark: SparkSession, questions: DataFrame, tags: DataFrame, out_dir: str) -> DataFrame:
+    root = os.path.join(out_dir, "counts")
+    run_until_caught_up(well_scored_pairs(questions, tags), count_sink(spark, root), os.path.join(out_dir, "_checkpoint"))
+    return running_counts(spark, root)
 
 
 def tag_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -78,7 +78,7 @@ def test_tag_stream_any_arrival_order(spark, sf001, scratch):
     st.run_tag_counts(spark, stream_folder(spark, qland, "questions"), stream_folder(spark, tland, "question_tags"), out)
     _write(q_chunks)
     final = st.run_tag_counts(spark, stream_folder(spark, qland, "questions", max_files=1),
-                              stream_folder(spark, tland, "question_tags"), out, compact_every=1)
+                              stream_folder(spark, tland, "question_tags"), out)
     assert _rows(final.select("tag", "n_questions")) == _rows(tj.tag_counts(spark, sf001).select("tag", "n_questions"))
 
 
@@ -97,3 +97,16 @@ def test_frame_streams_with_late_frames(spark, sf001, scratch):
     assert _rows(thr.select(*cols)) == _rows(fj.throttle_frames(spark, sf001).select(*cols))
     batch = fj.detection_stream_job_batch(spark, sf001)
     assert _rows(det.select(*batch.columns)) == _rows(batch)
+
+
+def test_class_counts_are_kept_in_a_table(spark, sf001, scratch):
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "counts")
+    chunks = _land_chunks(sf001, "camera_frames", land, 2, sort_by=[("received_at", "ascending")])
+    for chunk in chunks:
+        _write([chunk])
+        job = sf.class_counts_job(spark, sf001, out)
+        job.run(stream_folder(spark, land, "camera_frames"))
+    kept = {tuple(r)[:4]: r.avg_confidence for r in job.table().collect()}
+    batch = {tuple(r)[:4]: r.avg_confidence for r in fj.class_counts_per_client_hour(spark, sf001).collect()}
+    assert kept == pytest.approx(batch) and kept
+    assert spark.read.parquet(os.path.join(out, "results")).where("batch_id = 0").count() > 0
