@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.copies import without_copies
+
 JPEG_MAGIC = bytes([0xFF, 0xD8])
 BUCKET_US = 86_400_000_000  # one day of capture time per throttle bucket
 GAP_MS = 100
@@ -47,7 +49,7 @@ def payload_problem(content: Column | str = "content") -> Column:
 
 def validate_frames(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted frames with n_bytes, quarantined frames with a reason), one row per frame_id."""
-    tagged = unique_frames(frames).withColumn("reason", payload_problem())
+    tagged = without_copies(frames, "frame_id").withColumn("reason", payload_problem())
     accepted = tagged.where(F.col("reason").isNull()).drop("reason").withColumn(
         "n_bytes", F.length("content").cast("int")
     )

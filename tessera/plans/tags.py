@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_year
 from tessera.operators import questions as Q
+from tessera.operators.copies import split_repeated
 from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
 
 # Questions that a frequent tag needs in the jobs below.  It is the same number for
@@ -39,10 +40,9 @@ def _counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 def run_questions_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
     """Collapse exact repeats; ids whose rows still disagree go wholly to quarantine."""
     out = out_dir_for(spark, "questions_load_dedup", out_dir)
-    rows = load(spark, data_dir, "questions").distinct()
-    per_id = rows.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-    clean = rows.join(per_id.where(F.col("versions") == 1), "id", "left_semi")
-    conflicts = rows.join(per_id.where(F.col("versions") > 1), "id", "left_semi")
+    once, repeated = split_repeated(load(spark, data_dir, "questions"), "id")
+    agreeing, conflicts = split_repeated(repeated.distinct(), "id")
+    clean = once.unionByName(agreeing)
     table = write_table(clean, os.path.join(out, "questions"))
     quarantine = write_table(conflicts, os.path.join(out, "quarantine"))
     report = {"questions": table.count(), "quarantined_ids": quarantine.select("id").distinct().count()}

@@ -25,7 +25,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -368,11 +368,13 @@ def question_topics_lda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- tag clustering --------------------------------------------------------------------------------
 
+#: Tags that clustering tells apart, the most frequent ones; a forum has some ten thousand.
+TAG_VOCABULARY = 1 << 18
+
+
 def _tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = question_tag_lists(spark, data_dir).select(F.col("id").alias("question_id"), "tags")
-    terms = [r["tag"] for r in lists.select(F.explode("tags").alias("tag")).distinct().orderBy("tag").collect()]
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tags", outputCol="tag_tf")
-    counted = cv.transform(lists)
+    counted = CountVectorizer(inputCol="tags", outputCol="tag_tf", vocabSize=TAG_VOCABULARY).fit(lists).transform(lists)
     weighted = IDF(inputCol="tag_tf", outputCol="features").fit(counted).transform(counted)
     return checkpoint(weighted.select("question_id", "features"))
 
