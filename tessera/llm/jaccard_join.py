@@ -6,14 +6,18 @@ other text of the pivot's region:
 
 1. Texts with equal sets are one point of the space.
 2. Unrelated texts are all at distance one from each other, where no pivot can
-   tell them apart.  A text can only have a neighbour if enough of its smallest
-   shingles occur in other texts too; all others leave here, without loss.
-3. Of the rest, texts that share one of their rarest shingles form a region.
-   A text at a region's boundary belongs to several: it is replicated to the
-   region of each of its rarest ``n - ceil(t * n) + 1`` shingles, which is
-   enough for any two neighbours to meet.
-4. A region's pivot is its core: the shingles that more than half of its members
-   have.  Sets ``x`` and ``y`` link exactly if they differ in at most ``a * (n_x +
+   tell them apart.  So regions come from what neighbours must have in common.
+   The space of shingles is cut into one part more than two neighbours of a
+   given size can differ in, hence they agree in at least one whole part.  Texts
+   that agree in a part form a region.  A text at the boundary of two bands of
+   sizes is replicated to the regions of both.  A text without such a region has
+   no neighbour.
+3. The member with the most company in its regions becomes a region's first
+   pivot.  Each text is compared once with each of its pivots.  Regions that are
+   then connected, apart from the pivot, are done; most of them are.  Until here
+   only ids enter regions, not sets.
+4. The next pivot of the other regions is their core: the shingles that more than
+   half of the members have.  Sets ``x`` and ``y`` link exactly if they differ in at most ``a * (n_x +
    n_y)`` shingles, ``a = (1 - t) / (1 + t)``, and by the triangle inequality
    they differ in at most as many as both differ from the pivot, ``d_x + d_y``.
    So with ``cost = d - a * n`` every member whose cost and the least cost sum to
@@ -23,7 +27,7 @@ other text of the pivot's region:
    shingle are a region of the next step.  As they are at most half of the region,
    the recursion ends after a logarithmic number of steps.  The costs say how many
    differences a member shares at least with any neighbour not yet connected to
-   it, so it only joins the regions of its rarest ones, as in step 3.
+   it, so it only joins the regions of its rarest ones, which is enough to meet.
 
 No region is gathered in one task, and no region lists all its pairs.
 """
@@ -31,6 +35,7 @@ No region is gathered in one task, and no region lists all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,47 +43,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.hashing import distinct, mix, shingle_set
-from tessera.llm.storage import saved
+from tessera.llm.hashing import mix, shingle_set
+from tessera.llm.storage import finished, saved
+
 
 def _least_common(n: np.ndarray | int, percent: int):
     """Fewest shingles that a set of ``n`` shares with any neighbour."""
     return -(-n * percent // 100)
 
 
-def _sketcher(shingle_words: int, percent: int):
-    """Per text: size and digest of its set, and its smallest shingles.
+def _most_differences(n: int, percent: int) -> int:
+    """Most shingles in which a set of ``n`` and a neighbour of that size or more differ."""
+    return (100 - percent) * (n + n * 100 // percent) // (100 + percent)
+
+
+@cache
+def _bands(percent: int, largest: int) -> np.ndarray:
+    """First size of each band, up to the one after ``largest``; a set's larger neighbours are in its band or the next."""
+    firsts = [1, 2]
+    while firsts[-1] <= largest:
+        firsts.append(max(firsts[-1] + 1, (firsts[-1] - 1) * 100 // percent + 1))
+    return np.array(firsts)
+
+
+def _common_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, of which it shares at least one with each neighbour."""
+    n = len(shingles)
+    if not n:
+        return shingles
+    firsts = _bands(percent, 1 << (n + 1).bit_length())
+    band = int(np.searchsorted(firsts, n, "right")) - 1
+    salted = mix(shingles + np.uint64(0x2545F491))
+    found = []
+    for pair in range(max(band - 1, 0), band + 1):
+        differences = _most_differences(int(firsts[pair + 1]) - 1, percent)
+        # Some parts may be empty and tell nothing, so there are a few more than needed.
+        parts = np.uint64(differences + 1 + (differences + 8) // 12)
+        part = ((shingles >> np.uint64(32)) * parts) >> np.uint64(32)
+        starts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1))
+        found.append(mix(np.add.reduceat(salted, starts) + mix(part[starts] + np.uint64(2 * pair << 40))))
+        if len(starts) <= differences:
+            # Neighbours that both have too many empty parts share one of their smallest shingles.
+            smallest = shingles[: n - _least_common(n, percent) + 1]
+            found.append(mix(smallest + np.uint64(2 * pair + 1 << 40)))
+    return np.concatenate(found)
 
-    Two neighbours share at least ``spare(smaller) + 1`` of these smallest ones.
-    """
+
+def _sketcher(shingle_words: int, percent: int):
+    """Per text: size and digest of its set, and the hashes of its parts."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, high, low, least = [], [], [], []
+            sizes, high, low, parts = [], [], [], []
             for text in batch.column(1):
                 s = shingle_set(text.as_py(), shingle_words)
-                n = len(s)
-                sizes.append(n)
+                sizes.append(len(s))
                 salted = mix(s + np.uint64(0x51ED270B))
-                high.append(int(s.sum(dtype=np.uint64).view(np.int64)) if n else 0)
-                low.append(int(salted.sum(dtype=np.uint64).view(np.int64)) if n else 0)
-                kept = n - _least_common(n, percent) + _spare(n) + 1
-                least.append(s[: min(n, kept)].view(np.int64))
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in least]))).astype(np.int32)
-            values = np.concatenate(least) if least else np.empty(0, np.int64)
+                high.append(int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
+                low.append(int(salted.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
+                parts.append(_common_parts(s, percent).view(np.int64))
+            offsets = np.concatenate(([0], np.cumsum([len(x) for x in parts]))).astype(np.int32)
+            values = np.concatenate(parts) if parts else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                names=["id", "n", "high", "low", "least"],
+                names=["id", "n", "high", "low", "parts"],
             )
 
     return sketch
 
 
-def _spare(n: int) -> int:
-    return n // 20
-
-
 def _set_maker(shingle_words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,31 +124,46 @@ def _set_maker(shingle_words: int):
     return sets
 
 
-def _with_relatives(points: DataFrame, percent: int) -> DataFrame:
-    """Ids of the points of which enough smallest shingles occur in another point."""
-    rows = points.select("id", "n", F.explode("least").alias("shingle"))
-    repeated = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle")
-    # A neighbour has at least percent/100 of this text's shingles, and so that part of its spare ones.
-    needed = F.expr(f"floor(floor(n * {percent} / 100) / 20) + 1")
-    return (rows.join(repeated, "shingle").groupBy("id", "n").agg(F.count("*").alias("shared"))
-            .where(F.col("shared") >= needed).select("id"))
-
-
-def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """``region`` and ``id`` for the regions of each text's rarest shingles, merged where their smallest ids are equal."""
-    rows = sets.select("id", F.explode("shingles").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = rows.join(counts, "shingle").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
-    n = F.size("shingles")
-    # Shingles of one text alone come first in the order by rarity; they take their part of the prefix.
-    prefix = n - F.ceil(n * percent / F.lit(100)) + 1 - (n - F.size("common"))
-    rows = saved(
-        sets.join(shared, "id").where(prefix > 0)
-        .select("id", F.explode(F.slice("common", F.lit(1), prefix.cast("int"))).alias("c"))
-        .select(F.col("c.shingle").alias("shingle"), "id"), "regions")
-    first = rows.groupBy("shingle").agg(F.min("id").alias("region"), F.count("*").alias("members")).where("members > 1")
-    return rows.join(first, "shingle").select("region", "id").distinct()
+def _regions(points: DataFrame) -> DataFrame:
+    """``region``, ``id`` and ``members`` for every part that several points have in common."""
+    rows = points.select(F.explode("parts").alias("region"), "id")
+    sizes = rows.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
+    return rows.join(sizes, "region")
+
+
+def _with_pivots(regions: DataFrame) -> DataFrame:
+    """Adds ``pivot``, the member of each region that has the most company in all its regions."""
+    company = regions.groupBy("id").agg(F.sum("members").alias("company"))
+    pivots = regions.join(company, "id").groupBy("region").agg(
+        F.max(F.struct("company", (-F.col("id")).alias("id"))).alias("most"))
+    return regions.join(pivots.select("region", (-F.col("most.id")).alias("pivot")), "region")
+
+
+def _links_to_pivots(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of a text and one of its pivots that are near enough."""
+    pairs = regions.where("id <> pivot").select("id", "pivot").distinct()
+    other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("core"))
+    both = F.size(F.array_intersect("shingles", "core"))
+    return pairs.join(sets, "id").join(other, "pivot").where(
+        100 * both >= percent * (F.size("shingles") + F.size("core") - both)
+    ).select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+
+
+def _unsettled(regions: DataFrame, found: DataFrame) -> DataFrame:
+    """Regions that hold several components besides their pivot; those with the same members are kept once."""
+    members = regions.where("id <> pivot").join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "region", "id", F.coalesce("component", "id").alias("component"))
+    return _mixed_once(members)
+
+
+def _mixed_once(members: DataFrame) -> DataFrame:
+    """``region`` and ``id`` of regions with several components; regions with the same members are kept once."""
+    digests = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(38,0)")).alias(f"digest{k}") for k in (1, 2)]
+    mixed = members.groupBy("region").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), *digests
+    ).where("low <> high")
+    once = mixed.groupBy("members", "digest1", "digest2").agg(F.min("region").alias("region")).select("region")
+    return members.join(once, "region").select("region", "id")
 
 
 def _cells(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -163,32 +212,41 @@ def _next_regions(cells: DataFrame, found: DataFrame, percent: int) -> DataFrame
     near = saved(shared.where(prefix > 0).select(
         "region", "id", "component", F.explode(F.slice("shared", F.lit(1), prefix.cast("int"))).alias("s"),
     ).select(F.xxhash64("region", "s.shingle").alias("region"), "id", "component"), "near")
-    digests = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(38,0)")).alias(f"digest{k}") for k in (1, 2)]
-    unsettled = near.groupBy("region").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), *digests
-    ).where("low <> high")
-    # Regions with the same members are joined once.
-    once = unsettled.groupBy("members", "digest1", "digest2").agg(F.min("region").alias("region")).select("region")
-    return near.join(once, "region").select("region", "id")
+    return _mixed_once(near)
 
 
-def _join_regions(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join_regions(regions: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked texts but the smallest of each component."""
-    found = None
     while True:
         regions = saved(regions, "regions")
-        if found is not None and regions.isEmpty():
+        if regions.isEmpty():
             return found
         cells = saved(_cells(regions, sets, percent), "cells")
         central = cells.groupBy("region").agg(F.min(F.struct("cost", "id")).alias("c"))
         links = cells.join(central, "region").where("cost + c.cost <= 0").select(
             F.col("id").alias("a"), F.col("c.id").alias("b"))
-        if found is not None:
-            links = links.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        found = saved(connected_components(links), "components")
+        links = links.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        found = connected_components(links)
         regions = _next_regions(cells, found, percent)
 
 
+def _groups(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    sketches = saved(
+        rows.mapInArrow(_sketcher(shingle_words, percent), "id long, n long, high long, low long, parts array<long>"),
+        "sketches")
+    same = ["n", "high", "low"]
+    points = sketches.where("n > 0").groupBy(same).agg(F.min("id").alias("point"))
+    placed = saved(sketches.select("id", *same).join(points, same, "left").select("id", "n", "point"), "points")
+    alone = sketches.join(placed.where("id = point").select("id").distinct(), "id", "left_semi")
+    regions = saved(_with_pivots(saved(_regions(alone), "parts")), "regions")
+    sets = saved(rows.join(regions.select("id").distinct(), "id", "left_semi").mapInArrow(
+        _set_maker(shingle_words), "id long, shingles array<long>"), "sets")
+    found = connected_components(_links_to_pivots(regions, sets, percent))
+    links = _join_regions(_unsettled(regions, found), found, sets, percent)
+    return (placed.join(links.select(F.col("node").alias("point"), "component"), "point", "left")
+            .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "point", "id").alias("component_id")))
+
+
 def near_duplicate_groups(texts: DataFrame, id_col: str, text_col: str, shingle_words: int = 5,
                           percent: int = 80) -> DataFrame:
     """Group texts that are linked, directly or through others, by Jaccard similarity.
@@ -203,16 +261,4 @@ def near_duplicate_groups(texts: DataFrame, id_col: str, text_col: str, shingle_
     """
     rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
         "id is not null")
-    sketches = saved(
-        rows.mapInArrow(_sketcher(shingle_words, percent), "id long, n long, high long, low long, least array<long>"),
-        "sketches")
-    same = ["n", "high", "low"]
-    points = sketches.where("n > 0").groupBy(same).agg(F.min("id").alias("point"))
-    placed = saved(sketches.select("id", *same).join(points, same, "left").select("id", "n", "point"), "points")
-    alone = sketches.join(placed.where("id = point").select("id").distinct(), "id", "left_semi")
-    related = saved(_with_relatives(alone, percent), "related")
-    sets = saved(rows.join(related, "id", "left_semi").mapInArrow(_set_maker(shingle_words), "id long, shingles array<long>"),
-                 "sets")
-    links = _join_regions(_regions(sets, percent), sets, percent)
-    return (placed.join(links.select(F.col("node").alias("point"), "component"), "point", "left")
-            .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "point", "id").alias("component_id")))
+    return finished(rows.sparkSession, lambda: _groups(rows, shingle_words, percent), "groups")

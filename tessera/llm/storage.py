@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import job_folder
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.
@@ -14,5 +19,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     size of the result, so that it broadcasts the table only if it is small.
     """
     path = job_folder(df.sparkSession, name)
+    if _passing.get() is not None:
+        _passing.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Save what ``build`` returns, and delete the tables that it saved on its way.
+
+    Nothing but the result may use these tables afterwards.
+    """
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        result = build()
+        _passing.reset(outer)
+        outer = None
+        return saved(result, name)
+    finally:
+        if outer is not None:
+            _passing.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tessera.llm.jaccard_join import near_duplicate_groups
+from tessera.llm.jaccard_join import _common_parts, near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,3 +72,30 @@ def test_clashing_columns_null_ids_and_empty_table(spark):
     found = near_duplicate_groups(table, "doc_id", "text").collect()
     assert {(r.id, r.n_shingles, r.component_id) for r in found} == {(1, 2, 1), (2, 2, 1), (3, 0, 3)}
     assert near_duplicate_groups(table.limit(0), "doc_id", "text").count() == 0
+
+
+def test_long_texts_and_sizes_at_the_edge_of_a_band(spark):
+    rng = random.Random(5)
+    long_text = [f"v{i}" for i in range(20000)]
+    rows = [long_text, edited(rng, long_text, 300), edited(rng, long_text, 1200), long_text[:17003], long_text[:16990]]
+    for size in range(4, 60):
+        words = [f"s{size}x{i}" for i in range(size)]
+        rows += [words, words + [f"t{i}" for i in range((size - 3) * 100 // 85 - size + 3)], words + ["t"] * (size // 5)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 4, 85)
+    assert {r.id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows, 4, 85)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_neighbours_have_a_part_in_common(percent):
+    rng = np.random.default_rng(3)
+    for n in [*range(1, 40), 150, 700, 3000]:
+        for _ in range(20):
+            one = np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+            lost = int(rng.integers(0, n - -(-n * percent // 100) + 1))
+            kept = rng.permutation(one)[lost:]
+            added = max(0, len(kept) * 100 // percent - n)
+            other = np.unique(np.concatenate((kept, rng.integers(0, 1 << 64, added, dtype=np.uint64))))
+            both = len(np.intersect1d(one, other))
+            assert 100 * both >= percent * (len(one) + len(other) - both)
+            assert len(np.intersect1d(_common_parts(one, percent), _common_parts(other, percent)))
