@@ -13,15 +13,18 @@ other text of the pivot's region:
    sizes is replicated to the regions of both.  A text without such a region has
    no neighbour.
 3. The member with the most company in its regions becomes a region's first
-   pivot.  Each text is compared once with each of its pivots.  Regions that are
-   then connected, apart from the pivot, are done; most of them are.  Until here
-   only ids enter regions, not sets.
+   pivot, and regions with the same pivot become one.  Each text is compared once
+   with each of its pivots.  By the triangle inequality, neighbours lie in the
+   same ring around a pivot or in adjacent ones, each as wide as the distance of
+   a link.  Members whose rings hold nothing but their own component are done.
+   Until here only ids enter regions, not sets.
 4. The next pivot of the other regions is their core: the shingles that more than
-   half of the members have.  Sets ``x`` and ``y`` link exactly if they differ in at most ``a * (n_x +
-   n_y)`` shingles, ``a = (1 - t) / (1 + t)``, and by the triangle inequality
-   they differ in at most as many as both differ from the pivot, ``d_x + d_y``.
-   So with ``cost = d - a * n`` every member whose cost and the least cost sum to
-   zero or less links to the member of least cost, without a comparison.
+   half of the members have.  Sets ``x`` and ``y`` link exactly if they differ in
+   at most ``a * (n_x + n_y)`` shingles, ``a = (1 - t) / (1 + t)``, and by the
+   triangle inequality they differ in at most as many as both differ from the
+   pivot, ``d_x + d_y``.  So with ``cost = d - a * n`` every member whose cost and
+   the least cost sum to zero or less links to the member of least cost, without
+   a comparison.
 5. Any other two neighbours have costs above zero together, and hence differ from
    the pivot in at least one common shingle.  The members that differ in one
    shingle are a region of the next step.  As they are at most half of the region,
@@ -139,21 +142,31 @@ def _with_pivots(regions: DataFrame) -> DataFrame:
     return regions.join(pivots.select("region", (-F.col("most.id")).alias("pivot")), "region")
 
 
-def _links_to_pivots(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` of a text and one of its pivots that are near enough."""
+def _pivot_distances(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each text with each of its pivots: whether they are linked, and their distance in whole radii of a link."""
     pairs = regions.where("id <> pivot").select("id", "pivot").distinct()
     other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("core"))
     both = F.size(F.array_intersect("shingles", "core"))
-    return pairs.join(sets, "id").join(other, "pivot").where(
-        100 * both >= percent * (F.size("shingles") + F.size("core") - both)
-    ).select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+    union = F.size("shingles") + F.size("core") - F.col("both")
+    # Whole numbers, so that no rounding moves a text out of its neighbours' reach.
+    return pairs.join(sets, "id").join(other, "pivot").withColumn("both", both).select(
+        "id", "pivot", (100 * F.col("both") >= percent * union).alias("linked"),
+        F.expr("100 * (size(shingles) + size(core) - 2 * both)").cast("long").alias("apart"),
+        (union * (100 - percent)).cast("long").alias("radius"),
+    ).select("id", "pivot", "linked", F.expr("apart div radius").alias("ring"))
 
 
-def _unsettled(regions: DataFrame, found: DataFrame) -> DataFrame:
-    """Regions that hold several components besides their pivot; those with the same members are kept once."""
-    members = regions.where("id <> pivot").join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "region", "id", F.coalesce("component", "id").alias("component"))
-    return _mixed_once(members)
+def _unsettled(distances: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the pivots' regions that may have neighbours not yet connected to them.
+
+    Distances of neighbours to a pivot differ by one radius of a link at most, so
+    only members in the same ring around it or the next one come into question.
+    """
+    members = distances.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        F.col("pivot").alias("region"), "id", "ring", F.coalesce("component", "id").alias("component"))
+    near = members.select("region", F.explode(F.expr("array(ring - 1, ring, ring + 1)")).alias("ring"), "component")
+    mixed = near.groupBy("region", "ring").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return _mixed_once(members.join(mixed.where("low <> high"), ["region", "ring"]).select("region", "id", "component"))
 
 
 def _mixed_once(members: DataFrame) -> DataFrame:
@@ -241,8 +254,9 @@ def _groups(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     regions = saved(_with_pivots(saved(_regions(alone), "parts")), "regions")
     sets = saved(rows.join(regions.select("id").distinct(), "id", "left_semi").mapInArrow(
         _set_maker(shingle_words), "id long, shingles array<long>"), "sets")
-    found = connected_components(_links_to_pivots(regions, sets, percent))
-    links = _join_regions(_unsettled(regions, found), found, sets, percent)
+    distances = saved(_pivot_distances(regions, sets, percent), "distances")
+    found = connected_components(distances.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    links = _join_regions(_unsettled(distances, found), found, sets, percent)
     return (placed.join(links.select(F.col("node").alias("point"), "component"), "point", "left")
             .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "point", "id").alias("component_id")))
 
