@@ -18,19 +18,21 @@ other text of the pivot's region:
    same ring around a pivot or in adjacent ones, each as wide as the distance of
    a link.  Members whose rings hold nothing but their own component are done.
    Until here only ids enter regions, not sets.
-4. The next pivot of the other regions is their core: the shingles that more than
-   half of the members have.  Sets ``x`` and ``y`` link exactly if they differ in
-   at most ``a * (n_x + n_y)`` shingles, ``a = (1 - t) / (1 + t)``, and by the
-   triangle inequality they differ in at most as many as both differ from the
-   pivot, ``d_x + d_y``.  So with ``cost = d - a * n`` every member whose cost and
-   the least cost sum to zero or less links to the member of least cost, without
-   a comparison.
+4. Sets ``x`` and ``y`` link exactly if they differ in at most ``a * (n_x + n_y)``
+   shingles, ``a = (1 - t) / (1 + t)``, and by the triangle inequality they differ
+   in at most as many as both differ from the pivot, ``d_x + d_y``.  So with
+   ``cost = d - a * n`` every member whose cost and the least cost sum to zero or
+   less links to the member of least cost, without a comparison.
 5. Any other two neighbours have costs above zero together, and hence differ from
    the pivot in at least one common shingle.  The members that differ in one
-   shingle are a region of the next step.  As they are at most half of the region,
-   the recursion ends after a logarithmic number of steps.  The costs say how many
-   differences a member shares at least with any neighbour not yet connected to
-   it, so it only joins the regions of its rarest ones, which is enough to meet.
+   shingle are a region of the next step.  The costs say how many differences a
+   member shares at least with any neighbour not yet connected to it, so it only
+   joins the regions of its rarest ones, which is enough to meet.  There it is
+   compared with a few members as pivots, as in step 3.
+6. If that leaves regions with several components, their pivot is their core, the
+   shingles that more than half of the members have.  From there on a next region
+   is at most half as large, so the recursion ends after a logarithmic number of
+   steps.
 
 No region is gathered in one task, and no region lists all its pairs.
 """
@@ -39,6 +41,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +52,9 @@ from tessera.llm.components import connected_components
 from tessera.llm.hashing import mix, shingle_set
 from tessera.llm.storage import finished, saved
 
+#: Members of a region that all others are compared with before it is split further.
+_PIVOTS = 3
+
 
 def _least_common(n: np.ndarray | int, percent: int):
     """Fewest shingles that a set of ``n`` shares with any neighbour."""
@@ -142,9 +148,8 @@ def _with_pivots(regions: DataFrame) -> DataFrame:
     return regions.join(pivots.select("region", (-F.col("most.id")).alias("pivot")), "region")
 
 
-def _pivot_distances(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pivot_distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each text with each of its pivots: whether they are linked, and their distance in whole radii of a link."""
-    pairs = regions.where("id <> pivot").select("id", "pivot").distinct()
     other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("core"))
     both = F.size(F.array_intersect("shingles", "core"))
     union = F.size("shingles") + F.size("core") - F.col("both")
@@ -156,41 +161,53 @@ def _pivot_distances(regions: DataFrame, sets: DataFrame, percent: int) -> DataF
     ).select("id", "pivot", "linked", F.expr("apart div radius").alias("ring"))
 
 
+def _with_component(members: DataFrame, found: DataFrame, name: str = "id") -> DataFrame:
+    """Adds the ``component`` of the column ``name``."""
+    return members.join(found.withColumnRenamed("node", name), name, "left").withColumn(
+        "component", F.coalesce("component", name))
+
+
 def _unsettled(distances: DataFrame, found: DataFrame) -> DataFrame:
     """Members of the pivots' regions that may have neighbours not yet connected to them.
 
     Distances of neighbours to a pivot differ by one radius of a link at most, so
     only members in the same ring around it or the next one come into question.
     """
-    members = distances.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        F.col("pivot").alias("region"), "id", "ring", F.coalesce("component", "id").alias("component"))
+    members = _with_component(distances.select(F.col("pivot").alias("region"), "id", "ring"), found)
     near = members.select("region", F.explode(F.expr("array(ring - 1, ring, ring + 1)")).alias("ring"), "component")
     mixed = near.groupBy("region", "ring").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return _mixed_once(members.join(mixed.where("low <> high"), ["region", "ring"]).select("region", "id", "component"))
+    return _mixed_once(members.join(mixed.where("low <> high"), ["region", "ring"]).select(
+        "region", "id", "component")).withColumn("pivot", F.col("region"))
 
 
 def _mixed_once(members: DataFrame) -> DataFrame:
-    """``region`` and ``id`` of regions with several components; regions with the same members are kept once."""
+    """``region``, ``id`` and ``members`` of regions with several components; regions with the same members are kept once."""
     digests = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(38,0)")).alias(f"digest{k}") for k in (1, 2)]
     mixed = members.groupBy("region").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), *digests
     ).where("low <> high")
-    once = mixed.groupBy("members", "digest1", "digest2").agg(F.min("region").alias("region")).select("region")
-    return members.join(once, "region").select("region", "id")
+    once = mixed.groupBy("members", "digest1", "digest2").agg(F.min("region").alias("region")).select("region", "members")
+    return members.join(once, "region").select("region", "id", "members")
+
 
+def _cores(members: DataFrame) -> DataFrame:
+    """Per region, the shingles that more than half of its members have."""
+    return (members.select("region", "members", F.explode("shingles").alias("shingle"))
+            .groupBy("region", "members", "shingle").agg(F.count("*").alias("texts")).where("2 * texts > members")
+            .groupBy("region").agg(F.collect_list("shingle").alias("core")))
 
-def _cells(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def _cells(regions: DataFrame, sets: DataFrame, percent: int, by_core: bool) -> DataFrame:
     """Members with the shingles in which they differ from their region's pivot, and the cost of these."""
     members = regions.join(sets, "id")
-    half = regions.groupBy("region").agg((F.count("*") / 2).alias("half"))
-    pivots = (members.select("region", F.explode("shingles").alias("shingle")).groupBy("region", "shingle")
-              .agg(F.count("*").alias("texts")).join(half, "region").where("texts > half")
-              .groupBy("region").agg(F.collect_list("shingle").alias("pivot")))
-    pivot = F.coalesce("pivot", F.array().cast("array<long>"))
+    if by_core:
+        members = members.join(_cores(members), "region", "left")
+    else:
+        members = members.join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("core")), "pivot")
+    pivot = F.coalesce("core", F.array().cast("array<long>"))
     differing = F.concat(F.array_except("shingles", pivot), F.array_except(pivot, "shingles"))
     cost = (100 + percent) * F.size("differing") - (100 - percent) * F.size("shingles")
-    return (members.join(pivots, "region", "left").withColumn("differing", differing)
-            .select("region", "id", "differing", cost.cast("long").alias("cost")))
+    return members.withColumn("differing", differing).select("region", "id", "differing", cost.cast("long").alias("cost"))
 
 
 def _with_rivals(members: DataFrame) -> DataFrame:
@@ -211,8 +228,7 @@ def _next_regions(cells: DataFrame, found: DataFrame, percent: int) -> DataFrame
     another component, and as in the first step it is enough to place it in the
     regions of its rarest ``shared - needed + 1`` differences.
     """
-    members = _with_rivals(cells.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "region", "id", "cost", "differing", F.coalesce("component", "id").alias("component")))
+    members = _with_rivals(_with_component(cells, found))
     needed = F.ceil((F.col("cost") + F.col("rival")) / (2 * (100 + percent)))
     rows = saved(members.withColumn("needed", needed).where(F.col("needed") <= F.size("differing")).select(
         "region", "id", "component", "needed", F.explode("differing").alias("shingle")), "differences")
@@ -228,19 +244,32 @@ def _next_regions(cells: DataFrame, found: DataFrame, percent: int) -> DataFrame
     return _mixed_once(near)
 
 
+def _connected(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    return connected_components(links.toDF("a", "b").union(found.select("node", "component")))
+
+
 def _join_regions(regions: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked texts but the smallest of each component."""
-    while True:
+    for step in count():
         regions = saved(regions, "regions")
         if regions.isEmpty():
             return found
-        cells = saved(_cells(regions, sets, percent), "cells")
+        cells = saved(_cells(regions, sets, percent, step > 0), "cells")
         central = cells.groupBy("region").agg(F.min(F.struct("cost", "id")).alias("c"))
         links = cells.join(central, "region").where("cost + c.cost <= 0").select(
             F.col("id").alias("a"), F.col("c.id").alias("b"))
-        links = links.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        found = connected_components(links)
+        found = _connected(found, links)
         regions = _next_regions(cells, found, percent)
+        for _ in range(_PIVOTS):
+            regions = saved(regions, "parts")
+            if regions.isEmpty():
+                return found
+            near = saved(_with_pivots(regions), "regions")
+            apart = _with_component(near.select("id", "pivot").distinct(), found).withColumnRenamed("component", "own")
+            pairs = _with_component(apart, found, "pivot").where("own <> component").select("id", "pivot")
+            found = _connected(found, _pivot_distances(pairs, sets, percent).where("linked").select("id", "pivot"))
+            regions = _mixed_once(_with_component(near.where("id <> pivot").select("region", "id"), found))
 
 
 def _groups(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -254,7 +283,8 @@ def _groups(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     regions = saved(_with_pivots(saved(_regions(alone), "parts")), "regions")
     sets = saved(rows.join(regions.select("id").distinct(), "id", "left_semi").mapInArrow(
         _set_maker(shingle_words), "id long, shingles array<long>"), "sets")
-    distances = saved(_pivot_distances(regions, sets, percent), "distances")
+    pairs = regions.where("id <> pivot").select("id", "pivot").distinct()
+    distances = saved(_pivot_distances(pairs, sets, percent), "distances")
     found = connected_components(distances.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
     links = _join_regions(_unsettled(distances, found), found, sets, percent)
     return (placed.join(links.select(F.col("node").alias("point"), "component"), "point", "left")
