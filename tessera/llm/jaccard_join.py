@@ -136,8 +136,12 @@ def _set_maker(shingle_words: int):
 def _regions(points: DataFrame) -> DataFrame:
     """``region``, ``id`` and ``members`` for every part that several points have in common."""
     rows = points.select(F.explode("parts").alias("region"), "id")
-    sizes = rows.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
-    return rows.join(sizes, "region")
+    sizes = saved(rows.groupBy("region").agg(
+        F.count("*").alias("members"), F.min("id").alias("low"), F.max("id").alias("high")).where("members > 1"), "sizes")
+    # Most regions are pairs, which need no look at the rows again.
+    pairs = sizes.where("members = 2").select("region", F.explode(F.array("low", "high")).alias("id"), "members")
+    larger = saved(sizes.where("members > 2").select("region", "members"), "larger")
+    return pairs.union(rows.join(larger, "region").select("region", "id", "members"))
 
 
 def _with_pivots(regions: DataFrame) -> DataFrame:
@@ -281,7 +285,8 @@ def _groups(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     placed = saved(sketches.select("id", *same).join(points, same, "left").select("id", "n", "point"), "points")
     alone = sketches.join(placed.where("id = point").select("id").distinct(), "id", "left_semi")
     regions = saved(_with_pivots(saved(_regions(alone), "parts")), "regions")
-    sets = saved(rows.join(regions.select("id").distinct(), "id", "left_semi").mapInArrow(
+    related = saved(regions.select("id").distinct(), "related")
+    sets = saved(rows.join(related, "id", "left_semi").mapInArrow(
         _set_maker(shingle_words), "id long, shingles array<long>"), "sets")
     pairs = regions.where("id <> pivot").select("id", "pivot").distinct()
     distances = saved(_pivot_distances(pairs, sets, percent), "distances")
