@@ -29,16 +29,20 @@ BANDS = {
     "han": (0.3, 3.0, 0.80, 3.0),
     "other": (0.3, 9.0, 1.00, 2.0),
 }
-#: First and last code points of the scripts' letters.
+#: First UTF-8 bytes of the scripts' letters.
 LETTERS = {
-    "latin": r"[A-Za-zÀ-ɏ]", "cyrillic": r"[Ѐ-ԯ]", "greek": r"[Ͱ-Ͽ]",
-    "arabic": r"[؀-ۿ]", "han": r"[぀-ヿ一-鿿]",
+    "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)],
+    "cyrillic": [*range(0xD0, 0xD5)],
+    "greek": [*range(0xCD, 0xD0)],
+    "arabic": [*range(0xD8, 0xDC)],
+    "han": [*range(0xE3, 0xEA)],
+    "other": [0xCA, 0xCB, *range(0xD5, 0xD8), *range(0xDC, 0xE2), *range(0xEA, 0xEE)],
 }
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Bytes that begin a character of a word.
 STARTS = IS_WORD & ((np.arange(256) & 0xC0) != 0x80)
 MEASURED = ("id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_tokens long, n_byte_tokens long, token_entropy double")
+            "n_tokens long, n_byte_tokens long, token_entropy double, script string")
 DOCS_AT_ONCE = 1000
 
 
@@ -69,6 +73,13 @@ def duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def script_of(counts: np.ndarray) -> str:
+    """The script of most letters, given how often each byte occurs; ``other`` without letters."""
+    letters = {name: int(counts[first].sum()) for name, first in LETTERS.items()}
+    most = max(letters, key=letters.get)
+    return most if letters[most] else "other"
+
+
 def _entropy(tokens: np.ndarray) -> float:
     if not len(tokens):
         return 0.0
@@ -112,11 +123,11 @@ def _measurer(vocabulary: str):
                 hashes = [word_hashes(text) for text in texts]
                 rows = []
                 for text, words, tokens in zip(texts, hashes, token_ids(texts, hashes), strict=True):
-                    data = np.frombuffer(text, dtype=np.uint8)
+                    counts = np.bincount(np.frombuffer(text, dtype=np.uint8), minlength=256)
                     rows.append((
-                        len(words), int(np.count_nonzero(STARTS[data])), int(np.count_nonzero(SYMBOLS[data])),
+                        len(words), int(counts[STARTS].sum()), int(counts[SYMBOLS].sum()),
                         duplicate_lines(text), repeated_words(words), len(tokens),
-                        int(np.count_nonzero(is_byte[tokens])), _entropy(tokens)))
+                        int(np.count_nonzero(is_byte[tokens])), _entropy(tokens), script_of(counts)))
                 columns = [pa.array(c) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
 
@@ -129,20 +140,13 @@ def apply_quality_rules(texts: DataFrame, id_col: str, text_col: str, vocabulary
 
     ``base_failed``: fewer than 10 words, or over 20% of the words in repeated
     five-word windows.  ``kept``: not so, and chars per token, byte-fallback share
-    and token entropy within the ``bands`` of the text's script, the one of its
-    first letter.  Null texts have no words, so they fail; repeated rows are
+    and token entropy within the ``bands`` of the text's script, the one of most
+    of its letters.  Null texts have no words, so they fail; repeated rows are
     judged one by one; other columns are ignored.  ``vocabulary`` is the path of a
     SentencePiece model on every executor.
     """
-    text = F.col(text_col)
-    first = F.regexp_extract(text, r"\p{L}", 0)
-    script = F.lit("other")
-    for name, letters in LETTERS.items():
-        script = F.when(first.rlike(letters), name).otherwise(script)
-    rows = texts.select(
-        F.struct(F.col(id_col).cast("long").alias("id"), script.alias("script")).alias("key"), text.cast("binary").alias("text"))
-    schema = MEASURED.replace("id long", "key struct<id:long,script:string>", 1)
-    measured = rows.mapInArrow(_renamed(_measurer(vocabulary)), schema).select("key.*", "*").drop("key")
+    rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    measured = rows.mapInArrow(_measurer(vocabulary), MEASURED)
     per_token = F.col("word_chars") / F.greatest("n_tokens", F.lit(1))
     byte_share = F.col("n_byte_tokens") / F.greatest("n_tokens", F.lit(1))
     usual = F.lit(False)
@@ -153,11 +157,3 @@ def apply_quality_rules(texts: DataFrame, id_col: str, text_col: str, vocabulary
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (measured.withColumn("chars_per_token", per_token).withColumn("byte_share", byte_share)
             .withColumn("base_failed", failed).withColumn("kept", ~failed & usual))
-
-
-def _renamed(measure):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in measure(batches):
-            yield batch.rename_columns(["key", *batch.schema.names[1:]])
-
-    return run

@@ -40,3 +40,12 @@ def test_measures_equal_plain_counts(spark):
         assert not (r.kept and r.base_failed)
     assert found[len(TEXTS) - 1].kept
     assert apply_quality_rules(table.limit(0), "doc_id", "text", path).count() == 0
+
+
+def test_script_is_that_of_most_letters(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = {"GPU " + "漢字かな文字 " * 12: "han", "漢字 " + "plain words of text " * 5: "latin", "Ω " + "слово дело " * 9: "cyrillic",
+             "12 34 …": "other", "שלום עולם abc": "other", "ok λόγος λόγος": "greek", "a مرحبا": "arabic"}
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.id: r.script for r in apply_quality_rules(table, "doc_id", "text", path).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
