@@ -7,7 +7,7 @@ information, ``log(N * n(t, e) / (n(t) * n(e)))``, as a share of what knowing th
 value itself would say, ``log(N / n(e))``.  ``N`` and ``n(t)`` count documents of
 the whole corpus; ``n(t, e)`` and ``n(e)`` count different surroundings of the
 value, so that copies of a document count once.  Terms above a threshold are
-removed from the value's surroundings too.
+removed from every document that holds the value, wherever they stand in it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import saved
+from tessera.llm.storage import finished, saved
 
 #: Patterns by kind.  Lookbehinds and possessive repeats keep matching linear in a text's length.
 PATTERNS = {
@@ -31,9 +31,9 @@ SURROUNDINGS = 60
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
-def _placed(text: Column, pattern: str, kind: int) -> Column:
+def _placed(text: Column, pattern: Column, kind: int) -> Column:
     """``(start, kind, end, value)`` of all matches, in code points."""
-    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
+    found = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"),
                          F.split(text, pattern, -1).alias("gap"))
 
     def add(spans: Column, x: Column) -> Column:
@@ -42,7 +42,7 @@ def _placed(text: Column, pattern: str, kind: int) -> Column:
                         x["value"].alias("value"))
         return F.when(x["value"].isNull(), spans).otherwise(F.concat(spans, F.array(span)))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, F.array().cast(f"array<{SPAN}>"), add)).otherwise(
+    return F.when(F.rlike(text, pattern), F.aggregate(found, F.array().cast(f"array<{SPAN}>"), add)).otherwise(
         F.array().cast(f"array<{SPAN}>"))
 
 
@@ -62,24 +62,28 @@ def _is_valid(kind: str, value: Column) -> Column:
 def find_patterns(text: Column) -> Column:
     """Valid matches of all patterns, by start and kind; a null text has none."""
     text = F.coalesce(text, F.lit(""))
-    parts = [_valid(_placed(text, pattern, i), kind) for i, (kind, pattern) in enumerate(PATTERNS.items())]
+    parts = [_valid(_placed(text, F.lit(pattern), i), kind) for i, (kind, pattern) in enumerate(PATTERNS.items())]
     return F.array_sort(F.concat(*parts))
 
 
+def _outside(spans: str, start: Column, end: Column) -> Column:
+    return ~F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
+
+
 def _revealing(texts: DataFrame, spans: DataFrame, threshold: float, min_surroundings: int) -> DataFrame:
-    """``id``, ``digest`` and ``terms``: spans of the terms that reveal a value beside them."""
-    near = (spans.where(F.size("spans") > 0).select("id", "digest", "text", "spans", F.explode("spans").alias("s"))
-            .select("id", "digest", "spans", F.col("s.value").alias("value"),
+    """``id``, ``digest`` and ``terms``: spans of the terms that reveal a value of the same text."""
+    kind = KINDS.index("term")
+    found = spans.where(F.size("spans") > 0)
+    near = (found.select("text", "spans", F.explode("spans").alias("s"))
+            .select("spans", F.col("s.value").alias("value"),
                     F.greatest(F.col("s.start") - SURROUNDINGS, F.lit(0)).alias("from"), F.col("s.end").alias("to"), "text")
             .withColumn("around", F.expr(f"substring(text, `from` + 1, `to` - `from` + {SURROUNDINGS})")).drop("text"))
     terms = saved(
-        near.select("id", "digest", "spans", "value", "from", F.xxhash64("around").alias("around"),
-                    F.explode(_placed(F.col("around"), TERM, KINDS.index("term"))).alias("t"))
-        .select("id", "digest", "value", "around", F.lower("t.value").alias("term"), "spans",
-                (F.col("from") + F.col("t.start")).alias("start"), (F.col("from") + F.col("t.end")).alias("end"),
-                F.col("t.value").alias("written"))
-        .where(~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))).drop("spans"), "terms")
-    together = terms.select("value", "term", "around").distinct().groupBy("value", "term").agg(F.count("*").alias("both"))
+        near.select("spans", "value", "from", F.xxhash64("around").alias("around"),
+                    F.explode(_placed(F.col("around"), F.lit(TERM), kind)).alias("t"))
+        .where(_outside("spans", F.col("from") + F.col("t.start"), F.col("from") + F.col("t.end")))
+        .select("value", "around", F.lower("t.value").alias("term")).distinct(), "terms")
+    together = terms.groupBy("value", "term").agg(F.count("*").alias("both"))
     together = saved(together.where(F.col("both") >= min_surroundings), "together")
     values = terms.select("value", "around").distinct().groupBy("value").agg(F.count("*").alias("values"))
     words = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
@@ -88,8 +92,11 @@ def _revealing(texts: DataFrame, spans: DataFrame, threshold: float, min_surroun
     said = known - F.log(F.greatest(F.col("texts") / F.col("both"), F.lit(1.0)))
     revealing = (together.join(values, "value").join(words, "term")
                  .where(said >= threshold * known).select("value", "term"))
-    span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", F.col("written").alias("value"))
-    return terms.join(revealing, ["value", "term"]).groupBy("id", "digest").agg(F.collect_set(span).alias("terms"))
+    sought = (found.select("id", "digest", F.explode(F.array_distinct("spans.value")).alias("value")).join(revealing, "value")
+              .groupBy("id", "digest").agg(F.array_join(F.collect_set("term"), "|").alias("sought")))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "sought", F.lit(r")(?!\p{L})"))
+    places = F.filter(_placed(F.col("text"), pattern, kind), lambda t: _outside("spans", t["start"], t["end"]))
+    return found.dropDuplicates(["id", "digest"]).join(sought, ["id", "digest"]).select("id", "digest", places.alias("terms"))
 
 
 def find_personal_data(texts: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
@@ -98,7 +105,8 @@ def find_personal_data(texts: DataFrame, id_col: str, text_col: str, threshold:
 
     A span has its start and end in code points, end exclusive, the index of its
     kind in ``KINDS``, and its value.  A term must stand beside a value in
-    ``min_surroundings`` different surroundings to count.  Null and empty texts
+    ``min_surroundings`` different surroundings to count; then it is a span in
+    every text with that value, however far from it.  Null and empty texts
     have no spans; repeated rows get the same spans; other columns are ignored.
     """
     rows = texts.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
@@ -126,9 +134,11 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def remove_personal_data(texts: DataFrame, id_col: str, text_col: str, **settings) -> DataFrame:
     """The table with all personal data in its texts replaced by its kind; other columns pass through."""
-    found = find_personal_data(texts, id_col, text_col, **settings).where(F.size("spans") > 0).distinct().select(
-        F.col("id").alias("_pii_id"), F.col("digest").alias("_pii_digest"), F.col("spans").alias("_pii_spans"))
-    found = saved(found, "personal_data")
+    def places() -> DataFrame:
+        return find_personal_data(texts, id_col, text_col, **settings).where(F.size("spans") > 0).distinct().select(
+            F.col("id").alias("_pii_id"), F.col("digest").alias("_pii_digest"), F.col("spans").alias("_pii_spans"))
+
+    found = finished(texts.sparkSession, places, "personal_data")
     same = (texts[id_col] == found["_pii_id"]) & (F.xxhash64(texts[text_col]) == found["_pii_digest"])
     clean = F.when(F.col("_pii_spans").isNull(), F.col(text_col)).otherwise(redacted(F.col(text_col), F.col("_pii_spans")))
     return texts.join(found, same, "left").withColumn(text_col, clean).drop("_pii_id", "_pii_digest", "_pii_spans")

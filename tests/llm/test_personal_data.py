@@ -64,3 +64,21 @@ def test_terms_beside_a_value_are_removed_if_they_reveal_it(spark):
     assert all(clean[i] == text for i, text in rows[6:])
     assert KINDS[-1] == "term"
     assert remove_personal_data(table.limit(0), "doc_id", "text").columns == table.columns
+
+
+def test_revealing_terms_go_wherever_they_stand(spark):
+    rng = random.Random(6)
+    common = ["house", "river", "stone", "bridge", "green", "market"]
+
+    def words(n):
+        return " ".join(rng.choice(common) for _ in range(n))
+
+    rows = [(i, f"{words(4)} Zanzibarian bob@mail.example {words(4)}") for i in range(6)]
+    rows += [(6, f"ZANZIBARIAN, {words(3000)} zanzibarians bob@mail.example"), (7, f"Zanzibarian {words(9)}")]
+    rows += [(i, words(12)) for i in range(8, 200)]
+    table = spark.createDataFrame([*rows, rows[6]], "doc_id long, text string")
+    clean = [(r.doc_id, r.text) for r in remove_personal_data(table, "doc_id", "text").collect()]
+    assert len(clean) == len(rows) + 1
+    far = rows[6][1].replace("ZANZIBARIAN", "[TERM]").replace("bob@mail.example", "[EMAIL]")
+    assert [text for i, text in clean if i == 6] == [far, far]
+    assert dict(clean)[7] == rows[7][1]
