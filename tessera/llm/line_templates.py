@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import saved
+from tessera.llm.storage import finished, saved
 
 LEADING_TOKENS = 2
 HALF_TOKENS = 8
@@ -108,7 +108,21 @@ def _recurring(lines: DataFrame, min_families: int, min_short_families: int) ->
     families = _families(rest.where(~F.col("alone")))
     more = (rest.join(families, "digest", "left").select("template", "short", F.coalesce("family", "digest").alias("family")).distinct()
               .groupBy("template", "short").agg(F.count("*").alias("families")).where(F.col("families") >= needed))
-    return saved(sure.union(more.select("template")), "recurring")
+    return sure.union(more.select("template"))
+
+
+def _places_to_cut(texts: DataFrame, id_col: str, text_col: str, min_families: int, min_tokens: int,
+                   min_short_families: int) -> DataFrame:
+    """``_tpl_id`` and ``_tpl_digest`` of texts with recurring parts, and the places of these in ``_tpl_cut``."""
+    text = F.col(text_col)
+    lines = texts.where(text.isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    parts = lines.select("id", "digest", "place", F.posexplode(_tested(F.col("line"))).alias("part", "line"))
+    parts = saved(_with_templates(parts, min_tokens).select("id", "digest", "place", "part", "short", "templates"), "lines")
+    recurring = finished(texts.sparkSession, lambda: _recurring(parts, min_families, min_short_families), "recurring")
+    return (parts.select("id", "digest", "place", "part", F.explode("templates").alias("template")).join(recurring, "template")
+            .groupBy(F.col("id").alias("_tpl_id"), F.col("digest").alias("_tpl_digest"))
+            .agg(F.collect_set(F.struct("place", "part")).alias("_tpl_cut")))
 
 
 def drop_recurring_lines(texts: DataFrame, id_col: str, text_col: str, min_families: int = 3, min_tokens: int = 4,
@@ -122,15 +136,8 @@ def drop_recurring_lines(texts: DataFrame, id_col: str, text_col: str, min_famil
     that a column named ``dropped_lines`` is replaced.
     """
     text = F.col(text_col)
-    lines = texts.where(text.isNotNull() & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    parts = lines.select("id", "digest", "place", F.posexplode(_tested(F.col("line"))).alias("part", "line"))
-    parts = saved(_with_templates(parts, min_tokens).select("id", "digest", "place", "part", "short", "templates"), "lines")
-    recurring = _recurring(parts, min_families, min_short_families)
-    dropped = saved(
-        parts.select("id", "digest", "place", "part", F.explode("templates").alias("template")).join(recurring, "template")
-        .groupBy("id", "digest").agg(F.collect_set(F.struct("place", "part")).alias("cut")), "dropped")
-    found = dropped.select(F.col("id").alias("_tpl_id"), F.col("digest").alias("_tpl_digest"), F.col("cut").alias("_tpl_cut"))
+    found = finished(texts.sparkSession, lambda: _places_to_cut(
+        texts, id_col, text_col, min_families, min_tokens, min_short_families), "dropped")
     same = (texts[id_col] == found["_tpl_id"]) & (F.xxhash64(texts[text_col]) == found["_tpl_digest"])
 
     def left(line: Column, place: Column) -> Column:
