@@ -17,26 +17,37 @@ SESSION_GAP_MS = 30_000
 HOUR_US = 3_600_000_000
 
 
-def with_session(frames: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_us: int = HOUR_US) -> DataFrame:
-    """``frames`` with the number of their client's session, from 1.
+def with_run(frames: DataFrame, name: str, breaks, fields: tuple[str, ...] = (), bucket_us: int = HOUR_US) -> DataFrame:
+    """``frames`` with the number, from 1, of the run of successive frames of its client that each is in.
 
-    A session starts with a client's first frame and with each frame more than
-    ``gap_ms`` after the one before it in capture time.
+    Frames follow each other by capture time, then frame id.  ``breaks(row, before)``
+    tells whether a frame starts a new run, given two structs of ``us`` (capture time in
+    microseconds), ``frame_id`` and ``fields``.
     """
-    def apart(later: str, earlier: str):
-        return F.coalesce((F.col(later) - F.col(earlier) > gap_ms * 1000).cast("int"), F.lit(0))
+    def starts(row: str, before: str):
+        return F.when(F.col(before).isNotNull() & breaks(F.col(row), F.col(before)), 1).otherwise(0)
 
     keys = ["client_id", "hour"]
-    timed = frames.withColumn("us", F.unix_micros("ts")).withColumn("hour", bucket_of("ts", bucket_us))
-    order = Window.partitionBy(*keys).orderBy("us")
-    timed = timed.withColumn("previous", F.lag("us").over(order)).withColumn("starts", apart("us", "previous"))
-    hours = timed.groupBy(*keys).agg(F.min("us").alias("first"), F.max("us").alias("last"), F.sum("starts").alias("inner"))
+    row = F.struct(F.unix_micros("ts").alias("us"), "frame_id", *fields)
+    timed = frames.withColumn("row", row).withColumn("hour", bucket_of("ts", bucket_us))
+    order = Window.partitionBy(*keys).orderBy("row.us", "row.frame_id")
+    timed = timed.withColumn("before", F.lag("row").over(order)).withColumn("starts", starts("row", "before"))
+    hours = timed.groupBy(*keys).agg(F.min("row").alias("first"), F.max("row").alias("last"), F.sum("starts").alias("inner"))
     client = Window.partitionBy("client_id").orderBy("hour")
     hours = hours.withColumn("before", F.lag("last").over(client)).withColumn(
-        "opens", F.when(F.col("before").isNull(), 1).otherwise(apart("first", "before")))
+        "opens", F.when(F.col("before").isNull(), 1).otherwise(starts("first", "before")))
     ahead = F.sum(F.col("opens") + F.col("inner")).over(client) - F.col("inner")
     numbered = timed.withColumn("inside", F.sum("starts").over(order)).join(hours.select(*keys, ahead.alias("ahead")), keys)
-    return numbered.withColumn("session", F.col("ahead") + F.col("inside")).select(*frames.columns, "session")
+    return numbered.withColumn(name, F.col("ahead") + F.col("inside")).select(*frames.columns, name)
+
+
+def with_session(frames: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_us: int = HOUR_US) -> DataFrame:
+    """``frames`` with the number of their client's session, from 1.
+
+    A session starts with a client's first frame and with each frame more than
+    ``gap_ms`` after the one before it in capture time.
+    """
+    return with_run(frames, "session", lambda row, before: row["us"] - before["us"] > gap_ms * 1000, bucket_us=bucket_us)
 
 
 def session_report(frames: DataFrame, outputs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_date, utc_hour
 from tessera.operators import detections as D
 from tessera.operators import frames as FR
+from tessera.operators.detector_load import hourly_queue
 from tessera.operators.objects import frame_objects
 from tessera.operators.sessions import session_report
+from tessera.operators.sightings import object_sightings
+from tessera.operators.versions import compare_versions
 from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
 
 FRAME_WIDTH = 640
@@ -189,6 +192,22 @@ def client_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_report(load(spark, data_dir, "camera_frames"), load(spark, data_dir, "detector_outputs"))
 
 
+def object_sightings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which object each camera saw, from when to when."""
+    return object_sightings(
+        load(spark, data_dir, "camera_frames"), load(spark, data_dir, "detector_outputs"), load(spark, data_dir, "detection_classes"))
+
+
+def detector_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often detector builds agree on the frames that both have scored."""
+    return compare_versions(load(spark, data_dir, "detector_outputs"))
+
+
+def detector_queue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly waiting times if one detector served all cameras."""
+    return hourly_queue(load(spark, data_dir, "camera_frames"), load(spark, data_dir, "detector_outputs"))
+
+
 # --- latency ----------------------------------------------------------------------------------
 
 def frame_latency(spark: SparkSession, data_dir: str) -> DataFrame:

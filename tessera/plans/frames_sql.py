@@ -172,3 +172,47 @@ SELECT client_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS
        count(reply) AS n_answered, (epoch_us(min(reply)) - epoch_us(min(ts))) / 1000.0 AS first_reply_ms
 FROM numbered LEFT JOIN r USING (frame_id) GROUP BY client_id, session
 """
+
+OBJECT_SIGHTINGS = f"""
+WITH {_OUT},
+f AS (SELECT DISTINCT frame_id, client_id, ts FROM camera_frames),
+scored AS (SELECT f.*, d.has_detection, d.class_id, d.confidence FROM f JOIN fdet d USING (frame_id) WHERE d.usable),
+steps AS (SELECT *, coalesce(has_detection AND lag(has_detection) OVER w AND class_id IS NOT DISTINCT FROM lag(class_id) OVER w
+                             AND ts - lag(ts) OVER w <= INTERVAL 30 SECOND, false) AS goes_on
+          FROM scored WINDOW w AS (PARTITION BY client_id ORDER BY ts, frame_id)),
+runs AS (SELECT *, sum((NOT goes_on)::INT) OVER (PARTITION BY client_id ORDER BY ts, frame_id) AS run FROM steps),
+s AS (SELECT client_id, arg_min(frame_id, (ts, frame_id)) AS first_frame_id, min(ts) AS started_at, max(ts) AS ended_at,
+             max(class_id) AS class_id, count(*) AS n_frames, max(confidence) AS max_confidence
+      FROM runs WHERE has_detection GROUP BY client_id, run)
+SELECT s.client_id, first_frame_id, started_at, ended_at, s.class_id, c.class_name, c.link, n_frames, max_confidence
+FROM s LEFT JOIN detection_classes c ON c.class_id = s.class_id
+"""
+
+DETECTOR_VERSION_COMPARISON = f"""
+WITH {_OUT.replace("WHERE rn = 1", "").replace("PARTITION BY frame_id ORDER BY anchor", "PARTITION BY frame_id, model_version ORDER BY anchor")
+      .replace("LEFT JOIN firsts f USING (frame_id)", "LEFT JOIN firsts f USING (frame_id, model_version)")},
+v AS (SELECT *, ymax - ymin AS h, xmax - xmin AS w FROM fdet WHERE usable),
+p AS (SELECT a.model_version AS version_a, b.model_version AS version_b, a.has_detection AS in_a, b.has_detection AS in_b,
+             a.class_id = b.class_id AS same, a.h * a.w + b.h * b.w AS areas,
+             isfinite(a.h) AND isfinite(a.w) AND isfinite(b.h) AND isfinite(b.w) AND least(a.h, a.w, b.h, b.w) > 0 AS whole,
+             greatest(least(a.ymax, b.ymax) - greatest(a.ymin, b.ymin), 0)
+             * greatest(least(a.xmax, b.xmax) - greatest(a.xmin, b.xmin), 0) AS shared
+      FROM v a JOIN v b ON a.frame_id = b.frame_id AND a.model_version < b.model_version)
+SELECT version_a, version_b, count(*) AS n_frames, count(*) FILTER (in_a AND in_b) AS n_both,
+       count(*) FILTER (in_a AND NOT in_b) AS n_only_a, count(*) FILTER (in_b AND NOT in_a) AS n_only_b,
+       count(*) FILTER (in_a AND in_b AND same) AS n_same_class,
+       avg(CASE WHEN whole THEN shared / (areas - shared) ELSE 0 END) FILTER (in_a AND in_b) AS avg_overlap
+FROM p GROUP BY ALL
+"""
+
+DETECTOR_QUEUE = """
+WITH o AS (SELECT frame_id, arg_min(epoch_us(infer_end) - epoch_us(infer_start), (infer_start, model_version)) AS service
+           FROM detector_outputs WHERE infer_end >= infer_start GROUP BY frame_id),
+f AS (SELECT DISTINCT frame_id, received_at FROM camera_frames),
+q AS (SELECT f.*, service, epoch_us(received_at) AS us,
+             sum(service) OVER (ORDER BY received_at, frame_id) - service AS ahead FROM f JOIN o USING (frame_id)),
+w AS (SELECT *, max(us - ahead) OVER (ORDER BY received_at, frame_id) + ahead - us AS wait FROM q)
+SELECT date_trunc('hour', received_at) AS hour, count(*) AS n_frames, count(*) FILTER (wait > 0) AS n_waiting,
+       sum(service) / 1000.0 AS busy_ms, avg(wait) / 1000.0 AS avg_wait_ms, max(wait) / 1000.0 AS max_wait_ms
+FROM w GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from tessera.functions.time import utc_month
 from tessera.functions.ranking import hit_contribution
 from tessera.operators import ratings as R
 from tessera.operators import similarity as S
+from tessera.operators.history import rating_history
 from tessera.operators.metrics import regression_metrics
 from tessera.plans.common import JobResult, load, out_dir_for, write_report, write_table
 from tessera.session import checkpoint_root, job_folder
@@ -32,6 +33,11 @@ def split_current(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) ->
     return R.train_test(current(spark, data_dir), seed=seed)
 
 
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings with what was known about their user and movie just before."""
+    return rating_history(load(spark, data_dir, "ratings"))
+
+
 # --- loading and upserts ---------------------------------------------------------------
 
 def run_ratings_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:

@@ -216,3 +216,18 @@ predicted AS (
 ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id) AS rank FROM predicted)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, prediction FROM ranked WHERE rank <= 100
 """
+
+RATING_HISTORY_FEATURES = f"""
+WITH cur AS ({CURRENT_RATINGS}),
+given AS (SELECT user_id, movie_id, rated_at, max(rating) AS rating FROM ratings WHERE rating IS NOT NULL GROUP BY ALL),
+held AS (SELECT *, lead(rated_at) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at) AS until FROM given),
+u AS (SELECT c.user_id, c.movie_id, count(h.rating) AS user_n, avg(h.rating) AS user_avg,
+             max(h.rating) FILTER (h.movie_id = c.movie_id) AS previous_rating
+      FROM cur c LEFT JOIN held h ON h.user_id = c.user_id AND h.rated_at < c.rated_at AND coalesce(h.until >= c.rated_at, true)
+      GROUP BY ALL),
+m AS (SELECT c.user_id, c.movie_id, count(h.rating) AS movie_n, avg(h.rating) AS movie_avg
+      FROM cur c LEFT JOIN held h ON h.movie_id = c.movie_id AND h.rated_at < c.rated_at AND coalesce(h.until >= c.rated_at, true)
+      GROUP BY ALL)
+SELECT cur.user_id, cur.movie_id, rated_at, rating, user_n, user_avg, movie_n, movie_avg, previous_rating
+FROM cur JOIN u USING (user_id, movie_id) JOIN m USING (user_id, movie_id)
+"""

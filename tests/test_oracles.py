@@ -35,6 +35,7 @@ CASES = [
     (rj.item_neighbor_recommendations_job, ratings_sql.ITEM_NEIGHBOR_RECOMMENDATIONS),
     (rj.user_movie_lists, ratings_sql.USER_MOVIE_LISTS),
     (rj.popularity_ranking_precision, ratings_sql.POPULARITY_RANKING_PRECISION),
+    (rj.rating_history_features, ratings_sql.RATING_HISTORY_FEATURES),
     (tj.questions_load_dedup, tags_sql.QUESTIONS_LOAD_DEDUP),
     (tj.duplicate_question_ids, tags_sql.DUPLICATE_QUESTION_IDS),
     (tj.question_tag_lists, tags_sql.QUESTION_TAG_LISTS),
@@ -62,6 +63,9 @@ CASES = [
     (fj.frame_latency, frames_sql.FRAME_LATENCY),
     (fj.client_first_round_trip, frames_sql.CLIENT_FIRST_ROUND_TRIP),
     (fj.client_session_report, frames_sql.CLIENT_SESSION_REPORT),
+    (fj.object_sightings_job, frames_sql.OBJECT_SIGHTINGS),
+    (fj.detector_version_comparison, frames_sql.DETECTOR_VERSION_COMPARISON),
+    (fj.detector_queue_job, frames_sql.DETECTOR_QUEUE),
     (fj.detection_stream_job_batch, frames_sql.DETECTION_STREAM_JOB),
     (fj.class_counts_per_client_hour, frames_sql.CLASS_COUNTS_PER_CLIENT_HOUR),
 ]
