@@ -40,7 +40,7 @@ No region is gathered in one task, and no region lists all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import count
 
 import numpy as np
@@ -256,7 +256,6 @@ def _connected(found: DataFrame, links: DataFrame) -> DataFrame:
 def _join_regions(regions: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked texts but the smallest of each component."""
     for step in count():
-        regions = saved(regions, "regions")
         if regions.isEmpty():
             return found
         cells = saved(_cells(regions, sets, percent, step > 0), "cells")
@@ -264,19 +263,19 @@ def _join_regions(regions: DataFrame, found: DataFrame, sets: DataFrame, percent
         links = cells.join(central, "region").where("cost + c.cost <= 0").select(
             F.col("id").alias("a"), F.col("c.id").alias("b"))
         found = _connected(found, links)
-        regions = _next_regions(cells, found, percent)
+        regions = finished(sets.sparkSession, partial(_next_regions, cells, found, percent), "parts")
         for _ in range(_PIVOTS):
-            regions = saved(regions, "parts")
             if regions.isEmpty():
                 return found
             near = saved(_with_pivots(regions), "regions")
             apart = _with_component(near.select("id", "pivot").distinct(), found).withColumnRenamed("component", "own")
             pairs = _with_component(apart, found, "pivot").where("own <> component").select("id", "pivot")
             found = _connected(found, _pivot_distances(pairs, sets, percent).where("linked").select("id", "pivot"))
-            regions = _mixed_once(_with_component(near.where("id <> pivot").select("region", "id"), found))
+            regions = saved(_mixed_once(_with_component(near.where("id <> pivot").select("region", "id"), found)), "parts")
 
 
-def _groups(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _points_and_parts(rows: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each text's size and the smallest id with an equal set, and the regions of these ids."""
     sketches = saved(
         rows.mapInArrow(_sketcher(shingle_words, percent), "id long, n long, high long, low long, parts array<long>"),
         "sketches")
@@ -284,14 +283,20 @@ def _groups(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     points = sketches.where("n > 0").groupBy(same).agg(F.min("id").alias("point"))
     placed = saved(sketches.select("id", *same).join(points, same, "left").select("id", "n", "point"), "points")
     alone = sketches.join(placed.where("id = point").select("id").distinct(), "id", "left_semi")
-    regions = saved(_with_pivots(saved(_regions(alone), "parts")), "regions")
+    return placed, _regions(alone)
+
+
+def _groups(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    # Sketches are most of the size of the texts, and later steps need room for sets.
+    placed, parts = finished(rows.sparkSession, lambda: _points_and_parts(rows, shingle_words, percent), "points", "parts")
+    regions = saved(_with_pivots(parts), "regions")
     related = saved(regions.select("id").distinct(), "related")
     sets = saved(rows.join(related, "id", "left_semi").mapInArrow(
         _set_maker(shingle_words), "id long, shingles array<long>"), "sets")
     pairs = regions.where("id <> pivot").select("id", "pivot").distinct()
     distances = saved(_pivot_distances(pairs, sets, percent), "distances")
     found = connected_components(distances.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-    links = _join_regions(_unsettled(distances, found), found, sets, percent)
+    links = _join_regions(saved(_unsettled(distances, found), "regions"), found, sets, percent)
     return (placed.join(links.select(F.col("node").alias("point"), "component"), "point", "left")
             .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "point", "id").alias("component_id")))
 
