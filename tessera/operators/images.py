@@ -27,6 +27,8 @@ from tessera.operators.frames import is_jpeg, spread, unique_frames
 
 #: Subfolders over which landed pictures are dealt.
 FOLDERS = 1000
+#: Landed pictures that are read at once, as the driver lists every file of a read.
+FILES_AT_ONCE = 50_000
 
 PREPROCESSED = T.StructType([
     T.StructField("frame_id", T.LongType()),
@@ -36,8 +38,13 @@ PREPROCESSED = T.StructType([
 ])
 
 
+def _place(frame_id: int) -> int:
+    """Subfolder of a picture; ids with a common factor are dealt evenly too."""
+    return (frame_id * 0x9E3779B97F4A7C15 >> 32) % FOLDERS
+
+
 def _writer(folder: str):
-    """Write each payload to ``<folder>/<id modulo FOLDERS>/<id>.jpg``.
+    """Write each payload to ``<folder>/<place>/<id>.jpg`` and return the places.
 
     File names depend only on the frame id, so repeated rows and retried tasks
     rewrite the same files.
@@ -45,29 +52,54 @@ def _writer(folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pafs.FileSystem.from_uri(folder)
         for batch in batches:
-            for frame_id, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                filesystem.create_dir(f"{root}/{frame_id % FOLDERS}")
-                with filesystem.open_output_stream(f"{root}/{frame_id % FOLDERS}/{frame_id}.jpg") as out:
+            places = [_place(frame_id) for frame_id in batch.column(0).to_pylist()]
+            for place, frame_id, content in zip(places, *(c.to_pylist() for c in batch.columns), strict=True):
+                filesystem.create_dir(f"{root}/{place}")
+                with filesystem.open_output_stream(f"{root}/{place}/{frame_id}.jpg") as out:
                     out.write(content)
-            yield batch.select(["frame_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64())], names=["place"])
 
     return write
 
 
-def decoded_images(frames: DataFrame, folder: str) -> DataFrame:
-    """frame_id, height, width, nChannels and data of every payload that the JVM's codecs can read.
+def _groups(files: dict[int, int]) -> list[list[int]]:
+    """Places in groups of at most ``FILES_AT_ONCE`` files, or of one place."""
+    groups, held = [], 0
+    for place, n in sorted(files.items()):
+        if not groups or held + n > FILES_AT_ONCE:
+            groups.append([])
+            held = 0
+        groups[-1].append(place)
+        held += n
+    return groups
+
+
+def _pictures(spark: SparkSession, folders: list[str]) -> DataFrame:
+    images = spark.read.format("image").option("dropInvalid", True).option("ignoreCorruptFiles", True).load(folders)
+    frame_id = F.regexp_extract("image.origin", r"/(-?\d+)\.jpg$", 1).cast("long")
+    return images.select(frame_id.alias("frame_id"), "image.height", "image.width", "image.nChannels", "image.data")
+
+
+def from_pictures(frames: DataFrame, folder: str, measure: Callable, schema: T.StructType | str) -> DataFrame:
+    """What ``measure`` makes of every payload that the JVM's codecs can read.
 
+    ``measure`` gets batches of frame_id, height, width, nChannels and data.
     Payloads are landed as files for Spark's image source.  A damaged one is left
-    out, without any effect on the others.
+    out, without any effect on the others.  Many files are read group by group,
+    and only what ``measure`` returns is kept of each.
     """
     spark, folder = frames.sparkSession, os.path.join(folder, uuid.uuid4().hex)
     rows = spread(frames.where("content IS NOT NULL").select("frame_id", "content"), "frame_id")
-    if not rows.mapInArrow(_writer(folder), "frame_id long").count():
-        return spark.createDataFrame([], "frame_id long, height int, width int, nChannels int, data binary")
-    images = spark.read.format("image").option("dropInvalid", True).option("ignoreCorruptFiles", True).option(
-        "recursiveFileLookup", True).load(folder)
-    frame_id = F.regexp_extract("image.origin", r"/(-?\d+)\.jpg$", 1).cast("long")
-    return images.select(frame_id.alias("frame_id"), "image.height", "image.width", "image.nChannels", "image.data")
+    files = {r.place: r["count"] for r in rows.mapInArrow(_writer(folder), "place long").groupBy("place").count().collect()}
+    if not files:
+        return spark.createDataFrame([], schema)
+    groups = _groups(files)
+    for places in groups:
+        measured = _pictures(spark, [f"{folder}/{place}" for place in places]).mapInPandas(measure, schema)
+        if len(groups) == 1:
+            return measured
+        measured.write.mode("append").parquet(f"{folder}/measured")
+    return spark.read.parquet(f"{folder}/measured")
 
 
 def bilinear_resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -125,8 +157,9 @@ def preprocess(spark: SparkSession, frames: DataFrame, folder: str, height: int
     One row per frame; frames the codec cannot read get ``decoded`` false and
     null pixels instead of failing the job.
     """
-    images = frames.select("frame_id").join(decoded_images(frames, folder), "frame_id", "left")
-    return images.mapInPandas(_scaler(height, width), PREPROCESSED)
+    scaled = from_pictures(frames, folder, _scaler(height, width), PREPROCESSED)
+    return frames.select("frame_id").join(scaled, "frame_id", "left").select(
+        "frame_id", F.coalesce("decoded", F.lit(False)).alias("decoded"), "shape", "pixels")
 
 
 def _mean_colours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,8 +176,8 @@ def check_images(images: DataFrame, folder: str) -> DataFrame:
     ``status`` is 'not_jpeg', 'damaged' or 'ok'; only the last has a size and colours.
     """
     rows = unique_frames(images.select("frame_id", "client_id", "ts", is_jpeg().alias("jpeg")))
-    seen = decoded_images(images.where(is_jpeg()), folder).mapInPandas(
-        _mean_colours, "frame_id long, width int, height int, red double, green double, blue double")
+    seen = from_pictures(images.where(is_jpeg()), folder, _mean_colours,
+                         "frame_id long, width int, height int, red double, green double, blue double")
     status = F.when(~F.col("jpeg"), "not_jpeg").when(F.col("width").isNull(), "damaged").otherwise("ok")
     return rows.join(seen, "frame_id", "left").select(
         "frame_id", "client_id", "ts", status.alias("status"), "width", "height", "red", "green", "blue")

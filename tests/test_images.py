@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 
+from tessera.operators import images
 from tessera.operators.images import bilinear_resize, check_images, preprocess, score, strip_brightness_detector
 from tessera.plans.frames import camera_image_check_job
 from tessera.sources.tables import FRAME_IMAGES, read_table
@@ -76,3 +77,23 @@ def test_one_damaged_picture_hides_no_other(spark):
     assert abs(found[1].red - 200 / 255) < 0.01 and found[1].green < 0.01 and (found[1].width, found[1].height) == (20, 10)
     empty = check_images(spark.createDataFrame([], FRAME_IMAGES), folder)
     assert empty.count() == 0
+
+
+def test_many_pictures_are_listed_group_by_group(spark, monkeypatch):
+    # Payloads made up for the test; all ids share a factor.
+    red = _jpeg(spark, 4, 4, (200, 0, 0))
+    frames = spark.createDataFrame([(1000 * i, red if i % 4 else red[:30]) for i in range(12)], "frame_id long, content binary")
+    listed, read = [], images._pictures
+
+    def pictures(session, folders):
+        found = read(session, folders)
+        listed.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(images, "FILES_AT_ONCE", 5)
+    monkeypatch.setattr(images, "_pictures", pictures)
+    folder = os.path.join(tempfile.mkdtemp(prefix="tessera-img-", dir="/tmp"), "landed")
+    rows = preprocess(spark, frames, folder, 2, 2).collect()
+    assert sum(listed) == 12 and max(listed) <= 5
+    assert {r.frame_id: r.decoded for r in rows} == {1000 * i: i % 4 > 0 for i in range(12)}
+    assert all((r.pixels is not None) == r.decoded for r in rows)
