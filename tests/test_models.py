@@ -4,10 +4,13 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tessera.operators.factor_lists import ranked_lists
-from tessera.operators.models import IdMap, with_fold
+from tessera.operators.models import IdMap, grid_search, with_fold
 from tessera.plans import recommender_models as rm
 from tessera.plans import tags_models as tm
 from tessera.plans.ratings import split_current
@@ -146,3 +149,25 @@ def test_content_regression_learns_from_text(spark, tmp_path):
     r = rm.content_rating_error(spark, str(tmp_path)).first()
     assert r.rmse < 0.5 * r.mean_rmse and r.rmse**2 == pytest.approx(r.mse)
     assert r.n_test == rm.content_recommender_job(spark, str(tmp_path)).where("prediction IS NOT NULL").count() > 100
+
+
+def test_grid_search_fits_every_setting_on_every_fold_only(spark):
+    fitted = []
+
+    class Watched(LinearRegression):
+        def _fit(self, dataset):
+            fitted.append((self.getRegParam(), tuple(sorted(r.fold for r in dataset.select("fold").distinct().collect()))))
+            return super()._fit(dataset)
+
+    rows = spark.range(60).select((F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 3).cast("int").alias("fold"),
+                                  ((F.col("id") % 7) * 2 + F.col("id") % 2).cast("double").alias("label"))
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    error = RegressionEvaluator(metricName="rmse")
+    _, settings = grid_search(spark, Watched(), {"regParam": [0.0, 5.0]}, error, data, folds=3)
+    assert sorted(fitted) == [(reg, folds) for reg in (0.0, 5.0) for folds in ((0, 1), (0, 2), (1, 2))]
+    for s in settings:
+        single = [error.evaluate(LinearRegression(regParam=s["regParam"]).fit(data.where(F.col("fold") != f)).transform(
+            data.where(F.col("fold") == f))) for f in range(3)]
+        assert s["avg_metric"] == pytest.approx(sum(single) / 3)
+    with pytest.raises(ValueError, match="no rows"):
+        grid_search(spark, Watched(), {"regParam": [0.0]}, error, data.where("fold < 2"), folds=3)

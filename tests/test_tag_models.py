@@ -87,3 +87,11 @@ def test_jobs_without_frequent_tags_are_empty(spark, sf0001):
     for job in jobs:
         table = job(spark, sf0001)
         assert table.columns and table.count() == 0, job.__name__
+
+
+def test_forests_read_few_full_partitions(spark):
+    rows = spark.range(0, 4000, 1, 8)
+    small = tm.Prepared(rows, rows, ["java"], ["body:jvm"] * 100, None)
+    assert tm.forest_input(small)[0].rdd.getNumPartitions() == 1 and tm.forest_input(small)[1] > 18
+    wide = tm.Prepared(rows, rows, ["java"], ["body:jvm"] * 20_000, None)
+    assert tm.forest_input(wide)[0].rdd.getNumPartitions() == 3 and tm.forest_input(wide)[1] == 13
