@@ -2,13 +2,17 @@
 
 import datetime as dt
 import math
+import random
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from tessera.operators import factor_lists
 from tessera.operators.factor_lists import ranked_lists
 from tessera.operators.models import IdMap, grid_search, with_fold
 from tessera.plans import recommender_models as rm
@@ -122,6 +126,33 @@ def test_equal_scores_are_listed_by_movie_id(spark, leave_out):
     assert {tuple(r)[:3] for r in found.collect()} == expected
 
 
+def test_lists_hold_the_best_of_all_movies_though_few_are_scored(spark, monkeypatch):
+    """Made-up factors: a few strong movies, many weak ones, and users whom only weak movies or none suit."""
+    rnd = random.Random(3)
+    movies = {m: [rnd.random() * 0.9**m, rnd.random() * 0.9 ** (m % 90), 0.01 * (m % 50 == 0)] for m in range(300)}
+    users = {u: [rnd.random(), rnd.random() * (u % 2), 0.0] for u in range(30)} | {30: [0.0, 0.0, 1.0], 31: [0.0, 0.0, 0.0]}
+    users, movies = ({i: np.array(v, dtype=np.float32) for i, v in t.items()} for t in (users, movies))
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in t.items()], "id int, features array<float>") for t in (users, movies)]
+    model = SimpleNamespace(userFactors=tables[0], itemFactors=tables[1], rank=3)
+    seen = {(u, m) for u in users for m in range(300) if (u * m) % 7 == 1 or (u >= 30 and m < 40)}
+    scored = []
+    score = factor_lists._scored
+    monkeypatch.setattr(factor_lists, "_scored", lambda u, m, n: scored.append(u.count() * n) or score(u, m, n))
+    monkeypatch.setattr(factor_lists, "FIRST_MOVIES", 20)
+    monkeypatch.setattr(factor_lists, "GROUP_USERS", 10)
+    monkeypatch.setattr(factor_lists, "GROUP_MOVIES", 15)
+    ids = IdMap(spark.createDataFrame([(1, 1)], "user_id int, movie_id int"))
+    for left_out in (set(), seen):
+        scored.clear()
+        found = ranked_lists(model, ids, 5, spark.createDataFrame(sorted(left_out), "user_id int, movie_id int") if left_out else None)
+        expected = set()
+        for u, own in users.items():
+            scores = {m: sum((own[i] * v[i] for i in range(1, 3)), own[0] * v[0]) for m, v in movies.items() if (u, m) not in left_out}
+            expected |= {(u, rank + 1, m) for rank, m in enumerate(sorted(scores, key=lambda m: (-scores[m], m))[:5])}
+        assert {tuple(r)[:3] for r in found.collect()} == expected
+        assert len(scored) > 1 and sum(scored) < len(users) * len(movies) / 2
+
+
 def test_als_report_beats_scoring_nothing(spark, sf001):
     r = rm.als_ranking_report(spark, sf001).first()
     _, test = split_current(spark, sf001)
