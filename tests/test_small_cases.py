@@ -49,6 +49,16 @@ def test_active_user_split_over_salts_keeps_every_pair(spark):
     assert split == whole
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    df = spark.createDataFrame([(u, m, 1.0 + (u + m) % 5) for u in range(20) for m in range(u % 4, 40, 1 + u % 3)], RSCHEMA)
+    few = S.pair_dot_products(df)
+    monkeypatch.setattr(S, "PAIRS_PER_TASK", 100)
+    many = S.pair_dot_products(df)
+    pairs = sum(n * (n - 1) // 2 for n in (r["count"] for r in df.groupBy("user_id").count().collect()))
+    assert many.rdd.getNumPartitions() >= pairs / 100 > few.rdd.getNumPartitions()
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
+
+
 def test_cosine_matches_dense_pairs(spark):
     rnd = random.Random(5)
     rows = {(rnd.randint(1, 12), rnd.randint(1, 9)): rnd.choice([0.5, 1.0, 2.5, 4.0, 5.0]) for _ in range(60)}
