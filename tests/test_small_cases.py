@@ -59,6 +59,17 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
 
 
+def test_recommendation_tasks_follow_the_number_of_votes(spark, monkeypatch):
+    df = spark.createDataFrame([(u, m, 1.0 + (u + m) % 5) for u in range(20) for m in range(u % 4, 40, 1 + u % 3)], RSCHEMA)
+    neighbors = spark.createDataFrame([(m, n, 0.5 + n / 10) for m in range(5, 60) for n in range(5)], "movie_id long, neighbor_id long, similarity double")
+    few = S.recommend_from_neighbors(df, neighbors, 10)
+    monkeypatch.setattr(S, "PAIRS_PER_TASK", 100)
+    many = S.recommend_from_neighbors(df, neighbors, 10)
+    votes = df.where("movie_id < 5").count() * 55 + df.count()
+    assert many.rdd.getNumPartitions() >= votes / 100 > few.rdd.getNumPartitions()
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
+
+
 def test_cosine_matches_dense_pairs(spark):
     rnd = random.Random(5)
     rows = {(rnd.randint(1, 12), rnd.randint(1, 9)): rnd.choice([0.5, 1.0, 2.5, 4.0, 5.0]) for _ in range(60)}
