@@ -31,8 +31,8 @@ other text of the pivot's region:
    compared with a few members as pivots, as in step 3.
 6. If that leaves regions with several components, their pivot is their core, the
    shingles that more than half of the members have.  From there on a next region
-   is at most half as large, so the recursion ends after a logarithmic number of
-   steps.
+   is about half as large at most, so the recursion ends after a logarithmic number
+   of steps.  Any set can be a pivot, so a few members stand for a large region here.
 
 No region is gathered in one task, and no region lists all its pairs.
 """
@@ -40,12 +40,12 @@ No region is gathered in one task, and no region lists all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -54,6 +54,11 @@ from tessera.llm.storage import finished, saved
 
 #: Members of a region that all others are compared with before it is split further.
 _PIVOTS = 3
+#: Members of a region that its core is counted from.
+_VOTERS = 15
+#: Differences that are counted at once, unless that takes more than ``_MOST_TURNS`` turns.
+_DIFFERENCES = 8_000_000
+_MOST_TURNS = 8
 
 
 def _least_common(n: np.ndarray | int, percent: int):
@@ -194,24 +199,32 @@ def _mixed_once(members: DataFrame) -> DataFrame:
     return members.join(once, "region").select("region", "id", "members")
 
 
-def _cores(members: DataFrame) -> DataFrame:
-    """Per region, the shingles that more than half of its members have."""
-    return (members.select("region", "members", F.explode("shingles").alias("shingle"))
+def _cores(regions: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per region, the shingles that more than half of its members have, or of ``_VOTERS`` members if there are more.
+
+    A next region lacks at least one voter, so it is always smaller.
+    """
+    place = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "id")))
+    voters = regions.withColumn("place", place).where(F.col("place") <= _VOTERS).withColumn(
+        "members", F.least("members", F.lit(_VOTERS)))
+    return (voters.join(sets, "id").select("region", "members", F.explode("shingles").alias("shingle"))
             .groupBy("region", "members", "shingle").agg(F.count("*").alias("texts")).where("2 * texts > members")
             .groupBy("region").agg(F.collect_list("shingle").alias("core")))
 
 
 def _cells(regions: DataFrame, sets: DataFrame, percent: int, by_core: bool) -> DataFrame:
-    """Members with the shingles in which they differ from their region's pivot, and the cost of these."""
+    """Members with the shingles in which they differ from their region's pivot, the cost of these, and how many a neighbour may lack."""
     members = regions.join(sets, "id")
     if by_core:
-        members = members.join(_cores(members), "region", "left")
+        members = members.join(_cores(regions, sets), "region", "left")
     else:
         members = members.join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("core")), "pivot")
     pivot = F.coalesce("core", F.array().cast("array<long>"))
     differing = F.concat(F.array_except("shingles", pivot), F.array_except(pivot, "shingles"))
     cost = (100 + percent) * F.size("differing") - (100 - percent) * F.size("shingles")
-    return members.withColumn("differing", differing).select("region", "id", "differing", cost.cast("long").alias("cost"))
+    lacking = F.expr(f"size(shingles) * {100 - percent} div {percent}")
+    return members.withColumn("differing", differing).select(
+        "region", "id", "differing", cost.cast("long").alias("cost"), lacking.alias("lacking"))
 
 
 def _with_rivals(members: DataFrame) -> DataFrame:
@@ -224,22 +237,30 @@ def _with_rivals(members: DataFrame) -> DataFrame:
     return members.join(second, "region").withColumn("rival", rival).drop("first", "second")
 
 
+def _in_mixed_regions(rows: DataFrame) -> DataFrame:
+    """Differences that members of several components have in common, and how many members have them."""
+    mixed = rows.groupBy("region", "shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
+    ).where("low <> high").select("region", "shingle", "members")
+    return rows.join(mixed, ["region", "shingle"]).select("region", "id", "component", "needed", "members", "shingle")
+
+
 def _next_regions(cells: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Members that differ from a pivot in the same shingle, where they may have neighbours not yet connected.
 
     Two members link if the differences that they share weigh at least half of
     their costs.  So a member shares at least ``needed`` with any neighbour of
     another component, and as in the first step it is enough to place it in the
-    regions of its rarest ``shared - needed + 1`` differences.
+    regions of its rarest ``shared - needed + 1`` differences.  Many differences
+    are counted in turns, so that only a part of them is being shuffled at a time.
     """
     members = _with_rivals(_with_component(cells, found))
-    needed = F.ceil((F.col("cost") + F.col("rival")) / (2 * (100 + percent)))
+    needed = F.greatest(F.ceil((F.col("cost") + F.col("rival")) / (2 * (100 + percent))), F.size("differing") - F.col("lacking"))
     rows = saved(members.withColumn("needed", needed).where(F.col("needed") <= F.size("differing")).select(
         "region", "id", "component", "needed", F.explode("differing").alias("shingle")), "differences")
-    mixed = rows.groupBy("region", "shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
-    ).where("low <> high").select("region", "shingle", "members")
-    shared = rows.join(mixed, ["region", "shingle"]).groupBy("region", "id", "component", "needed").agg(
+    turns = min(_MOST_TURNS, rows.count() // _DIFFERENCES + 1)
+    met = [saved(_in_mixed_regions(rows.where(F.pmod("shingle", F.lit(turns)) == turn)), "shared") for turn in range(turns)]
+    shared = reduce(DataFrame.union, met).groupBy("region", "id", "component", "needed").agg(
         F.sort_array(F.collect_list(F.struct("members", "shingle"))).alias("shared"))
     prefix = F.size("shared") - F.col("needed") + 1
     near = saved(shared.where(prefix > 0).select(

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from tessera.llm import jaccard_join
 from tessera.llm.jaccard_join import _common_parts, near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -99,3 +100,24 @@ def test_neighbours_have_a_part_in_common(percent):
             both = len(np.intersect1d(one, other))
             assert 100 * both >= percent * (len(one) + len(other) - both)
             assert len(np.intersect1d(_common_parts(one, percent), _common_parts(other, percent)))
+
+
+def test_many_differences_are_counted_in_turns(spark, monkeypatch):
+    rng, written, save = np.random.default_rng(4), [], jaccard_join.saved
+
+    def saved(table, name):
+        written.append(name)
+        return save(table, name)
+
+    monkeypatch.setattr(jaccard_join, "saved", saved)
+    monkeypatch.setattr(jaccard_join, "_DIFFERENCES", 4000)
+    # Made-up sets: 1 and 2 are neighbours, 3 has too little in common with 4, and all others have nothing.
+    made_up = [rng.integers(0, 1 << 62, 200).tolist() for _ in range(40)]
+    made_up[2] = made_up[1][:190] + made_up[2][:10]
+    made_up[4] = made_up[3][:120] + made_up[4][:80]
+    sets = spark.createDataFrame(list(enumerate(made_up)), "id long, shingles array<long>")
+    regions = sets.selectExpr("0L as region", "id", "40L as members", "0L as pivot")
+    alone = spark.createDataFrame([], "node long, component long")
+    near = jaccard_join._next_regions(jaccard_join._cells(regions, sets, 85, False), alone, 85)
+    assert {row.id for row in near.collect()} == {1, 2}
+    assert 1 < written.count("shared") <= 8
