@@ -13,13 +13,15 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +31,12 @@ from tessera.operators.frames import is_jpeg, spread, unique_frames
 FOLDERS = 1000
 #: Landed pictures that are read at once, as the driver lists every file of a read.
 FILES_AT_ONCE = 50_000
+#: Scaled pictures that a batch holds; one takes over a megabyte.
+SCALED_AT_ONCE = 64
+#: Markers of which every JPEG has one before its size: all kinds of frames.
+FRAME_HEADERS = [bytes([0xFF, kind]) for kind in range(0xC0, 0xD0) if kind not in (0xC4, 0xC8, 0xCC)]
+#: Marker before a JPEG's compressed pixels.
+SCAN = bytes([0xFF, 0xDA])
 
 PREPROCESSED = T.StructType([
     T.StructField("frame_id", T.LongType()),
@@ -38,6 +46,11 @@ PREPROCESSED = T.StructType([
 ])
 
 
+def holds_picture(content: str = "content") -> Column:
+    """Whether a JPEG has the markers without which no codec can read it."""
+    return F.contains(content, F.lit(SCAN)) & reduce(or_, [F.contains(content, F.lit(header)) for header in FRAME_HEADERS])
+
+
 def _place(frame_id: int) -> int:
     """Subfolder of a picture; ids with a common factor are dealt evenly too."""
     return (frame_id * 0x9E3779B97F4A7C15 >> 32) % FOLDERS
@@ -130,7 +143,7 @@ def _to_rgb(data: bytes, h: int, w: int, channels: int) -> np.ndarray:
 
 def _scaler(height: int, width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in (batch[at:at + SCALED_AT_ONCE] for batch in batches for at in range(0, len(batch), SCALED_AT_ONCE)):
             shapes, pixels, decoded = [], [], []
             for h, w, c, data in zip(pdf["height"], pdf["width"], pdf["nChannels"], pdf["data"]):
                 if data is None or len(data) != h * w * c:

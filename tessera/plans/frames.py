@@ -257,11 +257,15 @@ def accepted_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Accepted JPEG frames decoded, resized to the model input and scaled to 0..1."""
-    from tessera.operators.images import preprocess
+    """Accepted JPEG frames decoded, resized to the model input and scaled to 0..1.
+
+    Payloads that cannot hold a picture are not landed as files.
+    """
+    from tessera.operators.images import holds_picture, preprocess
 
     out = out_dir_for(spark, "preprocess_frames", out_dir)
-    pre = preprocess(spark, accepted_frames(spark, data_dir), os.path.join(out, "landed"), MODEL_HEIGHT, MODEL_WIDTH)
+    frames = accepted_frames(spark, data_dir).withColumn("content", F.when(holds_picture(), F.col("content")))
+    pre = preprocess(spark, frames, os.path.join(out, "landed"), MODEL_HEIGHT, MODEL_WIDTH)
     return write_table(pre, os.path.join(out, "preprocessed"))
 
 

@@ -2,13 +2,14 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import numpy as np
 
 from tessera.operators import images
 from tessera.operators.images import bilinear_resize, check_images, preprocess, score, strip_brightness_detector
-from tessera.plans.frames import camera_image_check_job
-from tessera.sources.tables import FRAME_IMAGES, read_table
+from tessera.plans.frames import camera_image_check_job, preprocess_frames
+from tessera.sources.tables import CAMERA_FRAMES, FRAME_IMAGES, read_table
 
 
 def _jpeg(spark, w, h, rgb):
@@ -97,3 +98,24 @@ def test_many_pictures_are_listed_group_by_group(spark, monkeypatch):
     assert sum(listed) == 12 and max(listed) <= 5
     assert {r.frame_id: r.decoded for r in rows} == {1000 * i: i % 4 > 0 for i in range(12)}
     assert all((r.pixels is not None) == r.decoded for r in rows)
+
+
+def test_only_payloads_that_can_hold_a_picture_are_landed(spark, monkeypatch, tmp_path):
+    # Frames made up for the test: two pictures, a header without a picture and random bytes after a JPEG's first ones.
+    red = _jpeg(spark, 8, 8, (200, 0, 0))
+    payloads = [red, red[:30], bytes.fromhex("FFD8FFE0") + bytes(range(40)), red]
+    now = datetime(2024, 1, 1)
+    rows = [(i, 1, "cam", now, now, payload) for i, payload in enumerate(payloads)]
+    spark.createDataFrame(rows, CAMERA_FRAMES).write.parquet(str(tmp_path / "camera_frames.parquet"))
+    landed, read = [], images._pictures
+
+    def pictures(session, folders):
+        found = read(session, folders)
+        landed.extend(found.inputFiles())
+        return found
+
+    monkeypatch.setattr(images, "_pictures", pictures)
+    monkeypatch.setattr(images, "SCALED_AT_ONCE", 1)
+    decoded = {r.frame_id: r.decoded for r in preprocess_frames(spark, str(tmp_path)).collect()}
+    assert decoded == {0: True, 1: False, 2: False, 3: True}
+    assert len(landed) == 2
